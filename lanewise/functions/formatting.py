@@ -30,4 +30,4 @@ def count_text(count: Column | str) -> Column:
 def percent_text(part: Number, total: Number, places: int = 1) -> Column:
     """A share as in ``7.0%``, rounded half to even. A share of nothing reads as zero."""
     percentage = decimal_ratio(exact(part) * 100, total, places, half_even=True)
-    return F.concat(F.format_number(F.coalesce(percentage, F.lit(0)), places), F.lit("%"))
+    return F.concat(F.zeroifnull(percentage).cast("string"), F.lit("%"))

@@ -12,6 +12,6 @@ SELECT view_id, dimension, label,
        coalesce(avg(is_delayed) FILTER (has_outcome = 1), 0) AS delayed_order_rate,
        count(DISTINCT customer_id) FILTER (is_repeat_customer = 1)
            / greatest(count(DISTINCT customer_id), 1) AS repeat_rate,
-       sum(has_outcome) AS outcomes
+       sum(has_outcome) AS outcomes, count(DISTINCT customer_id) AS customers
 FROM selected UNPIVOT (label FOR dimension IN (whole_view, month, city, category, carrier))
 GROUP BY view_id, dimension, label

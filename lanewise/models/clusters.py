@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.definitions import money_or_zero
 from lanewise.functions.literals import small_frame
+from lanewise.models.kmeans import fit_centres, nearest_centre
 from lanewise.operators.baskets import with_gmv
 from lanewise.session import concurrently
 from lanewise.sources.marketplace import Marketplace
@@ -19,14 +18,11 @@ from lanewise.sources.warehouse import Warehouse
 
 CLUSTERS = 5
 
-# k-means can settle in a poor local optimum, so the best of several starts is kept.
-STARTS = 3
-
 Scaling = list[tuple[str, float, float]]
 
 
 def customer_value(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each customer's days since their last order, as of the newest order, orders and GMV."""
+    """Each customer's orders, GMV, and days from their last order to the newest order of all."""
     newest = orders.agg(F.max("created_at")).scalar()
     return (
         with_gmv(orders, items)
@@ -56,16 +52,12 @@ def _scaling(customers: DataFrame) -> Scaling:
     return [tuple(axis) for axis in customers.agg(*moments).first()]
 
 
-def _standardised(scaling: Scaling) -> Column:
+def _standardised(scaling: Scaling) -> dict[str, Column]:
     axes = _axes()
-    scores = [(axes[name] - mean) / spread if spread else F.lit(0.0) for name, mean, spread in scaling]
-    return array_to_vector(F.array(*scores))
-
-
-def _best_model(points: DataFrame, clusters: int) -> KMeansModel:
-    starts = [KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01) for seed in range(STARTS)]
-    models = concurrently(points.sparkSession, [partial(start.fit, points) for start in starts])
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return {
+        name: (axes[name] - mean) / spread if spread else F.lit(0.0)
+        for name, mean, spread in scaling
+    }
 
 
 def cluster_customers(
@@ -77,32 +69,35 @@ def cluster_customers(
     """
     customers = cut_lineage(customer_value(orders, items))
     if customers.isEmpty():
+        _store(warehouse, [], [])
         return customers.withColumn("cluster", F.lit(1))
-    scaling = _scaling(customers)
-    points = customers.withColumn("features", _standardised(scaling))
-    model = _best_model(points, clusters)
-    assigned = model.transform(points)
-
-    sizes = assigned.groupBy("prediction").agg(F.count("*"), F.avg("gmv").cast("double")).collect()
-    by_value = sorted(sizes, key=lambda size: (-size[2], size[0]))
-    centres = [
-        (number, members, mean_gmv, *model.clusterCenters()[found].tolist())
-        for number, (found, members, mean_gmv) in enumerate(by_value, start=1)
+    scaling, axes = _scaling(customers), list(_axes())
+    points = customers.withColumns(_standardised(scaling))
+    centres = fit_centres(points, axes, clusters)
+    assigned = points.withColumn("centre", nearest_centre(axes, centres))
+
+    groups = assigned.groupBy("centre").agg(F.count("*"), F.avg("gmv").alias("mean_gmv")).collect()
+    by_value = sorted(groups, key=lambda group: (-group.mean_gmv, group.centre))
+    numbered = [
+        (number, size, float(mean_gmv), *centres[centre].tolist())
+        for number, (centre, size, mean_gmv) in enumerate(by_value, start=1)
     ]
-    _store(warehouse, scaling, centres)
-    number = F.array_position(F.lit([found for found, *_ in by_value]), F.col("prediction"))
+    _store(warehouse, scaling, numbered)
+    number = F.array_position(F.lit([group.centre for group in by_value]), F.col("centre"))
     return assigned.select(*customers.columns, number.cast("int").alias("cluster"))
 
 
 def _store(warehouse: Warehouse, scaling: Scaling, centres: list[tuple]) -> None:
-    coordinates = ", ".join(f"{name} double" for name in _axes())
-    tables = {
-        "scaling": (scaling, "axis string, mean double, std_dev double"),
-        "centres": (centres, f"cluster int, customers long, mean_gmv double, {coordinates}"),
-    }
-    for name, (rows, columns) in tables.items():
+    def publish(name: str, rows: list[tuple], columns: str) -> None:
         table = warehouse.table(f"customer_clusters/{name}")
-        table.replace(small_frame(warehouse.spark, rows, columns).coalesce(1))
+        table.replace(small_frame(warehouse.spark, rows, columns))
+
+    position = ", ".join(f"{name} double" for name in _axes())
+    writes = [
+        partial(publish, "scaling", scaling, "axis string, mean double, std_dev double"),
+        partial(publish, "centres", centres, f"cluster int, size long, mean_gmv double, {position}"),
+    ]
+    concurrently(warehouse.spark, writes)
 
 
 def customer_clusters(

@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame
 from lanewise.sources.schemas import INPUTS
 from lanewise.sql_checks import check_sql
 
+# The SQL that states what a CSV load must put into each table.
+LOADED_TABLE_SQL = {
+    "customers": "loaded_customers",
+    "sellers": "loaded_sellers",
+    "products": "loaded_products",
+    "market_orders": "loaded_orders",
+    "order_items": "loaded_items",
+    "shipments": "loaded_shipments",
+}
+
 
 def duck(data_dir: str | Path):
     """An in-process DuckDB connection with a view for each input table in the folder."""
