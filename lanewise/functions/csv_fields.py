@@ -8,14 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DecimalType,
-    IntegralType,
-    StringType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, TimestampNTZType
 
 # An RFC 4180 field with the comma before it, matched only where the previous one ended. The
 # quantifiers are possessive, so long fields need neither backtracking nor stack.
@@ -45,12 +38,10 @@ def field_text(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def canonical_text(text: Column, data_type: DataType) -> Column:
-    """The text in the one spelling that equal values share, or null if it does not fit the type."""
-    if isinstance(data_type, StringType):
-        return text
+def fits(text: Column, data_type: DataType) -> Column:
+    """The text is null, or is written in the type's form and names a value within its range."""
     well_formed = text.rlike(rf"\A{_pattern(data_type)}\z")
-    return F.when(well_formed, text.try_cast(data_type).cast("string"))
+    return text.isNull() | (well_formed & text.try_cast(data_type).isNotNull())
 
 
 def _pattern(data_type: DataType) -> str:

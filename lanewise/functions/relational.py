@@ -7,8 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-_ROUTE = "_route"
+from pyspark.sql.types import IntegralType
 
 
 def lookup(
@@ -19,18 +18,21 @@ def lookup(
     Adaptive execution spreads an oversized join partition over many tasks, but only if both sides
     come straight from a shuffle and no later step relies on the join's partitioning. A plain join
     next to an aggregate on the same key fails that test, and its hot key lands in one task.
-    Joining on the key's hash as well gives the join shuffles of its own, so it can always be split.
-    Spark still broadcasts a dimension whose size is under its threshold.
+    Joining on a mirror image of the key matches the same rows but gives the join shuffles of its
+    own, so it can always be split. Spark still broadcasts a dimension under its size threshold.
     """
-    keys = [key] if isinstance(key, str) else key
-    route = F.hash(*[F.col(name).try_cast(facts.schema[name].dataType) for name in keys])
-    routed = facts.withColumn(_ROUTE, route)
-    return routed.join(dimension.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
+    keys = {name: f"_matched_{name}" for name in ([key] if isinstance(key, str) else key)}
+    condition = []
+    for name, matched in keys.items():
+        is_number = isinstance(facts.schema[name].dataType, IntegralType)
+        mirror = F.bitwise_not if is_number else F.reverse
+        condition.append(mirror(name) == mirror(matched))
+    return facts.join(dimension.withColumnsRenamed(keys), condition, how).drop(*keys.values())
 
 
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``. Either side may repeat a key very often."""
-    return lookup(rows, keys.select(key).distinct(), key, "left_semi").select(*rows.columns)
+    return lookup(rows, keys.select(key).distinct(), key, "left_semi")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:

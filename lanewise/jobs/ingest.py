@@ -13,8 +13,9 @@ from lanewise.operators.records import (
     DUPLICATE_KEY,
     LOADED,
     check_lines,
-    contested_lines,
+    contested_ids,
     quarantine_rows,
+    settle,
     typed_records,
 )
 from lanewise.session import concurrently
@@ -36,7 +37,8 @@ def load_exports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     accepted = staged.where(F.col("target") != QUARANTINE)
     faulty = staged.where(F.col("target") == QUARANTINE)
 
-    losers = contested_lines(accepted).where(F.col("outcome") == DUPLICATE_KEY)
+    contested = warehouse.publish("staging/contested_ids", contested_ids(accepted))
+    losers = settle(accepted, contested).where(F.col("outcome") == DUPLICATE_KEY)
     duplicates = warehouse.publish("staging/duplicate_lines", quarantine_rows(losers))
     loaded = accepted.join(duplicates.select("line_id"), "line_id", "left_anti")
 

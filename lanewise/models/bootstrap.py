@@ -27,38 +27,40 @@ from lanewise.sources.marketplace import Marketplace
 RESAMPLES = 1601
 INTERVAL = (0.025, 0.975)
 
+# An order of dealing is a start and a stride. With 16 times as many orders as resamples, sharing
+# them among customers adds little to the error that comes from the number of resamples itself.
+STRIDES = 16
 
-def _nonzero_draws() -> list[int]:
-    """The Poisson(1) quantiles at ``RESAMPLES`` evenly spaced points, less the zeros."""
+
+def _poisson_draws() -> list[int]:
+    """The Poisson(1) quantiles at ``RESAMPLES`` evenly spaced points, in a fixed random order."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(20)])
     draws = np.searchsorted(cumulative, (np.arange(RESAMPLES) + 0.5) / RESAMPLES)
-    return draws[draws > 0].tolist()
+    return np.random.default_rng(0).permutation(draws).tolist()
 
 
 def bootstrap_mean(units: DataFrame, group: str, unit: str, amount: str) -> DataFrame:
     """Per ``group`` of ``units``: their count, their ``mean`` amount and its 95% interval."""
-
-    def hashed(purpose: str, size: int) -> Column:
-        return F.pmod(F.xxhash64(unit, F.lit(purpose)), F.lit(size)).cast("int")
-
-    draws = _nonzero_draws()
+    draws = _poisson_draws()
+    start = F.pmod(F.xxhash64(unit, F.lit("start")), F.lit(RESAMPLES)).alias("start")
+    stride = (F.pmod(F.xxhash64(unit, F.lit("stride")), F.lit(STRIDES)) + 1).alias("stride")
+    # Units that are dealt the draws in the same order can be added up first, with the same result.
     # Whole cents add up exactly as doubles, so the totals do not depend on the partitioning.
-    dealt = units.select(
-        group,
-        (F.col(amount) * 100).cast("double").alias("cents"),
-        (hashed("stride", RESAMPLES - 1) + 1).alias("stride"),
-        hashed("start", RESAMPLES).alias("start"),
-    ).select("*", F.posexplode(array_literal(draws, "int")).alias("step", "times"))
-    resample = (F.col("start") + F.col("step") * F.col("stride")) % RESAMPLES
-    totals = dealt.groupBy(group, resample).agg(
-        F.sum("times").alias("size"), F.sum(F.col("times") * F.col("cents")).alias("cents")
+    deals = units.groupBy(group, start, stride).agg(
+        F.count("*").alias("size"), (F.sum(amount) * 100).cast("double").alias("cents")
+    )
+    resamples = (
+        deals.select("*", F.posexplode(array_literal(draws, "int")).alias("step", "times"))
+        .where(F.col("times") > 0)
+        .groupBy(group, (F.col("start") + F.col("step") * F.col("stride")) % RESAMPLES)
+        .agg(*[F.sum(F.col("times") * F.col(name)).alias(name) for name in ("size", "cents")])
     )
     # All resamples together hold every unit equally often, so they also give the plain figures.
+    all_units, all_cents = F.sum("size"), F.sum(F.col("cents").cast("decimal(38,0)"))
     interval = F.percentile(F.col("cents") / F.col("size") / 100, INTERVAL)
-    all_cents = F.sum(F.col("cents").cast("decimal(38,0)"))
-    return totals.groupBy(group).agg(
-        F.call_function("div", F.sum("size"), F.lit(sum(draws))).alias("units"),
-        share(all_cents, F.sum("size") * 100).alias("mean"),
+    return resamples.groupBy(group).agg(
+        F.call_function("div", all_units, F.lit(sum(draws))).alias("units"),
+        share(all_cents, all_units * 100).alias("mean"),
         interval[0].alias("ci_low"),
         interval[1].alias("ci_high"),
     )

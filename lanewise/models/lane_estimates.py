@@ -28,15 +28,19 @@ def split_in_time(shipments: DataFrame, cutoff: dt.date) -> tuple[DataFrame, Dat
     return shipments.where(ordered_before & delivered_before), shipments.where(~ordered_before)
 
 
-def at_all_levels(shipments: DataFrame, *aggregates: Column) -> DataFrame:
-    """``aggregates`` and the count of ``shipments`` per lane, per carrier and overall."""
+def at_all_levels(rows: DataFrame, *keys: str, **counts: Column) -> DataFrame:
+    """``counts`` by ``keys`` for each lane, each carrier and overall, as told by ``level``."""
     level = (
         F.when(F.grouping("carrier") == 1, OVERALL_LEVEL)
         .when(F.grouping("ship_to_city") == 1, CARRIER_LEVEL)
         .otherwise(LANE_LEVEL)
     )
-    counts = [level.alias("level"), F.count("*").alias("shipments")]
-    return shipments.rollup(*LANE).agg(*counts, *aggregates)
+    return (
+        rows.groupBy(*LANE, *keys)
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .groupingSets([(*LANE, *keys), ("carrier", *keys), keys], *LANE, *keys)
+        .agg(level.alias("level"), *[F.sum(name).alias(name) for name in counts])
+    )
 
 
 def with_estimates(rows: DataFrame, model: DataFrame, defaults: Mapping[str, float]) -> DataFrame:

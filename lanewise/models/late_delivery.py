@@ -24,6 +24,7 @@ from lanewise.models.lane_estimates import (
 )
 from lanewise.operators.shipments import each_once, with_order
 from lanewise.sources.marketplace import Marketplace
+from lanewise.sources.scratch import cut_lineage
 from lanewise.sources.warehouse import Warehouse
 
 # How many shipments' worth of weight the broader rate gets in a lane's or a carrier's rate.
@@ -45,7 +46,7 @@ def _lane_rates(training: DataFrame) -> DataFrame:
     carrier = F.max(F.when(level == CARRIER_LEVEL, shrunk_to(F.col("overall"))))
     prior = F.when(level == LANE_LEVEL, carrier.over(Window.partitionBy("carrier")))
     return (
-        at_all_levels(training, F.sum("is_late").alias("late"))
+        at_all_levels(training, shipments=F.count("*"), late=F.sum("is_late"))
         .withColumn("overall", overall)
         .withColumn("rate", shrunk_to(prior.otherwise(F.col("overall"))))
         .withColumn("baseline", F.when(level != LANE_LEVEL, late / shipments))
@@ -108,7 +109,7 @@ def train_and_score(
         each_once(shipments, "order_id", *LANE, "delivered_at", outcome),
         orders.select("order_id", "created_at"),
     )
-    training, recent = split_in_time(dispatched, cutoff)
+    training, recent = split_in_time(cut_lineage(dispatched), cutoff)
     sold = items.select("order_id", "seller_id").distinct()
 
     lanes = warehouse.publish("late_delivery/lanes", _lane_rates(training))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import SECONDS_PER_DAY, seconds_between
+from lanewise.functions.definitions import LANE
 from lanewise.models.lane_estimates import (
     CUTOFF,
     OVERALL_LEVEL,
@@ -22,6 +23,7 @@ from lanewise.models.lane_estimates import (
 )
 from lanewise.operators.shipments import deliveries, with_order
 from lanewise.sources.marketplace import Marketplace
+from lanewise.sources.scratch import cut_lineage
 from lanewise.sources.warehouse import Warehouse
 
 KEPT_SHARE = 0.9
@@ -29,6 +31,9 @@ KEPT_SHARE = 0.9
 # With fewer shipments, a high percentile is too unsteady and the broader level is used.
 MIN_SHIPMENTS = 50
 
+# Percentiles are rounded up to five minutes.
+STEPS_PER_DAY = 288
+
 
 def _days_until(moment: str) -> Column:
     elapsed = seconds_between(F.col("created_at"), F.col(moment).cast("timestamp_ntz"))
@@ -36,14 +41,24 @@ def _days_until(moment: str) -> Column:
 
 
 def _lane_percentiles(training: DataFrame) -> DataFrame:
-    actual, is_overall = F.col("actual_days"), F.col("level") == OVERALL_LEVEL
+    """``padding`` and ``duration`` at every level, read off histograms of short time steps."""
+    actual = F.col("actual_days")
+    steps = {"padding": actual - F.col("promised_days"), "duration": actual}
+    histograms = (
+        training.withColumns({name: F.ceil(days * STEPS_PER_DAY) for name, days in steps.items()})
+        .unpivot(list(LANE), list(steps), "measure", "step")
+        .where(F.col("step").isNotNull())
+        .transform(at_all_levels, "measure", "step", shipments=F.count("*"))
+    )
+    histogram = Window.partitionBy("level", *LANE, "measure")
+    size, is_overall = F.sum("shipments").over(histogram), F.col("level") == OVERALL_LEVEL
+    reached = F.sum("shipments").over(histogram.orderBy("step")) >= size * KEPT_SHARE
+    days = F.col("step") / STEPS_PER_DAY
     return (
-        at_all_levels(
-            training,
-            F.percentile_approx(actual - F.col("promised_days"), KEPT_SHARE).alias("padding"),
-            F.percentile_approx(actual, KEPT_SHARE).alias("duration"),
-        )
-        .where(is_overall | (F.col("shipments") >= MIN_SHIPMENTS))
+        histograms.withColumn("is_usable", reached & (is_overall | (size >= MIN_SHIPMENTS)))
+        .where("is_usable")
+        .groupBy("level", *LANE)
+        .agg(*[F.min(F.when(F.col("measure") == name, days)).alias(name) for name in steps])
         .withColumn("baseline", F.when(is_overall, F.col("duration")))
     )
 
@@ -74,10 +89,16 @@ def train_and_score(
 ) -> DataFrame:
     """Store the model, score later orders with the stored copy, and store scores and loss."""
     promised = _days_until("promised_delivery_date")
-    timed = with_order(deliveries(shipments, "order_id", "delivered_at"), orders).withColumns(
-        {"actual_days": _days_until("delivered_at"), "promised_days": F.when(promised > 0, promised)}
+    timed = with_order(deliveries(shipments, "order_id", "delivered_at"), orders).select(
+        "shipment_id",
+        "order_id",
+        *LANE,
+        "created_at",
+        "delivered_at",
+        _days_until("delivered_at").alias("actual_days"),
+        F.when(promised > 0, promised).alias("promised_days"),
     )
-    training, recent = split_in_time(timed, cutoff)
+    training, recent = split_in_time(cut_lineage(timed), cutoff)
     lanes = warehouse.publish("promise_days/lanes", _lane_percentiles(training))
     scores = warehouse.publish("promise_days/scores", _score(recent, lanes))
     warehouse.publish("promise_days/evaluation", _coverage_and_loss(scores))

@@ -28,13 +28,8 @@ from lanewise.sources.schemas import ORDER_MART
 
 def order_rows(orders: DataFrame) -> DataFrame:
     """The mart columns that come from the order itself."""
-    return orders.select(
-        "order_id",
-        "created_at",
-        month_label("created_at").alias("month"),
-        "customer_id",
-        flag(is_delivered()).alias("is_delivered"),
-    )
+    delivered = flag(is_delivered()).alias("is_delivered")
+    return orders.select("order_id", "created_at", "customer_id", delivered)
 
 
 def with_basket(rows: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -85,6 +80,7 @@ def mart_rows(
         .transform(with_basket, items, products)
         .transform(with_shipment, shipments)
         .transform(with_customer, profiles)
+        .withColumn("month", month_label("created_at"))
         .select(*ORDER_MART.names)
     )
 
@@ -109,9 +105,17 @@ def mart_without_category(
         .withColumn("gmv", money_or_zero("gmv"))
         .transform(with_shipment, shipments)
         .transform(with_customer, customer_profiles(customers, orders))
+        .withColumn("month", month_label("created_at"))
     )
 
 
+def first_and_last_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The mart's ``created_at``, cut down to two rows per customer before any join."""
+    ends = F.array(F.min("created_at"), F.max("created_at")).alias("ends")
+    known = orders.groupBy("customer_id").agg(ends).join(customers, "customer_id", "left_semi")
+    return known.select(F.explode("ends").alias("created_at"))
+
+
 def mart_exceptions(orders: DataFrame, customers: DataFrame, shipments: DataFrame) -> DataFrame:
     """Orders that the mart drops (``missing_customer``) or simplifies (``several_shipments``)."""
     dropped = lookup(orders, customers.select("customer_id"), "customer_id", "left_anti")

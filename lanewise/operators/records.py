@@ -15,20 +15,14 @@ been compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from lanewise.functions.csv_fields import (
-    canonical_text,
-    covers_record,
-    field_text,
-    raw_fields,
-    record_text,
-)
+from pyspark.sql.types import StringType, StructType
+
+from lanewise.functions.csv_fields import covers_record, field_text, fits, raw_fields, record_text
 from lanewise.functions.relational import lookup
 from lanewise.sources.schemas import BASE_TABLES, TABLES_WITH_COPIES
 
@@ -41,79 +35,84 @@ DUPLICATE_KEY = "duplicate_key"
 LOADED = "loaded"
 FAULTS = (MALFORMED, BAD_VALUE, MISSING_VALUE)
 
-_TYPES = list(dict.fromkeys(field.dataType for schema in BASE_TABLES.values() for field in schema))
+# What identifies a record among the lines of all tables.
+RECORD_KEY = ("record_id", "table_name")
 
 
-def _of_table(describe: Callable[[StructType], list]) -> Column:
-    """A list derived from the schema of the line's table; null for an unknown table."""
-    entries = [(F.lit(name), F.lit(describe(schema))) for name, schema in BASE_TABLES.items()]
-    return F.create_map(*[part for entry in entries for part in entry])[F.col("table_name")]
+def _outcome_under(schema: StructType) -> Column:
+    """The outcome of a record whose fields are the texts in ``values``."""
+    texts = {field: F.col("values")[at] for at, field in enumerate(schema)}
+    typed = [field for field in schema if not isinstance(field.dataType, StringType)]
+    fitting = reduce(operator.and_, [fits(texts[field], field.dataType) for field in typed])
+    required = F.array(*[texts[field] for field in schema if not field.nullable])
+    # `exists` also keeps these checks out of whole-stage code generation, which would put those of
+    # all tables into one method too long for the JIT compiler, at less than half the speed.
+    return (
+        F.when(F.size("values") != len(schema), MALFORMED)
+        .when(~fitting, BAD_VALUE)
+        .when(F.exists(required, F.isnull), MISSING_VALUE)
+        .otherwise(ACCEPTED)
+    )
 
 
-def _canonical(text: Column, type_number: Column) -> Column:
-    cases = [(type_number == at, canonical_text(text, type_)) for at, type_ in enumerate(_TYPES)]
-    return reduce(lambda chain, case: chain.when(*case), cases[1:], F.when(*cases[0]))
+def _typed_columns(table_name: str) -> list[Column]:
+    return [
+        F.col("values")[at].cast(field.dataType).alias(field.name)
+        for at, field in enumerate(BASE_TABLES[table_name])
+    ]
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """The export lines with an ``outcome``, and ``record_id`` and ``values`` where accepted.
-
-    ``values`` holds the fields in canonical spelling, so that ``1.5`` and ``"1.50"`` are equal.
-    """
-    record, fields, values = F.col("record"), F.col("fields"), F.col("values")
-    types = _of_table(lambda schema: [_TYPES.index(field.dataType) for field in schema])
-    required = _of_table(lambda schema: [at for at, f in enumerate(schema) if not f.nullable])
-    well_formed = types.isNotNull() & (F.size(fields) == F.size(types))
+    """The export lines with their fields as ``values``, an ``outcome``, and the accepted ids."""
+    record, fields = F.col("record"), F.col("fields")
+    per_table = [
+        F.when(F.col("table_name") == name, _outcome_under(schema))
+        for name, schema in BASE_TABLES.items()
+    ]
     outcome = (
         F.when(F.col("line_no") <= 1, HEADER)
-        .when(~(well_formed & covers_record(fields, record)), MALFORMED)
-        .when(F.size(F.array_compact(values)) < F.size(F.array_compact("texts")), BAD_VALUE)
-        .when(F.exists(required, lambda at: F.get(values, at).isNull()), MISSING_VALUE)
-        .otherwise(ACCEPTED)
+        .when(~covers_record(fields, record), MALFORMED)
+        .otherwise(F.coalesce(*per_table, F.lit(MALFORMED)))
     )
+    record_id = F.when(F.col("outcome") == ACCEPTED, F.col("values")[0].cast("long"))
     return (
         lines.withColumn("record", record_text(F.col("line_text")))
         .withColumn("fields", raw_fields(record))
-        .withColumn("texts", F.transform(fields, field_text))
-        .withColumn("values", F.zip_with("texts", types, _canonical))
+        .withColumn("values", F.transform(fields, field_text))
         .withColumn("outcome", outcome)
-        .withColumn("values", F.when(F.col("outcome") == ACCEPTED, values))
-        .select(*lines.columns, "outcome", values[0].cast("long").alias("record_id"), "values")
+        .select(*lines.columns, "outcome", record_id.alias("record_id"), "values")
     )
 
 
-def contested_lines(accepted: DataFrame, *per_id: Column) -> DataFrame:
-    """The accepted lines that share an id, with their final outcome and the aggregates ``per_id``.
+def contested_ids(accepted: DataFrame) -> DataFrame:
+    """The ids that several accepted lines claim, each with its ``first_line_id``."""
+    first, last = F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last")
+    claims = accepted.groupBy(*RECORD_KEY).agg(first, last)
+    return claims.where(F.col("first_line_id") < F.col("last")).drop("last")
+
+
+def settle(accepted: DataFrame, contested: DataFrame, *of_first_line: Column) -> DataFrame:
+    """The lines of the :func:`contested_ids`, with their final outcome and ``of_first_line``.
 
-    The first line is loaded. In tables that may hold copies, so is any line equal to it.
+    An id's first line is loaded. In tables that may hold copies, so is any line with the same
+    values, however they are spelled: ``1.5`` equals ``"1.50"``.
     """
-    key = ["record_id", "table_name"]
-    comparable = F.when(F.col("table_name").isin(*TABLES_WITH_COPIES), F.col("values"))
-    firsts = (
-        accepted.groupBy(*key)
-        .agg(
-            F.count("*").alias("claims"),
-            F.min("line_id").alias("first_line_id"),
-            F.min_by(comparable, "line_id").alias("first_values"),
-            *per_id,
-        )
-        .where(F.col("claims") > 1)
-    )
-    wins = (F.col("line_id") == F.col("first_line_id")) | (comparable == F.col("first_values"))
-    return (
-        lookup(accepted, firsts, key)
-        .withColumn("outcome", F.when(wins, LOADED).otherwise(DUPLICATE_KEY))
-        .drop("claims", "first_line_id", "first_values")
-    )
+    per_table = [
+        F.when(F.col("table_name") == name, F.to_json(F.struct(*_typed_columns(name))))
+        for name in TABLES_WITH_COPIES
+    ]
+    content, is_first = F.coalesce(*per_table), F.col("line_id") == F.col("first_line_id")
+    claims = lookup(accepted, contested, RECORD_KEY)
+    firsts = claims.where(is_first).select(*RECORD_KEY, content.alias("original"), *of_first_line)
+    outcome = F.when(is_first | (content == F.col("original")), LOADED).otherwise(DUPLICATE_KEY)
+    settled = lookup(claims, firsts, RECORD_KEY).withColumn("outcome", outcome)
+    return settled.drop("first_line_id", "original")
 
 
 def typed_records(loaded: DataFrame, table_name: str, *more_columns: str) -> DataFrame:
     """The lines of one table as rows of its declared schema."""
-    columns = [
-        F.col("values")[at].cast(field.dataType).alias(field.name)
-        for at, field in enumerate(BASE_TABLES[table_name])
-    ]
-    return loaded.where(F.col("table_name") == table_name).select(*columns, *more_columns)
+    own = loaded.where(F.col("table_name") == table_name)
+    return own.select(*_typed_columns(table_name), *more_columns)
 
 
 def quarantine_rows(rejected: DataFrame) -> DataFrame:

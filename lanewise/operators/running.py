@@ -45,7 +45,9 @@ def _with_running(
     )
 
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({name: aggregate(values[name]).over(so_far) for name in values})
+    # Hashing would put several ranges into one task and leave other tasks empty.
+    spread = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    local = spread.withColumns({name: aggregate(values[name]).over(so_far) for name in values})
     # `carried` has one row per range, so never more than spark.sql.shuffle.partitions.
     return local.join(F.broadcast(carried), _RANGE).select(
         *rows.columns,

@@ -31,7 +31,8 @@ def _orders_with_city(tables: Marketplace) -> DataFrame:
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last order date, for the date filter."""
-    return dashboard.date_bounds(_orders_with_city(Marketplace.from_parquet(spark, data_dir)))
+    tables = Marketplace.from_parquet(spark, data_dir)
+    return dashboard.date_bounds(mart.first_and_last_orders(tables.orders, tables.customers))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:

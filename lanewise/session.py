@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash instead of sorting once every partition of a join's smaller side is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams and dashboards repeat more plans than the default of 100 compiled classes holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs several JVM round trips for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

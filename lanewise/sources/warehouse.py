@@ -21,6 +21,7 @@ from lanewise.sources.files import CommitLog, Folder
 from lanewise.sources.scratch import fresh_folder
 
 Notes = Mapping[str, Any]
+KeyFilter = Callable[[DataFrame], DataFrame]
 
 MAX_FOLDERS = 64
 
@@ -28,6 +29,10 @@ _COMMIT = "commit_number"
 _DELETED = "is_deleted"
 
 
+def _all_keys(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class StoredTable:
     """A table as of the moment it was opened, plus whatever is written through this object.
 
@@ -69,15 +74,19 @@ class StoredTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._log.record["schema"])
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
+    def read(self, narrow: KeyFilter = _all_keys) -> DataFrame:
+        """The current rows. Later writes do not change the returned DataFrame.
+
+        ``narrow`` may keep only certain keys. It runs before changes are merged in, so looking up
+        a few keys shuffles none of the other rows.
+        """
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        base, later = self._folders[:1], self._folders[1:]
+        first, later = self._folders[:1], self._folders[1:]
         if not (self._key and later):
-            return self._scan(self._folders, self._schema)
-        changes = self._net_changes(later)
-        untouched = self._scan(base, self._schema).join(changes, self._key, "left_anti")
+            return narrow(self._scan(self._folders, self._schema))
+        changes = self._net_changes(later, narrow)
+        untouched = narrow(self._scan(first, self._schema)).join(changes, self._key, "left_anti")
         current = untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
         return current.select(*self._schema.names)
 
@@ -157,8 +166,9 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[self._root / folder for folder in folders]).select(*schema.names)
 
-    def _net_changes(self, folders: Sequence[str]) -> DataFrame:
-        changes = self._scan(folders, self._schema.add(_DELETED, "boolean").add(_COMMIT, "long"))
+    def _net_changes(self, folders: Sequence[str], narrow: KeyFilter = _all_keys) -> DataFrame:
+        schema = self._schema.add(_DELETED, "boolean").add(_COMMIT, "long")
+        changes = narrow(self._scan(folders, schema))
         if len(folders) > 1:
             changes = latest_per_key(changes, self._key, [_COMMIT])
         return changes.drop(_COMMIT)

@@ -19,9 +19,11 @@ from lanewise.operators.records import (
     FAULTS,
     HEADER,
     LOADED,
+    RECORD_KEY,
     check_lines,
-    contested_lines,
+    contested_ids,
     quarantine_rows,
+    settle,
     typed_records,
 )
 from lanewise.session import concurrently
@@ -41,10 +43,9 @@ def _verdicts(checked: DataFrame, history: DataFrame | None) -> DataFrame:
     lines = checked.withColumn("is_new", F.lit(True))
     accepted = claims = lines.where(F.col("outcome") == ACCEPTED)
     if history is not None:
-        ids = accepted.select("record_id", "table_name").distinct()
-        rivals = lookup(history, ids, ids.columns, "left_semi")
-        claims = accepted.unionByName(rivals.withColumn("is_new", F.lit(False)))
-    contested = contested_lines(claims, F.min_by("is_new", "line_id").alias("has_new_owner"))
+        rivals = lookup(history, accepted.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
+        claims = accepted.unionByName(cut_lineage(rivals).withColumn("is_new", F.lit(False)))
+    contested = settle(claims, contested_ids(claims), F.col("is_new").alias("has_new_owner"))
     decided = cut_lineage(contested.where(F.col("is_new") | F.col("has_new_owner")))
     unrivalled = accepted.join(decided.select("line_id"), "line_id", "left_anti")
     faulty = lines.where(F.col("outcome").isin(*FAULTS))
@@ -81,7 +82,7 @@ def load_lines(batch: Batch) -> None:
     if not batch.is_new_to(history):
         return
     checked = cut_lineage(check_lines(batch.rows))
-    verdicts = cut_lineage(_verdicts(checked, history.read() if history.exists else None))
+    verdicts = _verdicts(checked, history.read() if history.exists else None)
     writes = [
         *[partial(_store_records, batch, verdicts, name) for name in BASE_TABLES],
         partial(_store_rejects, batch, verdicts),

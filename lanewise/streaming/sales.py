@@ -12,7 +12,7 @@ from lanewise.functions.definitions import FEE, MONEY, line_fee, line_gmv
 from lanewise.functions.relational import lookup
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.warehouse import Warehouse
-from lanewise.streaming.batches import Batch, added_to, cached, near, read_stream, run_stream
+from lanewise.streaming.batches import Batch, added_to, cached, in_range_of, read_stream, run_stream
 
 MONTHLY_GMV = "monthly_gmv"
 UNMATCHED_LINES = "unmatched_order_items"
@@ -23,7 +23,7 @@ _GROUP = ("month", "city", "category")
 def _describe_lines(lines: DataFrame, tables: Marketplace) -> DataFrame:
     """The lines with month, city and category, and what is ``missing`` where a link is broken."""
     found = F.lit(True)
-    orders = near(tables.orders, lines, "order_id").select(
+    orders = tables.orders.where(in_range_of(lines, "order_id")).select(
         "order_id", "customer_id", month_label("created_at").alias("month")
     )
     customers = tables.customers.select("customer_id", "city", found.alias("has_customer"))

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.relational import having_key
 from lanewise.operators.changes import VERSION, unversioned
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.schemas import SHIPMENTS
 from lanewise.sources.warehouse import Warehouse
-from lanewise.streaming.batches import Batch, cached, near, read_stream, run_stream
+from lanewise.streaming.batches import Batch, cached, read_stream, run_stream, stored_for
 
 CURRENT_SHIPMENTS = "current_shipments"
 APPLIED_UPDATES = "state/shipment_update_ids"
@@ -18,11 +17,10 @@ APPLIED_UPDATES = "state/shipment_update_ids"
 
 def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The new row of every updated shipment: its latest version, and how many it has had."""
-    known = having_key(near(stored, updates, "shipment_id"), updates, "shipment_id")
     latest = F.max(F.struct(*VERSION, *SHIPMENTS.names[1:]))
     return (
         updates.withColumn("versions", F.lit(1))
-        .unionByName(known)
+        .unionByName(stored)
         .groupBy("shipment_id")
         .agg(latest.alias("latest"), F.sum("versions").alias("versions"))
         .select("shipment_id", "latest.*", "versions")
@@ -35,10 +33,11 @@ def apply_updates(batch: Batch) -> None:
     applied = batch.warehouse.table(APPLIED_UPDATES)
     unseen = batch.rows.select(*SHIPMENTS.names, *VERSION).distinct()
     if applied.exists:
-        seen = near(applied.read(), batch.rows, "update_id")
+        seen = stored_for(applied, batch.rows, "update_id")
         unseen = unseen.join(seen, "update_id", "left_anti")
     with cached(unseen):
-        batch.upsert(table, _merged(table.read(), unseen), "shipment_id")
+        stored = stored_for(table, unseen, "shipment_id")
+        batch.upsert(table, _merged(stored, unseen), "shipment_id")
         batch.append(applied, unseen.select("update_id"))
 
 
