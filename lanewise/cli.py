@@ -18,6 +18,7 @@ _OPTIONS = {
     "run_id": {"help": "the run to start or resume; by default it follows from the input files"},
     "cutoff": {"type": dt.date.fromisoformat, "help": "learn only from before this date"},
     "carriers": {"nargs": "+", "help": "the carriers that get a column"},
+    "query": {"help": "the SQL to run; by default, GMV and fee revenue per order status"},
 }
 
 

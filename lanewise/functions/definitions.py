@@ -23,6 +23,7 @@ CANCELLED = "Cancelled"
 ON_TIME = "OnTime"
 LATE_PREFIX = "Late"
 LATE_BUCKETS = ("Late_1_2d", "Late_3_5d", "Late_5p")
+IN_TRANSIT = "InTransit"
 OWN_FLEET = "InHouse"
 
 # Labels that results use for a late first order, a missing city or category, and no carrier.

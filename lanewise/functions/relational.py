@@ -21,13 +21,12 @@ def lookup(
     Joining on a mirror image of the key matches the same rows but gives the join shuffles of its
     own, so it can always be split. Spark still broadcasts a dimension under its size threshold.
     """
-    keys = {name: f"_matched_{name}" for name in ([key] if isinstance(key, str) else key)}
-    condition = []
-    for name, matched in keys.items():
+    keys, mirrored = [key] if isinstance(key, str) else key, {}
+    for name in keys:
         is_number = isinstance(facts.schema[name].dataType, IntegralType)
-        mirror = F.bitwise_not if is_number else F.reverse
-        condition.append(mirror(name) == mirror(matched))
-    return facts.join(dimension.withColumnsRenamed(keys), condition, how).drop(*keys.values())
+        mirrored[f"_mirrored_{name}"] = F.bitwise_not(name) if is_number else F.reverse(name)
+    matches = dimension.withColumns(mirrored).drop(*keys)
+    return facts.withColumns(mirrored).join(matches, list(mirrored), how).drop(*mirrored)
 
 
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

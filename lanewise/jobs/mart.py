@@ -79,6 +79,11 @@ def order_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return publish_audited_mart(tables, Warehouse(spark, output_dir))
 
 
+def mart_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store just the mart, as Parquet partitioned by month, and return it as read back."""
+    return publish_mart(Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir))
+
+
 def mart_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the mart as CSV, and return what a dashboard loads from those files."""
     export_dir = csv_export_dir(Warehouse(spark, output_dir))
@@ -89,6 +94,6 @@ def mart_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def reconcile_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare raw totals and rates with those of the analyses and the mart, and store the checks."""
+    """Store a comparison of raw totals and rates with those of the analyses and the mart."""
     tables = Marketplace.from_parquet(spark, data_dir)
     return publish_reconciliation(tables, whole_mart(tables), Warehouse(spark, output_dir))

@@ -31,7 +31,8 @@ WITH layouts(table_name, kinds, required) AS (
         WHEN kind = 'fee' AND regexp_full_match(text, '-?\d+(\.\d{1,4})?')
             THEN try_cast(text AS DECIMAL(5, 4))::VARCHAR
         WHEN kind = 'date' AND len(text) = 10 AND try_cast(text AS DATE)::VARCHAR = text THEN text
-        WHEN kind = 'time' AND len(text) = 19 AND try_cast(text AS TIMESTAMP)::VARCHAR = text THEN text
+        WHEN kind = 'time' AND len(text) = 19 AND try_cast(text AS TIMESTAMP)::VARCHAR = text
+            THEN text
     END AS value
     FROM texts
 ), checked AS (

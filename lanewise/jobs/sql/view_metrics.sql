@@ -2,7 +2,8 @@
 WITH selected AS (
     SELECT view_id, order_mart.*, 'all' AS whole_view
     FROM dashboard_views JOIN order_mart
-      ON (start_date IS NULL OR end_date IS NULL OR created_at::DATE BETWEEN start_date AND end_date)
+      ON (start_date IS NULL OR end_date IS NULL
+          OR created_at::DATE BETWEEN start_date AND end_date)
      AND (cities IS NULL OR list_contains(cities, city))
      AND (categories IS NULL OR list_contains(categories, category))
      AND (carriers IS NULL OR list_contains(carriers, carrier))

@@ -92,10 +92,10 @@ def _store(warehouse: Warehouse, scaling: Scaling, centres: list[tuple]) -> None
         table = warehouse.table(f"customer_clusters/{name}")
         table.replace(small_frame(warehouse.spark, rows, columns))
 
-    position = ", ".join(f"{name} double" for name in _axes())
+    point = ", ".join(f"{name} double" for name in _axes())
     writes = [
         partial(publish, "scaling", scaling, "axis string, mean double, std_dev double"),
-        partial(publish, "centres", centres, f"cluster int, size long, mean_gmv double, {position}"),
+        partial(publish, "centres", centres, f"cluster int, size long, mean_gmv double, {point}"),
     ]
     concurrently(warehouse.spark, writes)
 

@@ -26,7 +26,8 @@ MEMORY_WEEKS = 26
 def _weekday_forecasts(daily: DataFrame) -> DataFrame:
     """Per city and ``weekday``: the forecast, and last week's orders as a baseline."""
     weeks_ago = F.floor((-1 - F.col("offset")) / 7)
-    on_weekday = F.when(F.pmod("offset", F.lit(7)) == F.col("weekday"), F.col("orders")).otherwise(0)
+    same_weekday = F.pmod("offset", F.lit(7)) == F.col("weekday")
+    on_weekday = F.when(same_weekday, F.col("orders")).otherwise(0)
     weighted = (
         daily.where(F.col("offset") < 0)
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))

@@ -117,7 +117,9 @@ def _fit(training: DataFrame) -> dict[str, float]:
 def _score(customers: DataFrame, coefficients: DataFrame) -> DataFrame:
     log_odds = sum(_term(name) * weight for name, weight in sorted(coefficients.collect()))
     probability = (1 / (1 + F.exp(-log_odds))).alias("repurchase_probability")
-    return customers.select("customer_id", "prior_orders", "repurchased", probability, "recency_days")
+    return customers.select(
+        "customer_id", "prior_orders", "repurchased", probability, "recency_days"
+    )
 
 
 def _ranking_quality(scores: DataFrame) -> DataFrame:
@@ -172,7 +174,7 @@ def train_and_score(
 def repurchase_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
-    """Each earlier customer's chance of ordering in the 90 days from ``cutoff``, and if they did."""
+    """Each customer's chance of ordering in the 90 days from ``cutoff``, and whether they did."""
     tables, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
     return train_and_score(
         tables.orders, tables.customers, tables.items, tables.shipments, warehouse, cutoff

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import day_number
 from lanewise.functions.definitions import (
+    IN_TRANSIT,
     LANE,
     OWN_FLEET,
     count_known,
@@ -19,9 +20,9 @@ from lanewise.functions.definitions import (
     money_or_zero,
     or_unknown,
 )
+from lanewise.functions.relational import across_report, having_key, lookup
 from lanewise.functions.rounding import exact, percent, ratio, share
-from lanewise.operators.baskets import category_subtotals, with_category
-from lanewise.functions.relational import across_report, lookup
+from lanewise.operators.baskets import baskets, category_subtotals, with_category
 from lanewise.operators.shipments import (
     completed_rows,
     deliveries,
@@ -136,6 +137,34 @@ def own_fleet_gap(shipments: DataFrame, own: str = OWN_FLEET) -> DataFrame:
     )
 
 
+def own_fleet_like_for_like(
+    shipments: DataFrame, min_orders: int = MIN_LANE_ORDERS, own: str = OWN_FLEET
+) -> DataFrame:
+    """Each third party against the own fleet, in just the destinations that the fleet serves.
+
+    The fleet may look good only because it serves easy cities. ``expected_at_own_rate`` is how many
+    of the carrier's deliveries there would be late at the fleet's rate in each city.
+    """
+    is_own = F.col("carrier") == own
+    is_benchmark = is_own & (F.col("delivered_orders") >= min_orders)
+    own_rate = F.max(F.when(is_benchmark, share("delayed_orders", "delivered_orders")))
+    return (
+        deliveries(shipments.where(F.col("ship_to_city").isNotNull()))
+        .groupBy(*LANE)
+        .agg(*delivery_counts())
+        .withColumn("own_rate", own_rate.over(Window.partitionBy("ship_to_city")))
+        .where(~is_own & F.col("own_rate").isNotNull())
+        .groupBy("carrier")
+        .agg(
+            F.count("*").alias("shared_cities"),
+            F.sum("delivered_orders").alias("delivered_orders"),
+            F.sum("delayed_orders").alias("delayed_orders"),
+            F.sum(F.col("delivered_orders") * F.col("own_rate")).alias("expected_at_own_rate"),
+        )
+        .withColumn("multiple", share("delayed_orders", "expected_at_own_rate"))
+    )
+
+
 def carrier_coverage(shipments: DataFrame) -> DataFrame:
     """The destinations that each carrier serves, counted and listed in order."""
     return (
@@ -219,3 +248,31 @@ def delayed_gmv_by_lane_category(
         )
         .withColumn("share_of_category_delayed", share("delayed_gmv", category_delayed))
     )
+
+
+def gmv_at_risk(items: DataFrame, products: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The orders in transit, each with the GMV that its lane is expected to deliver late.
+
+    The largest values are the parcels most worth expediting. A lane without any completed
+    shipment has no late rate, and its orders no expectation.
+    """
+    # Within a struct, a null destination matches a null destination.
+    lane = F.struct(*LANE).alias("lane")
+    late_rates = _row_counts(shipments, *LANE).select(
+        lane, share("delayed_orders", "delivered_orders").alias("lane_late_rate")
+    )
+    is_under_way = (F.col("delivery_status") == IN_TRANSIT) & ~is_completed()
+    # Few orders are under way, so the others are dropped before anything is grouped by order.
+    candidates = shipments.where(is_under_way)
+    parcels = newest_per_order(
+        having_key(shipments, candidates, "order_id"), lane, is_under_way.alias("is_under_way")
+    )
+    lines = with_category(having_key(items, candidates, "order_id"), products)
+    return (
+        parcels.where("is_under_way")
+        .join(baskets(category_subtotals(lines)), "order_id")
+        .join(late_rates, "lane", "left")
+        .withColumn("category", or_unknown("category"))
+        .select("order_id", "lane.*", "category", "gmv", "lane_late_rate")
+        .withColumn("expected_late_gmv", F.col("gmv") * F.col("lane_late_rate"))
+    )

@@ -39,7 +39,7 @@ def findings_report(
     products: DataFrame,
     shipments: DataFrame,
 ) -> DataFrame:
-    """One row per finding, in reading order: its key ``figure``, that figure's unit, and a sentence.
+    """One row per finding, in reading order: its key ``figure``, the unit, and a sentence.
 
     A finding whose figure cannot be computed, such as a rate of nothing, is left out.
     """

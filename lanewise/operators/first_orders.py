@@ -19,9 +19,11 @@ from lanewise.functions.definitions import (
     REPEAT_WINDOW_DAYS,
     is_delivered,
     is_not_on_time,
+    or_unknown,
 )
-from lanewise.functions.rounding import ratio, share
 from lanewise.functions.relational import lookup
+from lanewise.functions.rounding import ratio, share
+from lanewise.operators.baskets import order_main_category
 
 SIDE = "first_order_delay_status"
 GRADES = [ON_TIME, *LATE_BUCKETS]
@@ -29,7 +31,7 @@ HORIZON_DAYS = (30, 60, 90, 180, 365)
 
 
 def first_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Per customer: ``first_at``, that order's ``delivery_status``, and on time or delayed.
+    """Per customer: their first order's id, time and status, and whether it was delayed.
 
     Ties go to the lowest order id, and then to the lowest shipment id.
     """
@@ -47,6 +49,7 @@ def first_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("created_at", "order_id", "grade")).alias("first"))
         .select(
             "customer_id",
+            F.col("first.order_id").alias("first_order_id"),
             F.col("first.created_at").alias("first_at"),
             F.element_at(F.lit(GRADES), F.col("first.grade")).alias("delivery_status"),
         )
@@ -149,6 +152,19 @@ def repeat_gap_by_city_segment(
     return repeat_gap(described, ["city", "segment"], days)
 
 
+def repeat_gap_by_first_category(
+    orders: DataFrame,
+    shipments: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    days: int = REPEAT_WINDOW_DAYS,
+) -> DataFrame:
+    """The same gap by the first order's main category: where does a delay cost most loyalty?"""
+    bought = order_main_category(items, products).withColumnRenamed("order_id", "first_order_id")
+    customers = first_and_next_orders(orders, shipments).join(bought, "first_order_id", "left")
+    return repeat_gap(customers.withColumn("category", or_unknown("category")), ["category"], days)
+
+
 def time_to_repeat_curve(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Kaplan-Meier probability of having ordered again, by days since the first order.
 

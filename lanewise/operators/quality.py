@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -23,8 +23,8 @@ from lanewise.functions.definitions import (
     promise_days,
 )
 from lanewise.functions.formatting import billions_text
-from lanewise.functions.rounding import percent
 from lanewise.functions.relational import across_report, union_all
+from lanewise.functions.rounding import percent
 from lanewise.operators.shipments import completed_rows, with_order
 
 # Each link between tables: the child table, the id column that both share, and the parent table.
@@ -36,6 +36,14 @@ LINKS = (
     ("shipments", "order_id", "market_orders"),
 )
 
+# The text columns by which the analyses group and filter.
+LABEL_COLUMNS = {
+    "customers": ("city", "segment"),
+    "products": ("category",),
+    "market_orders": ("status",),
+    "shipments": ("carrier", "ship_to_city", "delivery_status"),
+}
+
 # Promised lead times in days: exactly 2 for fast delivery, and from 3 to 5 otherwise.
 FAST_PROMISE_DAYS = 2
 STANDARD_PROMISE_DAYS = (3, 5)
@@ -158,7 +166,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _profile(table_name: str, field: StructField) -> Column:
     value = F.col(field.name)
     is_text = isinstance(field.dataType, StringType)
-    folded = F.count_distinct(F.lower(F.trim(value))) if is_text else F.lit(None).cast("long")
+    folded = F.count_distinct(_folded(value)) if is_text else F.lit(None).cast("long")
     return F.struct(
         F.lit(table_name).alias("table_name"),
         F.lit(field.name).alias("column_name"),
@@ -169,6 +177,30 @@ def _profile(table_name: str, field: StructField) -> Column:
     )
 
 
+def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The labels that differ from a commoner one only in case or outer spaces, with that one.
+
+    The analyses match labels exactly, so each variant is a group of its own until it is mended.
+    """
+    labels = union_all(
+        tables[name]
+        .unpivot([], list(columns), "column_name", "variant")
+        .withColumn("table_name", F.lit(name))
+        for name, columns in LABEL_COLUMNS.items()
+    )
+    spellings = Window.partitionBy("table_name", "column_name", _folded(F.col("variant")))
+    return (
+        labels.groupBy("table_name", "column_name", "variant")
+        .agg(F.count("*").alias("n"))
+        .withColumn("usual", F.first("variant").over(spellings.orderBy(F.desc("n"), "variant")))
+        .where(F.col("variant") != F.col("usual"))
+    )
+
+
+def _folded(text: Column) -> Column:
+    return F.lower(F.trim(text))
+
+
 def assumption_violations(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """One row per order and rule that it breaks, of the rules on which the analyses rest."""
     delivery_date = F.to_date("delivered_at")

@@ -41,7 +41,7 @@ RECORD_KEY = ("record_id", "table_name")
 
 def _outcome_under(schema: StructType) -> Column:
     """The outcome of a record whose fields are the texts in ``values``."""
-    texts = {field: F.col("values")[at] for at, field in enumerate(schema)}
+    texts = {field: F.get("values", at) for at, field in enumerate(schema)}
     typed = [field for field in schema if not isinstance(field.dataType, StringType)]
     fitting = reduce(operator.and_, [fits(texts[field], field.dataType) for field in typed])
     required = F.array(*[texts[field] for field in schema if not field.nullable])

@@ -6,17 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import month_label, month_number, month_start
-from lanewise.functions.definitions import (
-    FEE,
-    MONEY,
-    line_fee,
-    line_gmv,
-    money_or_zero,
-    or_unknown,
-)
+from lanewise.functions.definitions import FEE, MONEY, line_fee, line_gmv, money_or_zero, or_unknown
+from lanewise.functions.relational import across_report, lookup, union_all
 from lanewise.functions.rounding import percent, ratio, share, whole
 from lanewise.operators.baskets import baskets, category_subtotals, with_category, with_gmv
-from lanewise.functions.relational import across_report, lookup, union_all
 from lanewise.operators.running import with_running_sum
 
 

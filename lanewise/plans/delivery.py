@@ -103,3 +103,15 @@ def approx_lane_delivery_percentiles(spark: SparkSession, data_dir: str) -> Data
     """Estimated median and tail hours from order to delivery on every lane."""
     tables = Marketplace.from_parquet(spark, data_dir)
     return lead_times.approx_lane_delivery_percentiles(tables.orders, tables.shipments)
+
+
+def own_fleet_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each third-party carrier against the own fleet, in the destinations that both serve."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    return delivery.own_fleet_like_for_like(tables.shipments)
+
+
+def gmv_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in transit, each with the GMV that its lane is expected to deliver late."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    return delivery.gmv_at_risk(tables.items, tables.products, tables.shipments)

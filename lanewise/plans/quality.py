@@ -72,3 +72,9 @@ def assumption_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that break an assumption of the delay and GMV analyses."""
     tables = Marketplace.from_parquet(spark, data_dir)
     return quality.assumption_violations(tables.orders, tables.shipments)
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt cities, categories, carriers and statuses, each with its usual spelling."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    return quality.label_variants(tables.base_tables())

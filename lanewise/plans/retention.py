@@ -74,3 +74,11 @@ def time_to_repeat_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast customers order again after an on-time or late first order."""
     tables = Marketplace.from_parquet(spark, data_dir)
     return first_orders.time_to_repeat_curve(tables.orders, tables.shipments)
+
+
+def repeat_gap_by_first_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-order delay effect by what was bought, with its standard error."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    return first_orders.repeat_gap_by_first_category(
+        tables.orders, tables.shipments, tables.items, tables.products
+    )

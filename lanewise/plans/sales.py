@@ -8,6 +8,14 @@ from lanewise.operators import baskets, sales
 from lanewise.sources.catalog import register_order_gmv, register_views
 from lanewise.sources.marketplace import Marketplace
 
+# GMV includes cancelled and returned orders. This shows how much of it sits in each status.
+VALUE_BY_STATUS = """
+SELECT status, count(*) AS orders, count(line_items) AS orders_with_lines,
+       CAST(sum(gmv) AS DECIMAL(33, 2)) AS gmv, sum(platform_revenue) AS platform_revenue
+FROM market_orders LEFT JOIN v_order_gmv USING (order_id)
+GROUP BY status
+"""
+
 
 def monthly_gmv_city_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV per order month, customer city and product category."""
@@ -34,20 +42,10 @@ def order_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_order_gmv(Marketplace.from_parquet(spark, data_dir).items)
 
 
-def order_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the GMV and fee revenue sits in each order status, asked in SQL of the views.
-
-    GMV includes cancelled and returned orders, so this shows how much of it was really earned.
-    """
+def sql_view(spark: SparkSession, data_dir: str, query: str = VALUE_BY_STATUS) -> DataFrame:
+    """Answer a Spark SQL query over the six tables and ``v_order_gmv``."""
     register_views(Marketplace.from_parquet(spark, data_dir))
-    return spark.sql(
-        """
-        SELECT status, count(*) AS orders, count(line_items) AS orders_with_lines,
-               CAST(sum(gmv) AS DECIMAL(33, 2)) AS gmv, sum(platform_revenue) AS platform_revenue
-        FROM market_orders LEFT JOIN v_order_gmv USING (order_id)
-        GROUP BY status
-        """
-    )
+    return spark.sql(query)
 
 
 def order_main_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH lines AS (
     LEFT JOIN repeat_months USING (customer_id)
 )
 SELECT month, city, round(sum(quantity * unit_price))::BIGINT AS gmv,
-       count(DISTINCT order_id) AS number_of_orders, count(DISTINCT customer_id) AS unique_customers,
+       count(DISTINCT order_id) AS number_of_orders,
+       count(DISTINCT customer_id) AS unique_customers,
        round((count(DISTINCT customer_id) FILTER (repeat_month <= month)
               / unique_customers)::DECIMAL(38, 12), 4)::DOUBLE AS repeat_purchase_rate
 FROM lines

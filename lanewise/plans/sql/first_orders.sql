@@ -1,7 +1,8 @@
 WITH firsts AS (
-    SELECT DISTINCT ON (customer_id) customer_id, created_at AS first_at, delivery_status
+    SELECT DISTINCT ON (customer_id) customer_id, order_id, created_at AS first_at, delivery_status
     FROM market_orders JOIN shipments USING (order_id)
-    WHERE status = 'Delivered' AND delivery_status IN ('OnTime', 'Late_1_2d', 'Late_3_5d', 'Late_5p')
+    WHERE status = 'Delivered'
+      AND delivery_status IN ('OnTime', 'Late_1_2d', 'Late_3_5d', 'Late_5p')
     ORDER BY customer_id, created_at, order_id, shipment_id
 ), followed AS (
     SELECT *, (SELECT min(created_at) FROM market_orders later

@@ -11,7 +11,8 @@ WITH lanes AS (
     FROM lanes
     QUALIFY row_number() OVER (PARTITION BY ship_to_city ORDER BY rate, carrier) = 1
 )
-SELECT carrier, ship_to_city, n AS delivered_orders, delayed::BIGINT AS delayed_orders, best_carrier,
+SELECT carrier, ship_to_city, n AS delivered_orders, delayed::BIGINT AS delayed_orders,
+       best_carrier,
        round(greatest(delayed - n * best_rate, 0)::DECIMAL(38, 9), 2)::DOUBLE AS avoided_by_best,
        round(if(rate < own_rate, 0, delayed - n * own_rate)::DECIMAL(38, 9), 2)::DOUBLE
            AS avoided_at_own_rate

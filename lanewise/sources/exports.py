@@ -31,7 +31,7 @@ def read_export_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def input_digest(spark: SparkSession, input_dir: str) -> str:
-    """A value that changes when an export file is added, removed or rewritten. No file is opened."""
+    """A digest of the file listing, which changes when an export is added or rewritten."""
     listing = spark.read.format("binaryFile")
     if _has_lines_table(spark, input_dir):
         files = listing.load(table_path(input_dir, _LINES))

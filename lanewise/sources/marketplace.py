@@ -38,6 +38,15 @@ class Marketplace:
         tables = concurrently(spark, [partial(check, name) for name in names])
         return cls(dict(zip(names, tables)).__getitem__)
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, data_dir: str) -> Marketplace:
+        """Read clean ``<table>.csv`` files or folders in place. Any faulty record fails the query.
+
+        Exports that may hold faults are better loaded by ``jobs.ingest``, which sets them aside.
+        """
+        options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+        return cls(lambda name: spark.read.csv(f"{data_dir}/{name}.csv", INPUTS[name], **options))
+
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str | None = None) -> Marketplace:
         """Read tables or views of the session's catalog, by plain or qualified name."""

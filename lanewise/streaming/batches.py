@@ -17,11 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.relational import having_key
+from lanewise.session import defaults
 from lanewise.sources.schemas import INPUTS
 from lanewise.sources.warehouse import Notes, StoredTable, Warehouse
 
 FILES_PER_BATCH = 10_000
 
+# State that never expires outgrows the executors' heap, where Spark keeps it by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
@@ -93,13 +103,14 @@ def run_stream(
         apply(Batch(rows, number, warehouse))
         applied[:] = [number]
 
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply_batch)
         .option("checkpointLocation", f"{warehouse.path}/checkpoints/{name}")
         .trigger(**trigger)
-        .start()
     )
+    with defaults(spark, _STATE_ON_DISK):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -39,7 +39,7 @@ def _describe_lines(lines: DataFrame, tables: Marketplace) -> DataFrame:
 
 
 def add_order_lines(tables: Marketplace, batch: Batch) -> None:
-    """Add a batch to the totals, and set aside lines whose order, customer or product is missing."""
+    """Add a batch to the totals, and set aside lines that lack an order, customer or product."""
     totals = batch.warehouse.table(MONTHLY_GMV)
     with cached(_describe_lines(batch.rows, tables)) as lines:
         unmatched = lines.where(F.col("missing").isNotNull()).drop(*_GROUP)

@@ -40,7 +40,7 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return tuple(f"{value:.6g}" if isinstance(value, float) else str(value) for value in exact_first)
+    return tuple(f"{each:.6g}" if isinstance(each, float) else str(each) for each in exact_first)
 
 
 def _same(left, right) -> bool:

@@ -36,6 +36,6 @@ def stopped_before_commit(table: str, after: int = 0) -> Iterator[None]:
                 raise OSError("stopped by the test")
         create_text(folder, name, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(Folder, "create_text", failing)
         yield

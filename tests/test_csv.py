@@ -102,7 +102,8 @@ def test_lines_of_split_and_compressed_files_are_numbered_in_reading_order(spark
 
 
 def test_the_mart_survives_its_csv_round_trip(spark, tmp_path):
-    labels = ["", " ", "NA", "null", " a ", 'a,"b"', '"', '""', "a\nb", "a\r\nb\r", "\\", '\\"', "#😀"]
+    labels = ["", " ", "NA", "null", " a "]
+    labels += ['a,"b"', '"', '""', "a\nb", "a\r\nb\r", "\\", '\\"', "#😀"]
     times = [at("2023-03-12 02:30:00"), at("2024-02-29 23:59:59.000001")]
     amounts = [Decimal("0.00"), Decimal("-" + "9" * 31 + ".10")]
     mart = [

@@ -66,7 +66,8 @@ def test_absent_filters_mean_all_and_empty_ones_none(mart, filters, orders):
 
 def test_a_slice_prunes_months_and_pushes_its_filters_down(mart, capsys):
     dashboard.mart_slice(mart, JANUARY, cities=["Alpha", "Beta"]).explain("formatted")
-    plan = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines() if ": " in line)
+    lines = capsys.readouterr().out.splitlines()
+    plan = dict(line.split(": ", 1) for line in lines if ": " in line)
     assert ">= 2025-01-01" in plan["PartitionFilters"]
     assert "In(city" in plan["PushedFilters"] and "LessThan(created_at" in plan["PushedFilters"]
 

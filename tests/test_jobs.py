@@ -140,6 +140,14 @@ def write_csv_files(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def test_clean_csv_files_can_be_queried_in_place(spark, shop, tmp_path):
+    in_place = Marketplace.from_csv(spark, write_csv_files(tmp_path, corner_shop()))
+    assert sorted(rows(whole_mart(in_place))) == sorted(rows(whole_mart(shop)))
+    faulty = Marketplace.from_csv(spark, write_csv_files(tmp_path, {"sellers": [("one", "", "")]}))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rows(faulty.sellers)
+
+
 def test_the_command_line_refresh_resumes_where_it_stopped(spark, shop, tmp_path, warehouse):
     input_dir = write_csv_files(tmp_path / "exports", corner_shop())
     with stopped_before_commit(mart.MART_CSV):
@@ -182,7 +190,8 @@ def test_findings_agree_with_the_analyses(spark, sample_dir, warehouse):
         return duck(sample_dir).execute(query).fetchall()
 
     findings = findings_report(spark, sample_dir, warehouse.path).collect()
-    lanes = expected("carrier || ' to ' || ship_to_city, delayed_pct", "lane_hotspots", "is_hotspot")
+    lane = "carrier || ' to ' || ship_to_city"
+    lanes = expected(f"{lane}, delayed_pct", "lane_hotspots", "is_hotspot")
     assert len(lanes) == 3 and figures("Broken lanes", "late") == lanes
     categories = expected("category, pct_of_gmv", "category_gmv_share")
     assert figures("Category concentration", "GMV") == categories[:1]

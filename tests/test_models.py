@@ -156,12 +156,13 @@ def test_followup_spend_intervals_match_a_plain_bootstrap(spark, sample_dir):
         sample_dir,
         "SELECT first_order_delay_status AS side, customer_id, coalesce(sum(gmv) FILTER "
         "(created_at > first_at AND created_at <= first_at + INTERVAL 90 DAY), 0)::DOUBLE AS spend "
-        "FROM first_orders JOIN market_orders USING (customer_id) "
-        "LEFT JOIN order_gmv USING (order_id) GROUP BY ALL ORDER BY customer_id",
+        "FROM market_orders LEFT JOIN order_gmv USING (order_id) "
+        "JOIN first_orders USING (customer_id) GROUP BY ALL ORDER BY customer_id",
         "first_orders",
         "order_gmv",
     )
-    found = {side: rest for side, *rest in rows(bootstrap.followup_gmv_bootstrap(spark, sample_dir))}
+    intervals = rows(bootstrap.followup_gmv_bootstrap(spark, sample_dir))
+    found = {side: rest for side, *rest in intervals}
     assert set(found) == {"OnTime", "Delayed"}
     for side, group in people.groupby("side"):
         assert_near_a_plain_bootstrap(group.spend.to_numpy(), found[side])
@@ -169,7 +170,7 @@ def test_followup_spend_intervals_match_a_plain_bootstrap(spark, sample_dir):
 
 def test_the_bootstrap_copes_with_one_huge_customer_and_any_partitioning(spark):
     spends = [1_000_000, *range(-20, 979)]
-    units = small_frame(spark, [("a", *unit) for unit in enumerate(spends)], "g string, id int, x int")
+    units = small_frame(spark, enumerate(spends), "id int, x int").withColumn("g", F.lit("a"))
     (found,) = rows(bootstrap.bootstrap_mean(units, "g", "id", "x"))
     assert_near_a_plain_bootstrap(np.array(spends), found[1:])
     assert rows(bootstrap.bootstrap_mean(units.repartition(3), "g", "id", "x")) == [found]
@@ -177,7 +178,8 @@ def test_the_bootstrap_copes_with_one_huge_customer_and_any_partitioning(spark):
 
 def test_late_deliveries_are_predicted_better_than_by_carrier(spark, sample_dir, warehouse):
     training, recent = shipments_around_cutoff(sample_dir)
-    found = table(late_delivery.late_delivery_model(spark, sample_dir, warehouse.path), "shipment_id")
+    scores = late_delivery.late_delivery_model(spark, sample_dir, warehouse.path)
+    found = table(scores, "shipment_id")
     pd.testing.assert_series_equal(found.is_late, recent.late, check_names=False)
     assert found.late_probability.between(0, 1).all()
 
@@ -271,8 +273,8 @@ def least_squared_distance(points: np.ndarray, starts: int = 10) -> float:
 def test_clusters_are_tight_and_numbered_by_value(spark, data_dir, warehouse):
     people = ask(
         data_dir,
-        "SELECT customer_id, max(max(created_at)::DATE) OVER () - max(created_at)::DATE AS recency, "
-        "count(*) AS orders, coalesce(sum(gmv), 0) AS gmv "
+        "SELECT customer_id, max(max(created_at)::DATE) OVER () - max(created_at)::DATE "
+        "AS recency, count(*) AS orders, coalesce(sum(gmv), 0) AS gmv "
         "FROM market_orders LEFT JOIN order_gmv USING (order_id) GROUP BY 1 ORDER BY 1",
         "order_gmv",
     )
