@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+MEMBERS_PER_PIECE = 500
+MAX_PIECES = 10_000
+MAX_CROWDED_KEYS = 1_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -29,6 +33,42 @@ def lookup(
     return facts.withColumns(mirrored).join(matches, list(mirrored), how).drop(*mirrored)
 
 
+def crowded_keys(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """The keys with the most distinct members, and how many ``pieces`` to cut each into.
+
+    Sizes are estimated from a hash sample, so the list is cheap and the same on every evaluation.
+    """
+    sampled = rows.where(F.pmod(F.xxhash64(key, member), F.lit(MEMBERS_PER_PIECE)) == 0)
+    return (
+        sampled.groupBy(key)
+        .agg(F.count_distinct(member).alias("pieces"))
+        .where(F.col("pieces") > 1)
+        .orderBy(F.desc("pieces"), key)
+        .limit(MAX_CROWDED_KEYS)
+        .withColumn("pieces", F.least("pieces", F.lit(MAX_PIECES)))
+    )
+
+
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, member: str, crowded: DataFrame
+) -> DataFrame:
+    """An inner join in which a fact may match several rows, with the :func:`crowded_keys` salted.
+
+    Adaptive execution judges a partition by its input, so it misses one that is only large after
+    the join. Here a crowded key's facts are dealt into pieces by ``member``, and each piece gets a
+    copy of the key's ``dimension`` rows. The list of keys affects the speed, never the result.
+    """
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        # `crowded` has at most MAX_CROWDED_KEYS rows.
+        return rows.join(F.broadcast(crowded), key, "left").withColumn("salt", salt).drop("pieces")
+
+    pieces = F.coalesce("pieces", F.lit(1))
+    dealt = with_salt(facts, F.pmod(F.xxhash64(member), pieces))
+    copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return lookup(dealt, copied, [key, "salt"]).drop("salt")
+
+
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``. Either side may repeat a key very often."""
     return lookup(rows, keys.select(key).distinct(), key, "left_semi")

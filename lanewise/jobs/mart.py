@@ -36,7 +36,9 @@ def _require_one_row_per_order(mart: DataFrame) -> None:
 def publish_mart(tables: Marketplace, warehouse: Warehouse) -> DataFrame:
     """Store the mart by month and read it back. One that repeats an order is never published."""
     table = warehouse.table(MART)
-    table.replace(whole_mart(tables), partition_by=["month"], verify=_require_one_row_per_order)
+    # Rebalancing gives few files per month, and still spreads a large month over many tasks.
+    by_month = whole_mart(tables).hint("rebalance", "month")
+    table.replace(by_month, partition_by=["month"], verify=_require_one_row_per_order)
     return table.read()
 
 

@@ -41,11 +41,15 @@ def _days_until(moment: str) -> Column:
 
 
 def _lane_percentiles(training: DataFrame) -> DataFrame:
-    """``padding`` and ``duration`` at every level, read off histograms of short time steps."""
-    actual = F.col("actual_days")
-    steps = {"padding": actual - F.col("promised_days"), "duration": actual}
+    """``padding`` and ``duration`` at every level, read off histograms of short time steps.
+
+    An order counts once on a lane, so that one sent in very many parcels cannot set its promise.
+    """
+    actual = F.avg("actual_days")
+    steps = {"padding": actual - F.max("promised_days"), "duration": actual}
     histograms = (
-        training.withColumns({name: F.ceil(days * STEPS_PER_DAY) for name, days in steps.items()})
+        training.groupBy("order_id", *LANE)
+        .agg(*[F.ceil(days * STEPS_PER_DAY).alias(name) for name, days in steps.items()])
         .unpivot(list(LANE), list(steps), "measure", "step")
         .where(F.col("step").isNotNull())
         .transform(at_all_levels, "measure", "step", shipments=F.count("*"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.definitions import LANE
 from lanewise.functions.literals import array_literal, small_frame
-from lanewise.functions.relational import lookup
+from lanewise.operators.seller_lanes import sellers_by_lane
 from lanewise.operators.shipments import deliveries, delivery_counts
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.scratch import cut_lineage
@@ -35,8 +35,7 @@ def _summed_counts() -> list[Column]:
 def _seller_lanes(items: DataFrame, shipments: DataFrame) -> DataFrame:
     """Observations and late ones per seller and lane, which is all that the fit depends on."""
     sent = deliveries(shipments, "order_id").groupBy("order_id", *LANE).agg(*delivery_counts())
-    sold = items.select("order_id", "seller_id").distinct()
-    cells = lookup(sold, sent, "order_id").groupBy("seller_id", *LANE).agg(*_summed_counts())
+    cells = sellers_by_lane(items, sent).groupBy("seller_id", *LANE).agg(*_summed_counts())
     return cells.withColumn("lane", F.to_json(F.struct(*LANE))).drop(*LANE)
 
 

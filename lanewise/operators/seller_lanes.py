@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import day_number
 from lanewise.functions.definitions import LANE, in_late_bucket, line_gmv
-from lanewise.functions.relational import lookup
+from lanewise.functions.relational import crowded_keys, salted_join
 from lanewise.functions.rounding import ratio, whole
 from lanewise.operators.shipments import completed_rows
 
@@ -43,14 +43,20 @@ def _order_lanes(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def sellers_by_lane(items: DataFrame, order_lanes: DataFrame) -> DataFrame:
+    """Each seller's ``gmv`` in each order, once for each of the order's rows in ``order_lanes``."""
+    sold = items.groupBy("order_id", "seller_id").agg(F.sum(line_gmv()).alias("gmv"))
+    crowded = crowded_keys(items, "order_id", "seller_id")
+    return salted_join(sold, order_lanes, "order_id", "seller_id", crowded)
+
+
 def seller_lane_totals(items: DataFrame, orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Unrounded totals per seller and lane. A repeated shipment row repeats the GMV it carries."""
-    sold = items.groupBy("order_id", "seller_id").agg(F.sum(line_gmv()).alias("gmv"))
     # A seller-order that is not late is worth 0 here, even if it has no price.
     not_late_worth = F.when(F.col("deliveries") > F.col("late_deliveries"), 0)
     timed = F.when(F.col("delay_days").isNotNull(), F.col("late_deliveries"))
     return (
-        lookup(sold, _order_lanes(orders, shipments), "order_id")
+        sellers_by_lane(items, _order_lanes(orders, shipments))
         .groupBy("seller_id", *LANE)
         .agg(
             F.sum("deliveries").alias("delivered_orders"),

@@ -102,7 +102,7 @@ class StoredTable:
         if verify:
             verify(self._scan([folder], schema))
         layout = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
-        self._commit([folder], notes, **layout)
+        self._commit([folder], notes, key=[], **layout)
 
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None
@@ -126,6 +126,8 @@ class StoredTable:
         if not self.exists:
             self.replace(rows, notes=notes)
             return
+        if not set(key) <= set(self._schema.names):
+            raise ValueError(f"the table at {self.path} has no key {list(key)}")
         changes = rows.to(self._schema).withColumn(_DELETED, F.lit(False))
         if deleted is not None:
             gone = deleted.select(*key, F.lit(True).alias(_DELETED))
@@ -145,7 +147,7 @@ class StoredTable:
             F.lit(False).alias(_DELETED),
             (batch + self.version + 1).alias(_COMMIT),
         )
-        parent = self._write(numbered, [_COMMIT])
+        parent = self._write(numbered.hint("rebalance", _COMMIT), [_COMMIT])
         for batch_notes in notes:
             folder = f"{parent}/{_COMMIT}={self.version + 1}"
             written = [folder] if self._root.exists(folder) else []
@@ -175,9 +177,6 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str], below: str = "") -> str:
         folder = f"write={self.version + 1}-{uuid.uuid4().hex}{below}"
-        if partition_by:
-            # Gives few files per value, and still spreads a large value over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(self._root / folder)
         return folder
 

@@ -7,7 +7,8 @@ displace a loaded record, or let a quarantined copy of itself in. Each stored re
 
 from __future__ import annotations
 
-from functools import partial
+import operator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +39,21 @@ ACCEPTED_LINES = "state/accepted_lines"
 _FILE = ("table_name", "file_name")
 
 
+def _rivals(accepted: DataFrame, history: DataFrame) -> DataFrame:
+    """The stored lines that claim an id of the batch. Only each table's range of ids is read."""
+    ranges = accepted.groupBy("table_name").agg(F.min("record_id"), F.max("record_id")).collect()
+    nearby = [F.col("record_id").between(low, high) for _, low, high in ranges]
+    candidates = history.where(reduce(operator.or_, nearby, F.lit(False)))
+    ids = accepted.select(*RECORD_KEY).distinct()
+    return cut_lineage(lookup(candidates, ids, RECORD_KEY, "left_semi"))
+
+
 def _verdicts(checked: DataFrame, history: DataFrame | None) -> DataFrame:
     """Final outcomes of the batch's records, and of stored lines whose id has a new owner."""
     lines = checked.withColumn("is_new", F.lit(True))
     accepted = claims = lines.where(F.col("outcome") == ACCEPTED)
     if history is not None:
-        rivals = lookup(history, accepted.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
-        claims = accepted.unionByName(cut_lineage(rivals).withColumn("is_new", F.lit(False)))
+        claims = accepted.unionByName(_rivals(accepted, history).withColumn("is_new", F.lit(False)))
     contested = settle(claims, contested_ids(claims), F.col("is_new").alias("has_new_owner"))
     decided = cut_lineage(contested.where(F.col("is_new") | F.col("has_new_owner")))
     unrivalled = accepted.join(decided.select("line_id"), "line_id", "left_anti")

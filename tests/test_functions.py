@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from itertools import accumulate
 
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 
 from lanewise.functions import dates, formatting, rounding
 from lanewise.functions.literals import small_frame
-from lanewise.functions.relational import having_key, latest_per_key, lookup
+from lanewise.functions.relational import (
+    crowded_keys,
+    having_key,
+    latest_per_key,
+    lookup,
+    salted_join,
+)
 from lanewise.operators.running import with_running_min, with_running_sum
 from tests.comparing import rows
 from tests.marketplaces import at, day
@@ -67,6 +74,22 @@ def test_lookup_matches_keys_of_different_widths_and_never_null(spark):
     assert rows(having_key(names, facts, "id")) == [(1, "a")]
 
 
+def test_salting_spreads_a_crowded_key_and_keeps_every_match(spark):
+    members = [(0 if n % 10 else n, n) for n in range(20_000)]
+    facts = small_frame(spark, members, "id int, member int")
+    lanes = small_frame(spark, [(0, "a"), (0, "b"), (10, "c"), (-1, "d")], "id int, lane string")
+    crowded = crowded_keys(facts, "id", "member")
+    no_shortcuts = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, no_shortcuts):
+        joined = salted_join(facts, lanes, "id", "member", crowded)
+        found = rows(joined.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:3] for row in found) == sorted(rows(facts.join(lanes, "id")))
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 3
+
+
 def test_latest_per_key_keeps_the_nulls_of_the_newest_row(spark):
     versions = [(1, "old", 1), (1, None, 2), (1, None, 2), (2, "only", None)]
     frame = small_frame(spark, versions, "id int, text string, version int")
