@@ -5,13 +5,22 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
+import json
 import logging
 from collections.abc import Sequence
+from typing import Any
 
 from lanewise.catalogue import commands
 from lanewise.session import build_session
 from lanewise.sources.warehouse import Warehouse
 
+
+def _filters(text: str) -> dict[str, Any]:
+    filters = json.loads(text)
+    days = [day and dt.date.fromisoformat(day) for day in filters.get("date_range") or ()]
+    return {**filters, "date_range": days}
+
+
 # A command offers one of these options if its function has a parameter of that name.
 _OPTIONS = {
     "every": {"help": "keep running, with a micro-batch at this interval, such as '1 minute'"},
@@ -19,6 +28,8 @@ _OPTIONS = {
     "cutoff": {"type": dt.date.fromisoformat, "help": "learn only from before this date"},
     "carriers": {"nargs": "+", "help": "the carriers that get a column"},
     "query": {"help": "the SQL to run; by default, GMV and fee revenue per order status"},
+    "reuse_mart": {"action": "store_true", "help": "take the mart already in the output folder"},
+    "filters": {"type": _filters, "help": "JSON with date_range, cities, categories or carriers"},
 }
 
 

@@ -1,4 +1,8 @@
-"""Jobs that store the mart once and serve the dashboard from the stored copy."""
+"""Jobs that serve the dashboard from the mart.
+
+Each builds the mart from the input tables. With ``reuse_mart`` it takes the one already stored in
+``output_dir`` instead, such as a mart that incremental refreshes keep current.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.jobs.mart import publish_mart
+from lanewise.jobs.mart import publish_mart, read_mart
 from lanewise.operators import dashboard, saved_views
 from lanewise.plans.dashboard import whole_mart
 from lanewise.sources.marketplace import Marketplace
@@ -23,43 +27,57 @@ DEFAULT_FILTERS = {
 }
 
 
+def _mart(tables: Marketplace, warehouse: Warehouse, reuse: bool, store: bool) -> DataFrame:
+    """The warehouse's mart, or a new one, which is worth storing if it is read more than once."""
+    if reuse:
+        return read_mart(warehouse)
+    return publish_mart(tables, warehouse) if store else whole_mart(tables)
+
+
 def mart_slice(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    reuse_mart: bool = False,
     filters: Mapping[str, Any] = DEFAULT_FILTERS,
 ) -> DataFrame:
     """Store the mart, and return the stored orders that pass ``filters``."""
-    mart = publish_mart(Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir))
-    return dashboard.mart_slice(mart, **filters)
+    tables, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
+    return dashboard.mart_slice(_mart(tables, warehouse, reuse_mart, store=True), **filters)
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_mart: bool = False
 ) -> DataFrame:
     """Store the mart, then the KPI strip, monthly series and breakdown of every saved view."""
     tables, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
-    panels = saved_views.view_panels(publish_mart(tables, warehouse), tables.views)
-    return warehouse.publish("dashboard_panels", panels)
+    mart = _mart(tables, warehouse, reuse_mart, store=True)
+    return warehouse.publish("dashboard_panels", saved_views.view_panels(mart, tables.views))
 
 
-def slice_insights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the mart, and phrase the insight statements of every saved view."""
+def slice_insights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_mart: bool = False
+) -> DataFrame:
+    """Store the mart, then the insight statements of every saved view."""
     tables, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
-    return saved_views.slice_insights(publish_mart(tables, warehouse), tables.views)
+    mart = _mart(tables, warehouse, reuse_mart, store=True)
+    return warehouse.publish("dashboard_insights", saved_views.view_insights(mart, tables.views))
 
 
-def metric_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metric_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_mart: bool = False
+) -> DataFrame:
     """Store the four metrics for every roll-up of month, city, category and carrier."""
-    cube = dashboard.metric_cube(whole_mart(Marketplace.from_parquet(spark, data_dir)))
-    return Warehouse(spark, output_dir).publish("metric_cube", cube)
+    tables, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
+    mart = _mart(tables, warehouse, reuse_mart, store=False)
+    return warehouse.publish("metric_cube", dashboard.metric_cube(mart))
 
 
 def approx_view_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_mart: bool = False
 ) -> DataFrame:
     """Store customer sketches, and estimate every saved view's customers from them alone."""
     tables, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
-    sketches = saved_views.customer_sketches(whole_mart(tables))
-    stored = warehouse.publish("customer_sketches", sketches)
-    return saved_views.approx_view_customers(stored, tables.views)
+    mart = _mart(tables, warehouse, reuse_mart, store=False)
+    sketches = warehouse.publish("customer_sketches", saved_views.customer_sketches(mart))
+    return saved_views.approx_view_customers(sketches, tables.views)

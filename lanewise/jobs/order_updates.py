@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions.relational import having_key
 from lanewise.functions.rounding import exact
 from lanewise.operators.changes import advancing_updates, unversioned
 from lanewise.sources.marketplace import Marketplace
@@ -37,8 +38,9 @@ def merge_order_updates(table: StoredTable, updates: DataFrame) -> list[str]:
     if pending:
         position = F.array_position(F.lit(list(pending)), _received_on()) - 1
         batches = updates.withColumn("batch", position).where(F.col("batch") >= 0)
+        stored = table.read(lambda rows: having_key(rows, batches, "order_id"))
         table.upsert_batches(
-            advancing_updates(table.read(), batches, "order_id", "batch"),
+            advancing_updates(stored, batches, "order_id", "batch"),
             key=["order_id"],
             batch=F.col("batch"),
             notes=[{day: digest} for day, digest in pending.items()],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.definitions import money_or_zero
 from lanewise.functions.literals import small_frame
-from lanewise.models.kmeans import fit_centres, nearest_centre
+from lanewise.models.kmeans import ROUNDING_NOISE, fit_centres, nearest_centre
 from lanewise.operators.baskets import with_gmv
 from lanewise.session import concurrently
 from lanewise.sources.marketplace import Marketplace
@@ -55,7 +55,7 @@ def _scaling(customers: DataFrame) -> Scaling:
 def _standardised(scaling: Scaling) -> dict[str, Column]:
     axes = _axes()
     return {
-        name: (axes[name] - mean) / spread if spread else F.lit(0.0)
+        name: (axes[name] - mean) / spread if spread > ROUNDING_NOISE else F.lit(0.0)
         for name, mean, spread in scaling
     }
 

@@ -23,6 +23,9 @@ SETTLED_SHARE = 0.005
 GRID_BINS = 24
 GRID_REACH = 4.0
 
+# A smaller difference is taken to come from floating-point arithmetic.
+ROUNDING_NOISE = 1e-10
+
 
 def _distances(axes: Sequence[str], centres: np.ndarray) -> Column:
     def squared(centre: list[float]) -> Column:
@@ -53,7 +56,7 @@ def fit_centres(points: DataFrame, axes: Sequence[str], clusters: int) -> np.nda
         groups = sorted(groups.collect())
         means, widest = [row.mean for row in groups], max(groups, key=lambda row: row.radius)
         moved_share = sum(row.moved for row in groups) / sum(row.size for row in groups)
-        if len(groups) < clusters and widest.radius > 1e-24:
+        if len(groups) < clusters and widest.radius > ROUNDING_NOISE**2:
             means.append(widest.farthest)
         elif number and moved_share <= SETTLED_SHARE:
             break

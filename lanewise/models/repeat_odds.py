@@ -26,6 +26,7 @@ CONTROLS = ("city", "segment")
 MAX_NEWTON_TERMS = 500
 
 _INTERCEPT = "intercept"
+_DELAYED = "delayed"
 _RESULT = "term string, customers long, odds_ratio double"
 
 
@@ -37,7 +38,7 @@ def _with_terms(cells: DataFrame) -> DataFrame:
         commonest = sizes.agg(F.min(F.struct("negated_size", name))[name]).scalar()
         return F.when(F.col(name) != commonest, F.concat(F.lit(f"{name}="), name))
 
-    delayed = F.when(F.col(SIDE) == DELAYED, "delayed")
+    delayed = F.when(F.col(SIDE) == DELAYED, _DELAYED)
     terms = F.array(F.lit(_INTERCEPT), delayed, *[control(name) for name in CONTROLS])
     return cells.withColumn("terms", terms).withColumn("terms", F.array_compact("terms"))
 
@@ -106,6 +107,7 @@ def repeat_odds_ratios(
     if not 0 < repeaters < everyone:
         return small_frame(orders.sparkSession, [], _RESULT)
 
+    totals.setdefault(_DELAYED, (0, 0))
     terms = [_INTERCEPT, *sorted(totals.keys() - {_INTERCEPT})]
     if len(terms) <= max_newton_terms:
         coefficients = _fit_by_newton(cells, terms)

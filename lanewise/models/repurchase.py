@@ -98,9 +98,9 @@ def _as_of(standings: DataFrame, moment: str) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> dict[str, float]:
-    """The coefficient of every term. Without customers to learn from, the odds are even."""
+    """The coefficient of every term. Without customers to learn from, recency alone counts."""
     if training.isEmpty():
-        return {_INTERCEPT: 0.0}
+        return {_INTERCEPT: 0.0, "recency": -1.0}
     segments = (
         training.groupBy("segment")
         .count()

@@ -35,10 +35,9 @@ def advancing_updates(stored: DataFrame, updates: DataFrame, key: str, batch: st
     """
     version = F.struct(*VERSION)
     earlier = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-    known = stored.join(updates.select(key).distinct(), key, "left_semi")
     return (
         latest_per_key(updates.select(*stored.columns, batch), [key, batch], VERSION)
-        .join(known.select(key, version.alias("to_beat")), key, "left")
+        .join(stored.select(key, version.alias("to_beat")), key, "left")
         .withColumn("to_beat", F.greatest("to_beat", F.max(version).over(earlier)))
         .where(F.col("to_beat").isNull() | (version > F.col("to_beat")))
         .drop("to_beat")

@@ -39,9 +39,9 @@ def date_bounds(mart: DataFrame) -> DataFrame:
 
 
 def _per_dimension(mart: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each row once per dimension, with the dimension's name and ``value``."""
-    others = [name for name in mart.columns if name not in dimensions]
-    return mart.unpivot(others, list(dimensions), "dimension", "value")
+    """Each row once per dimension. Unlike ``unpivot``, this keeps the rows' partitioning."""
+    pairs = [F.struct(F.lit(name), F.col(name).alias("value")) for name in dimensions]
+    return mart.select("*", F.inline(F.array(*pairs)).alias("dimension", "value"))
 
 
 def filter_options(mart: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def metric_cube(mart: DataFrame) -> DataFrame:
     }
     return (
         mart.groupBy("customer_id", *cell)
-        .agg(*order_totals(), repeat_flag())
+        .agg(*order_totals(mart), repeat_flag())
         .repartition("customer_id")
         .withColumn("kept", F.explode(F.lit(list(range(2 ** len(varying))))))
         .withColumns(rolled_up)

@@ -6,11 +6,12 @@ null. The steps are separate functions, so that a query can build only the colum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.dates import month_label
 from lanewise.functions.definitions import (
+    REPEAT_MIN_DELIVERED,
     UNSHIPPED,
     flag,
     is_completed,
@@ -96,16 +97,24 @@ def order_mart(
     return mart_rows(orders, customer_profiles(customers, orders), items, products, shipments)
 
 
-def mart_without_category(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, shipments: DataFrame
+def condensed_mart(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, shipments: DataFrame, *kept: str
 ) -> DataFrame:
-    """The mart less its ``category``, which saves a join and a shuffle of all order lines."""
+    """The mart summed per customer and the ``kept`` columns, of ``month`` and ``carrier``.
+
+    ``orders`` says how many orders a row stands for. The dashboard's metrics are the same over
+    these rows, which take fewer shuffles to build than the mart itself.
+    """
+    delivered = F.sum("is_delivered").over(Window.partitionBy("customer_id"))
+    amounts = ("gmv", "is_delivered", "has_outcome", "is_delayed")
     return (
         with_gmv(order_rows(orders), items)
-        .withColumn("gmv", money_or_zero("gmv"))
         .transform(with_shipment, shipments)
-        .transform(with_customer, customer_profiles(customers, orders))
         .withColumn("month", month_label("created_at"))
+        .groupBy("customer_id", *kept)
+        .agg(F.count("*").alias("orders"), *[F.sum(name).alias(name) for name in amounts])
+        .withColumn("is_repeat_customer", flag(delivered >= REPEAT_MIN_DELIVERED))
+        .join(customer_cities(customers), "customer_id")
     )
 
 

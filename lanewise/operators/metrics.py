@@ -45,11 +45,12 @@ def metric_values(names: Sequence[str] = ALL_METRICS) -> list[Column]:
     return [METRICS[name].value().alias(name) for name in names]
 
 
-def order_totals() -> list[Column]:
-    """Aggregates that turn mart rows into the :data:`ORDER_TOTALS`."""
+def order_totals(mart: DataFrame) -> list[Column]:
+    """Aggregates that turn rows of the mart, or of a condensed one, into :data:`ORDER_TOTALS`."""
+    orders = F.sum("orders") if "orders" in mart.columns else F.count("*")
     return [
         money_or_zero(F.sum("gmv")).alias("gmv"),
-        F.count("*").alias("orders"),
+        orders.alias("orders"),
         F.sum("has_outcome").alias("outcomes"),
         F.sum("is_delayed").alias("delayed"),
     ]
@@ -81,6 +82,6 @@ def totals_by(
     Going through one row per group and customer gives both exact distinct counts in one shuffle.
     """
     if "repeat_rate" not in metrics:
-        return mart.groupBy(*keys).agg(*order_totals())
-    per_customer = mart.groupBy(*keys, "customer_id").agg(*order_totals(), repeat_flag())
+        return mart.groupBy(*keys).agg(*order_totals(mart))
+    per_customer = mart.groupBy(*keys, "customer_id").agg(*order_totals(mart), repeat_flag())
     return per_customer.groupBy(*keys).agg(*summed(*ORDER_TOTALS), *customer_totals())

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.formatting import percent_text
+from lanewise.functions.literals import small_frame
 from lanewise.functions.relational import union_all
 from lanewise.functions.rounding import share, share_or_zero
 from lanewise.operators.dashboard import FILTER_DIMENSIONS
@@ -22,6 +23,7 @@ from lanewise.operators.metrics import (
     repeat_flag,
     summed,
 )
+from lanewise.sources.schemas import DASHBOARD_VIEWS
 
 # The name under which a saved view knows each metric.
 VIEW_METRICS = {
@@ -111,7 +113,7 @@ def _split_totals(mart: DataFrame, views: DataFrame, *splits: Column) -> DataFra
     """All totals per view, dimension and label. A view that selects nothing has no row."""
     key = ("view_id", "dimension", "label")
     views = views.withColumn("splits", F.array(*splits))
-    cells = mart.groupBy(_day(), "month", *FILTER_DIMENSIONS).agg(*order_totals())
+    cells = mart.groupBy(_day(), "month", *FILTER_DIMENSIONS).agg(*order_totals(mart))
     parts = [
         _per_split(cells, views).select(*key, *ORDER_TOTALS),
         _customers_per_split(mart, views).select(*key, *CUSTOMER_TOTALS),
@@ -146,7 +148,14 @@ def view_panels(mart: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def slice_insights(mart: DataFrame, views: DataFrame) -> DataFrame:
+def slice_insights(mart: DataFrame) -> DataFrame:
+    """The :func:`view_insights` for all of the given mart rows, such as one slice, in order."""
+    everything = [(0, None, None, None, None, None, "GMV", "city")]
+    view = small_frame(mart.sparkSession, everything, DASHBOARD_VIEWS.toDDL())
+    return view_insights(mart, view).drop("view_id").orderBy("position")
+
+
+def view_insights(mart: DataFrame, views: DataFrame) -> DataFrame:
     """Up to five statements per view. The two about delays need a completed shipment."""
 
     def entry(dimension: str, standing: Column, *totals: str) -> Column:

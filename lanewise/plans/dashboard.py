@@ -18,9 +18,9 @@ def whole_mart(tables: Marketplace) -> DataFrame:
     )
 
 
-def _mart_without_category(tables: Marketplace) -> DataFrame:
-    return mart.mart_without_category(
-        tables.orders, tables.customers, tables.items, tables.shipments
+def _condensed_mart(tables: Marketplace, *kept: str) -> DataFrame:
+    return mart.condensed_mart(
+        tables.orders, tables.customers, tables.items, tables.shipments, *kept
     )
 
 
@@ -45,19 +45,19 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline metrics, raw and formatted."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return dashboard.kpi_summary(_mart_without_category(tables))
+    return dashboard.kpi_summary(_condensed_mart(tables))
 
 
 def metric_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four metrics per order month."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return dashboard.metric_by_month(_mart_without_category(tables))
+    return dashboard.metric_by_month(_condensed_mart(tables, "month"))
 
 
 def metric_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four metrics per customer city and per carrier."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return dashboard.metric_breakdown(_mart_without_category(tables))
+    return dashboard.metric_breakdown(_condensed_mart(tables, "carrier"))
 
 
 def delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions.literals import small_frame
 from lanewise.functions.relational import having_key
 from lanewise.session import defaults
 from lanewise.sources.schemas import INPUTS
@@ -117,7 +118,7 @@ def run_stream(
         query.stop()
     if not applied:
         # Nothing has arrived. An empty batch before the first creates any table that is missing.
-        apply(Batch(spark.createDataFrame([], stream.schema), -1, warehouse))
+        apply(Batch(small_frame(spark, [], stream.schema.toDDL()), -1, warehouse))
 
 
 def stateful(apply: Callable[[Batch], None]) -> Callable[[Batch], None]:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
 
-from lanewise import Warehouse
+from lanewise import Warehouse, cli
 from lanewise.functions.literals import small_frame
 from lanewise.jobs.dashboard import approx_view_customers
 from lanewise.jobs.mart import publish_mart, read_mart
@@ -112,7 +113,7 @@ def test_an_unknown_metric_is_refused(mart):
 def test_insights_leave_out_what_a_view_cannot_say(spark, mart):
     carriers = {1: None, 2: ["Unshipped"], 3: []}
     views = [(n, None, None, None, None, chosen, "GMV", "city") for n, chosen in carriers.items()]
-    insights = saved_views.slice_insights(mart, small_frame(spark, views, DASHBOARD_VIEWS.toDDL()))
+    insights = saved_views.view_insights(mart, small_frame(spark, views, DASHBOARD_VIEWS.toDDL()))
     assert sorted(rows(insights, "view_id", "position", "text")) == [
         (1, 1, "GMV in this view is ₹0.00 Cr across 11 orders."),
         (1, 2, "Gadgets is the biggest category by GMV (87% here)."),
@@ -125,6 +126,18 @@ def test_insights_leave_out_what_a_view_cannot_say(spark, mart):
     ]
 
 
+def test_insights_of_a_single_slice(mart):
+    insights = saved_views.slice_insights(dashboard.mart_slice(mart, JANUARY))
+    assert rows(insights)[-1] == (5, "repeat", "Overall repeat rate here is 66.7%.")
+    assert saved_views.slice_insights(dashboard.mart_slice(mart, cities=[])).isEmpty()
+
+
+def test_the_command_line_slices_a_stored_mart_without_rebuilding_it(store, capsys):
+    filters = '{"date_range": ["2025-01-01", "2025-01-31"], "cities": ["Beta"]}'
+    cli.main(["mart_slice", "no-such-folder", store.path, "--reuse-mart", "--filters", filters])
+    assert sorted(re.findall(r"^\|(\d+)", capsys.readouterr().out, re.MULTILINE)) == ["105", "106"]
+
+
 def test_a_cached_mart_serves_its_slices(store, capsys):
     cached = read_mart(store, cache=True)
     dashboard.mart_slice(cached, JANUARY).explain()

@@ -144,6 +144,12 @@ def test_the_odds_model_gives_the_same_answer_when_fitted_in_the_cluster(spark,
     pd.testing.assert_frame_equal(direct, distributed, rtol=1e-4)
 
 
+def test_without_a_late_first_order_the_delay_has_no_effect(shop):
+    punctual = shop.shipments.withColumn("delivery_status", F.lit("OnTime"))
+    ratios = repeat_odds.repeat_odds_ratios(shop.orders, punctual, shop.customers)
+    assert ("delayed", 0, 1.0) in rows(ratios)
+
+
 def assert_near_a_plain_bootstrap(spends: np.ndarray, found: tuple) -> None:
     means = np.random.default_rng(0).choice(spends, (20_000, len(spends))).mean(axis=1)
     count, mean, *interval = found
