@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+# Two million ids take about 50 MB as a hash table.
+MAX_BROADCAST_KEYS = 2_000_000
+
+# How finely, and for how many keys, a join is salted.
 MEMBERS_PER_PIECE = 500
 MAX_PIECES = 10_000
 MAX_CROWDED_KEYS = 1_000
@@ -74,6 +80,24 @@ def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return lookup(rows, keys.select(key).distinct(), key, "left_semi")
 
 
+def key_filter(rows: DataFrame, key: str, exact: bool = True) -> KeyFilter:
+    """A function that cuts a large table down to the keys that occur in a batch of ``rows``.
+
+    The batch is measured once, now. Ids mostly rise with time, so its range lets Parquet skip old
+    files. A batch under :data:`MAX_BROADCAST_KEYS` is broadcast, and the table is not shuffled.
+    A larger one is joined by shuffle or, if the filter need not be ``exact``, left at the range.
+    """
+    low, high, size = rows.agg(F.min(key), F.max(key), F.count("*")).first()
+
+    def narrow(table: DataFrame) -> DataFrame:
+        nearby = table.where(F.col(key).between(low, high))
+        if size <= MAX_BROADCAST_KEYS:
+            return nearby.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
+        return having_key(nearby, rows, key) if exact else nearby
+
+    return narrow
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``version``.
 

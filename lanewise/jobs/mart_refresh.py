@@ -5,64 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.relational import having_key, lookup, union_all
+from lanewise.functions.relational import key_filter, lookup, union_all
+from lanewise.jobs.feeds import pending_days
 from lanewise.jobs.mart import MART, publish_mart
 from lanewise.operators.changes import apply_feed, row_changes
 from lanewise.operators.mart import customer_profiles, mart_rows
 from lanewise.sources.marketplace import Marketplace
-from lanewise.sources.warehouse import Warehouse
+from lanewise.sources.scratch import cut_lineage
+from lanewise.sources.warehouse import StoredTable, Warehouse
 
 MART_CHANGES = "order_mart_changes"
 
 
-def touched_orders(tables: Marketplace) -> DataFrame:
-    """The orders named by either feed, and those that an updated shipment used to belong to."""
-    former = having_key(tables.shipments, tables.shipment_updates, "shipment_id")
-    sources = (tables.order_updates, tables.shipment_updates, former)
-    return union_all(source.select("order_id") for source in sources).distinct()
-
+def touched_orders(
+    tables: Marketplace, order_updates: DataFrame, shipment_updates: DataFrame
+) -> DataFrame:
+    """The orders that were updated, and all to which an updated shipment has ever belonged."""
+    versions = union_all([tables.shipments, tables.shipment_updates])
+    holders = key_filter(shipment_updates, "shipment_id")(versions)
+    return union_all(rows.select("order_id") for rows in (order_updates, holders)).distinct()
 
-def mart_changes(mart: DataFrame, tables: Marketplace, warehouse: Warehouse) -> DataFrame:
-    """How ``mart`` must change to reflect the feeds, which hold all updates since the snapshot.
 
-    Touched orders are rebuilt. Their customers, past and present, get their repeat flag recounted,
-    and where it flips, so do the flags on their other orders.
+def mart_changes(mart: StoredTable, tables: Marketplace, touched: DataFrame) -> DataFrame:
+    """How the mart must change for the ``touched`` orders to reflect both feeds.
 
-    The touched ids are staged as tables, so that Spark knows their true size. While they are few,
-    it filters the large inputs by broadcast and shuffles only the rows that matter.
+    Those orders are rebuilt. Their customers, past and present, get their repeat flag recounted,
+    and where it flips, so do the flags on their other orders. Every large input is cut down to
+    these orders or customers before anything else is done with it.
     """
-    touched = warehouse.publish("staging/touched_orders", touched_orders(tables))
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return lookup(rows, touched, "order_id", "left_semi")
-
-    orders = apply_feed(tables.orders, tables.order_updates, "order_id")
+    of_touched = key_filter(touched, "order_id")
+    before = cut_lineage(mart.read(of_touched))
+    orders = apply_feed(of_touched(tables.orders), of_touched(tables.order_updates), "order_id")
     shipments = apply_feed(of_touched(tables.shipments), tables.shipment_updates, "shipment_id")
-    owners = union_all(of_touched(rows).select("customer_id") for rows in (orders, mart))
-    histories = having_key(orders, owners, "customer_id")
-    profiles = warehouse.publish(
-        "staging/touched_customers", customer_profiles(tables.customers, histories)
-    )
 
-    items = of_touched(tables.items)
-    rebuilt = mart_rows(of_touched(orders), profiles, items, tables.products, shipments)
+    owners = union_all(rows.select("customer_id") for rows in (before, orders)).distinct()
+    of_owners = key_filter(cut_lineage(owners), "customer_id")
+    histories = of_owners(apply_feed(of_owners(tables.orders), tables.order_updates, "order_id"))
+    profiles = cut_lineage(customer_profiles(of_owners(tables.customers), histories))
+
+    rebuilt = mart_rows(orders, profiles, of_touched(tables.items), tables.products, shipments)
     flags = profiles.select("customer_id", F.col("is_repeat_customer").alias("flag"))
     reflagged = (
-        lookup(mart, flags, "customer_id")
+        lookup(of_owners(mart.read()), flags, "customer_id")
         .where(F.col("flag") != F.col("is_repeat_customer"))
         .join(touched, "order_id", "left_anti")
         .withColumns({"is_repeat_customer": F.col("flag"), "change_type": F.lit("updated")})
         .drop("flag")
     )
-    return row_changes(of_touched(mart), rebuilt, "order_id").unionByName(reflagged)
+    return row_changes(before, rebuilt, "order_id").unionByName(reflagged)
 
 
 def refresh_mart(tables: Marketplace, warehouse: Warehouse) -> DataFrame:
-    """Store the changes, merge them into the stored mart in one commit, and return them."""
-    table = warehouse.table(MART)
-    changes = warehouse.publish(MART_CHANGES, mart_changes(table.read(), tables, warehouse))
-    deleted = F.col("change_type") == "deleted"
-    table.upsert(changes.where(~deleted), ["order_id"], deleted=changes.where(deleted))
+    """Merge the feeds' pending days into the stored mart in one commit, and return the changes.
+
+    The feeds must hold all updates since the snapshot, including those already applied.
+    """
+    mart = warehouse.table(MART)
+    orders = pending_days(tables.order_updates, "order_updates", mart.notes)
+    shipments = pending_days(tables.shipment_updates, "shipment_updates", mart.notes)
+    touched = cut_lineage(touched_orders(tables, orders.updates, shipments.updates))
+    changes = warehouse.publish(MART_CHANGES, mart_changes(mart, tables, touched))
+    if applied := orders.notes | shipments.notes:
+        deleted = F.col("change_type") == "deleted"
+        mart.upsert(changes.where(~deleted), ["order_id"], changes.where(deleted), applied)
     return changes
 
 

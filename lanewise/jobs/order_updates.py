@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.relational import having_key
-from lanewise.functions.rounding import exact
+from lanewise.functions.relational import key_filter
+from lanewise.jobs.feeds import pending_days
 from lanewise.operators.changes import advancing_updates, unversioned
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.warehouse import StoredTable, Warehouse
@@ -14,38 +14,21 @@ from lanewise.sources.warehouse import StoredTable, Warehouse
 CURRENT_ORDERS = "current_orders"
 
 
-def _received_on() -> Column:
-    return F.to_date("received_at").cast("string")
-
-
-def pending_batches(table: StoredTable, updates: DataFrame) -> dict[str, str]:
-    """The days that still have to be applied, oldest first, each with a digest of its updates.
-
-    The table's notes hold the digest of every applied day. A day that has received more updates
-    since then is pending again.
-    """
-    digest = F.concat_ws(":", F.count("*"), F.sum(exact(F.xxhash64("update_id"))))
-    days = updates.groupBy(_received_on()).agg(digest).collect()
-    return {day: found for day, found in sorted(days) if table.notes.get(day) != found}
-
-
-def merge_order_updates(table: StoredTable, updates: DataFrame) -> list[str]:
-    """Apply the pending days and return them. Each day is committed together with its record.
+def merge_order_updates(table: StoredTable, updates: DataFrame) -> None:
+    """Apply the pending days, oldest first. Each is committed together with its record.
 
     Only changed orders are written, and catching up on many days takes a single pass.
     """
-    pending = pending_batches(table, updates)
-    if pending:
-        position = F.array_position(F.lit(list(pending)), _received_on()) - 1
-        batches = updates.withColumn("batch", position).where(F.col("batch") >= 0)
-        stored = table.read(lambda rows: having_key(rows, batches, "order_id"))
-        table.upsert_batches(
-            advancing_updates(stored, batches, "order_id", "batch"),
-            key=["order_id"],
-            batch=F.col("batch"),
-            notes=[{day: digest} for day, digest in pending.items()],
-        )
-    return list(pending)
+    pending = pending_days(updates, "order_updates", table.notes)
+    if not pending.notes:
+        return
+    stored = table.read(key_filter(pending.updates, "order_id"))
+    table.upsert_batches(
+        advancing_updates(stored, pending.updates, "order_id", "batch"),
+        key=["order_id"],
+        batch=F.col("batch"),
+        notes=[{day: digest} for day, digest in pending.notes.items()],
+    )
 
 
 def orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.functions.relational import latest_per_key
+from lanewise.functions.relational import KeyFilter, latest_per_key
 from lanewise.sources.files import CommitLog, Folder
 from lanewise.sources.scratch import fresh_folder
 
 Notes = Mapping[str, Any]
-KeyFilter = Callable[[DataFrame], DataFrame]
 
 MAX_FOLDERS = 64
 
@@ -68,7 +67,11 @@ class StoredTable:
 
     @property
     def _key(self) -> list[str]:
-        return self._log.record.get("key", [])
+        return self._log.record["key"]
+
+    @property
+    def _partition_by(self) -> list[str]:
+        return self._log.record["partition_by"]
 
     @property
     def _schema(self) -> StructType:
@@ -97,12 +100,12 @@ class StoredTable:
         notes: Notes | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Make ``rows`` the whole table, unless ``verify`` raises on the written copy."""
+        """Start afresh with ``rows`` and ``notes``, unless ``verify`` rejects the written copy."""
         schema, folder = rows.schema.toNullable(), self._write(rows, partition_by)
         if verify:
             verify(self._scan([folder], schema))
         layout = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
-        self._commit([folder], notes, key=[], **layout)
+        self._log.commit(folders=[folder], notes=dict(notes or {}), key=[], **layout)
 
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None
@@ -111,7 +114,7 @@ class StoredTable:
         if not self.exists:
             self.replace(rows, partition_by, notes)
             return
-        folder = self._write(rows.to(self._schema), self._log.record["partition_by"])
+        folder = self._write(rows.to(self._schema), self._partition_by)
         self._commit([*self._folders, folder], notes)
         self._fold_small_folders()
 
@@ -156,7 +159,8 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reads have nothing to merge."""
-        self.replace(self.read(), self._log.record["partition_by"])
+        rows = self.read().hint("rebalance", *self._partition_by)
+        self.replace(rows, self._partition_by, self.notes)
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and unfinished writes, which the current rows do not need."""
@@ -203,8 +207,8 @@ class StoredTable:
         elif self._key:
             self._commit([*kept, self._write_changes(self._net_changes(folded))], None)
         else:
-            rows = self._scan(folded, self._schema)
-            self._commit([*kept, self._write(rows, self._log.record["partition_by"])], None)
+            rows = self._scan(folded, self._schema).hint("rebalance", *self._partition_by)
+            self._commit([*kept, self._write(rows, self._partition_by)], None)
 
 
 class Warehouse:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.literals import small_frame
-from lanewise.functions.relational import having_key
 from lanewise.session import defaults
 from lanewise.sources.schemas import INPUTS
 from lanewise.sources.warehouse import Notes, StoredTable, Warehouse
@@ -146,21 +145,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_range_of(rows: DataFrame, column: str) -> Column:
-    """The condition that ``column`` lies within the range that it has in ``rows``.
-
-    Ids and dates mostly rise with arrival, so this lets Parquet skip most of a table's history.
-    """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(low, high)
-
-
-def stored_for(table: StoredTable, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose ``key`` occurs in ``rows``."""
-    nearby = in_range_of(rows, key)
-    return table.read(lambda stored: having_key(stored.where(nearby), rows, key))
-
-
 def added_to(table: StoredTable, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored totals plus ``increments``, whose other columns are summed per ``keys``."""
     sums = [

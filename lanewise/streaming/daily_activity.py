@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import month_start
 from lanewise.functions.definitions import CANCELLED
-from lanewise.functions.relational import union_all
+from lanewise.functions.relational import key_filter, union_all
 from lanewise.sources.warehouse import Warehouse
-from lanewise.streaming.batches import Batch, added_to, cached, in_range_of, read_stream, run_stream
+from lanewise.streaming.batches import Batch, added_to, cached, read_stream, run_stream
 
 DAILY_ACTIVITY = "daily_orders_customers"
 CUSTOMER_DAYS = "state/customer_days"
@@ -27,8 +27,8 @@ def _customer_days(orders: DataFrame, known: DataFrame | None) -> DataFrame:
         F.lit(True).alias("in_batch"),
     )
     if known is not None:
-        active = days.select("customer_id", "month").distinct()
-        earlier = known.where(in_range_of(days, "month")).join(active, active.columns, "left_semi")
+        first, last = days.agg(F.min("month"), F.max("month")).first()
+        earlier = key_filter(days, "customer_id")(known.where(F.col("month").between(first, last)))
         days = union_all([days, earlier.withColumn("in_batch", F.lit(False))])
     return days.groupBy(*_CUSTOMER_DAY).agg(
         F.count_if("in_batch").alias("orders"),

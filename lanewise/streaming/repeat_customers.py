@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.definitions import flag, is_delivered
-from lanewise.functions.relational import union_all
+from lanewise.functions.relational import key_filter, union_all
 from lanewise.sources.warehouse import Warehouse
-from lanewise.streaming.batches import Batch, read_stream, run_stream, stored_for
+from lanewise.streaming.batches import Batch, read_stream, run_stream
 
 REPEAT_CUSTOMERS = "repeat_customers"
 
@@ -65,7 +65,7 @@ def add_delivered_orders(batch: Batch) -> None:
     table = batch.warehouse.table(REPEAT_CUSTOMERS)
     orders = batch.rows.select("customer_id", "order_id", "created_at", F.lit(1).alias("weight"))
     if table.exists:
-        stored = stored_for(table, orders, "customer_id")
+        stored = table.read(key_filter(orders, "customer_id"))
         orders = union_all([orders, _remembered_orders(stored)])
     batch.upsert(table, customer_states(orders), "customer_id")
 

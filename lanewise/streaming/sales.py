@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import month_label
 from lanewise.functions.definitions import FEE, MONEY, line_fee, line_gmv
-from lanewise.functions.relational import lookup
+from lanewise.functions.relational import key_filter, lookup
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.warehouse import Warehouse
-from lanewise.streaming.batches import Batch, added_to, cached, in_range_of, read_stream, run_stream
+from lanewise.streaming.batches import Batch, added_to, cached, read_stream, run_stream
 
 MONTHLY_GMV = "monthly_gmv"
 UNMATCHED_LINES = "unmatched_order_items"
@@ -20,28 +20,38 @@ UNMATCHED_LINES = "unmatched_order_items"
 _GROUP = ("month", "city", "category")
 
 
-def _describe_lines(lines: DataFrame, tables: Marketplace) -> DataFrame:
+def _needed_by(rows: DataFrame, dimension: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Enough of a static table to describe ``rows``, so that a small batch shuffles none of it."""
+    return key_filter(rows, key, exact=False)(dimension.select(key, *columns))
+
+
+def _describe_lines(lines: DataFrame, orders: DataFrame, tables: Marketplace) -> DataFrame:
     """The lines with month, city and category, and what is ``missing`` where a link is broken."""
-    found = F.lit(True)
-    orders = tables.orders.where(in_range_of(lines, "order_id")).select(
-        "order_id", "customer_id", month_label("created_at").alias("month")
-    )
-    customers = tables.customers.select("customer_id", "city", found.alias("has_customer"))
-    products = tables.products.select("product_id", "category", found.alias("has_product"))
+    customers = _needed_by(orders, tables.customers, "customer_id", "city")
+    products = _needed_by(lines, tables.products, "product_id", "category")
     missing = (
         F.when(F.col("month").isNull(), "order")
         .when(F.col("has_customer").isNull(), "customer")
         .when(F.col("has_product").isNull(), "product")
     )
-    located = lookup(orders, customers, "customer_id", "left")
-    described = lookup(lookup(lines, products, "product_id", "left"), located, "order_id", "left")
-    return described.select(*lines.columns, *_GROUP, missing.alias("missing"))
+    located = lookup(
+        orders.withColumn("month", month_label("created_at")),
+        customers.withColumn("has_customer", F.lit(True)),
+        "customer_id",
+        "left",
+    )
+    return (
+        lookup(lines, products.withColumn("has_product", F.lit(True)), "product_id", "left")
+        .transform(lookup, located, "order_id", "left")
+        .select(*lines.columns, *_GROUP, missing.alias("missing"))
+    )
 
 
 def add_order_lines(tables: Marketplace, batch: Batch) -> None:
     """Add a batch to the totals, and set aside lines that lack an order, customer or product."""
     totals = batch.warehouse.table(MONTHLY_GMV)
-    with cached(_describe_lines(batch.rows, tables)) as lines:
+    orders = _needed_by(batch.rows, tables.orders, "order_id", "customer_id", "created_at")
+    with cached(orders), cached(_describe_lines(batch.rows, orders, tables)) as lines:
         unmatched = lines.where(F.col("missing").isNotNull()).drop(*_GROUP)
         increments = (
             lines.where(F.col("missing").isNull())

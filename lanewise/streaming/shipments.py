@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.functions.relational import key_filter
 from lanewise.operators.changes import VERSION, unversioned
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.schemas import SHIPMENTS
 from lanewise.sources.warehouse import Warehouse
-from lanewise.streaming.batches import Batch, cached, read_stream, run_stream, stored_for
+from lanewise.streaming.batches import Batch, cached, read_stream, run_stream
 
 CURRENT_SHIPMENTS = "current_shipments"
 APPLIED_UPDATES = "state/shipment_update_ids"
@@ -33,10 +34,10 @@ def apply_updates(batch: Batch) -> None:
     applied = batch.warehouse.table(APPLIED_UPDATES)
     unseen = batch.rows.select(*SHIPMENTS.names, *VERSION).distinct()
     if applied.exists:
-        seen = stored_for(applied, batch.rows, "update_id")
+        seen = applied.read(key_filter(batch.rows, "update_id", exact=False))
         unseen = unseen.join(seen, "update_id", "left_anti")
     with cached(unseen):
-        stored = stored_for(table, unseen, "shipment_id")
+        stored = table.read(key_filter(unseen, "shipment_id"))
         batch.upsert(table, _merged(stored, unseen), "shipment_id")
         batch.append(applied, unseen.select("update_id"))
 

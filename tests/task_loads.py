@@ -14,6 +14,7 @@ from pathlib import Path
 
 from lanewise import build_session
 from lanewise.catalogue import commands
+from lanewise.functions import relational
 from lanewise.session import concurrently
 
 # No side of a join is small enough to broadcast, and a few kilobytes make a partition oversized.
@@ -39,6 +40,7 @@ def run(data_dir: str, work_dir: str, *names: str) -> None:
         "spark.eventLog.rolling.enabled": "false",
     }
     spark = build_session("local[8]", AS_IF_LARGE | event_log)
+    relational.MAX_BROADCAST_KEYS = 0
 
     def run_query(name: str) -> None:
         spark.sparkContext.setLocalProperty("query", name)

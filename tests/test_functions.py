@@ -15,6 +15,7 @@ from lanewise.functions.literals import small_frame
 from lanewise.functions.relational import (
     crowded_keys,
     having_key,
+    key_filter,
     latest_per_key,
     lookup,
     salted_join,
@@ -90,6 +91,15 @@ def test_salting_spreads_a_crowded_key_and_keeps_every_match(spark):
     assert max(Counter(row[3] for row in found).values()) < len(found) / 3
 
 
+@pytest.mark.parametrize(
+    ("limit", "exact", "kept"), [(3, False, [2, 5]), (2, True, [2, 5]), (2, False, [2, 3, 4, 5])]
+)
+def test_a_key_filter_broadcasts_only_within_its_limit(spark, monkeypatch, limit, exact, kept):
+    monkeypatch.setattr("lanewise.functions.relational.MAX_BROADCAST_KEYS", limit)
+    narrow = key_filter(small_frame(spark, [(2,), (5,), (5,)], "id long"), "id", exact)
+    assert sorted(row[0] for row in rows(narrow(spark.range(10)))) == kept
+
+
 def test_latest_per_key_keeps_the_nulls_of_the_newest_row(spark):
     versions = [(1, "old", 1), (1, None, 2), (1, None, 2), (2, "only", None)]
     frame = small_frame(spark, versions, "id int, text string, version int")

@@ -9,9 +9,10 @@ import pytest
 
 from lanewise import Marketplace, cli
 from lanewise.jobs import mart, refresh, reports
+from lanewise.jobs.feeds import pending_days
 from lanewise.jobs.findings import FINDINGS, findings_report
 from lanewise.jobs.mart_refresh import MART_CHANGES, mart_incremental_refresh
-from lanewise.jobs.order_updates import CURRENT_ORDERS, orders_upsert, pending_batches
+from lanewise.jobs.order_updates import CURRENT_ORDERS, orders_upsert
 from lanewise.plans.dashboard import whole_mart
 from lanewise.sources.catalog import register_views
 from lanewise.sources.schemas import BASE_TABLES, SchemaError
@@ -80,8 +81,8 @@ def test_order_updates_resume_after_a_stop_and_skip_applied_days(spark, messy_di
     updates = Marketplace.from_parquet(spark, messy_dir).order_updates
     with stopped_before_commit(CURRENT_ORDERS, after=3):
         orders_upsert(spark, messy_dir, warehouse.path)
-    pending = pending_batches(warehouse.table(CURRENT_ORDERS), updates)
-    assert list(pending) == ["2024-07-03", "2024-07-04", "2024-07-05"]
+    pending = pending_days(updates, "order_updates", warehouse.table(CURRENT_ORDERS).notes)
+    assert list(pending.notes) == [f"order_updates 2024-07-0{day}" for day in (3, 4, 5)]
 
     assert_matches_sql(orders_upsert(spark, messy_dir, warehouse.path), "orders_upsert", messy_dir)
     version = warehouse.table(CURRENT_ORDERS).version
@@ -116,7 +117,10 @@ def test_a_refresh_reflags_older_orders_and_drops_orphaned_ones(spark, tmp_path,
 
 def test_a_refresh_survives_a_stop_a_growing_feed_and_a_replay(spark, tmp_path, warehouse):
     tables = messy_market(seed=2)
-    feeds = {name: tables[name] for name in ("order_updates", "shipment_updates")}
+    feeds = {
+        name: sorted(tables[name], key=lambda row: row[-1])
+        for name in ("order_updates", "shipment_updates")
+    }
     first_parts = {name: feed[:60] for name, feed in feeds.items()}
     data_dir = write_tables(tmp_path / "data", tables | first_parts)
     with stopped_before_commit(mart.MART, after=1):
@@ -131,6 +135,10 @@ def test_a_refresh_survives_a_stop_a_growing_feed_and_a_replay(spark, tmp_path,
     assert_matches_sql(replayed.drop("change_type"), "updated_mart", data_dir)
     assert rows(replayed.select("change_type").distinct()) == [("unchanged",)]
 
+    mart.mart_export(spark, data_dir, warehouse.path)
+    after_a_rebuild = mart_incremental_refresh(spark, data_dir, warehouse.path)
+    assert_matches_sql(after_a_rebuild, "mart_incremental_refresh", data_dir)
+
 
 def write_csv_files(folder: Path, tables: dict[str, list[tuple]]) -> str:
     folder.mkdir(exist_ok=True)

@@ -28,6 +28,7 @@ KEYED_QUERIES = [
     "seller_gmv_concentration",
     "seller_lane_performance",
     "stream_lane_delay_alerts",
+    "stream_monthly_gmv",
     "stream_repeat_customers",
 ]
 
