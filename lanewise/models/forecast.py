@@ -16,6 +16,7 @@ from lanewise.functions.relational import across_report
 from lanewise.functions.rounding import share_or_zero
 from lanewise.operators.mart import customer_cities, with_customer
 from lanewise.sources.marketplace import Marketplace
+from lanewise.sources.scratch import cut_lineage
 from lanewise.sources.warehouse import Warehouse
 
 FORECAST_START = dt.date(2024, 6, 3)
@@ -24,7 +25,10 @@ MEMORY_WEEKS = 26
 
 
 def _weekday_forecasts(daily: DataFrame) -> DataFrame:
-    """Per city and ``weekday``: the forecast, and last week's orders as a baseline."""
+    """Per city and ``weekday``: the forecast, and last week's orders as a baseline.
+
+    ``offset`` counts days from the first forecast day, whose ``weekday`` is 0.
+    """
     weeks_ago = F.floor((-1 - F.col("offset")) / 7)
     same_weekday = F.pmod("offset", F.lit(7)) == F.col("weekday")
     on_weekday = F.when(same_weekday, F.col("orders")).otherwise(0)
@@ -39,9 +43,10 @@ def _weekday_forecasts(daily: DataFrame) -> DataFrame:
         )
     )
     weeks = F.least(across_report(F.max("weeks")), F.lit(MEMORY_WEEKS))
-    weights = weeks * (2 * MEMORY_WEEKS + 1 - weeks) / 2
+    # The weights fall by one each week, from MEMORY_WEEKS. Weeks without orders count as zero.
+    total_weight = weeks * (2 * MEMORY_WEEKS + 1 - weeks) / 2
     volume = F.sum("weighted")
-    weekly_orders = volume.over(Window.partitionBy("city")) / weights
+    weekly_orders = volume.over(Window.partitionBy("city")) / total_weight
     weekday_share = share_or_zero(volume.over(Window.partitionBy("weekday")), across_report(volume))
     forecast = (weekly_orders * weekday_share).alias("forecast_orders")
     return weighted.select("city", "weekday", forecast, "baseline")
@@ -54,7 +59,7 @@ def forecast_daily_orders(
     days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Forecast, baseline and actual orders per city for ``days`` days, learned before ``start``."""
-    daily = (
+    daily = cut_lineage(
         with_customer(orders, customer_cities(customers))
         .groupBy("city", F.datediff("created_at", F.lit(start)).alias("offset"))
         .agg(F.count("*").alias("orders"))

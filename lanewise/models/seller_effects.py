@@ -5,7 +5,6 @@ seller effect plus a lane effect, by least squares with a ridge penalty on all e
 
 Given the lane effects, each seller's effect has a closed form. Substituting it leaves a linear
 system in the lane effects alone, which conjugate gradients solve in a few passes over the sellers.
-Only one number per lane ever leaves the cluster.
 """
 
 from __future__ import annotations
@@ -18,15 +17,25 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.definitions import LANE
 from lanewise.functions.literals import array_literal, small_frame
+from lanewise.functions.relational import lookup
+from lanewise.functions.rounding import share_or_zero
 from lanewise.operators.seller_lanes import sellers_by_lane
 from lanewise.operators.shipments import deliveries, delivery_counts
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.scratch import cut_lineage
+from lanewise.sources.warehouse import Warehouse
 
 # The penalty acts like this many extra observations at the mean, for every seller and lane.
 PENALTY = 25.0
 TOLERANCE = 1e-11
 
+# Up to this many lanes, one number per lane is sent to every task. With more, lanes stay a table.
+MAX_VECTOR_LANES = 100_000
+
+
+def _weight() -> Column:
+    return F.col("delivered_orders") + PENALTY
+
 
 def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("delivered_orders", "delayed_orders")]
@@ -77,29 +86,68 @@ def _conjugate_gradients(
     return solution
 
 
+def _excess(mean: float) -> Column:
+    return F.col("delayed_orders") - F.col("delivered_orders") * mean
+
+
+def _fit_with_lane_vector(cells: DataFrame, lanes: DataFrame, mean: float) -> DataFrame:
+    """The sellers with their ``exposure`` to lane effects. No pass shuffles the sellers."""
+    rows = sorted(lanes.select("lane", _weight(), _excess(mean)).collect())
+    weights, excess = (np.array([row[at] for row in rows]) for at in (1, 2))
+    sellers = cut_lineage(_sellers_with_mix(cells, [row.lane for row in rows]))
+    effects = _conjugate_gradients(
+        lambda x: weights * x - _lane_sums(sellers, _exposure(x) / _weight()),
+        target=excess - _lane_sums(sellers, _excess(mean) / _weight()),
+        diagonal=weights,
+    )
+    return sellers.withColumn("exposure", _exposure(effects))
+
+
+def _fit_with_lane_table(cells: DataFrame, lanes: DataFrame, mean: float) -> DataFrame:
+    """The same by the same steps, with each vector a column of ``lanes`` and passes as joins."""
+
+    def sellers_exposed_to(state: DataFrame, vector: str) -> DataFrame:
+        exposure = F.sum(F.col("delivered_orders") * F.col(vector)).alias("exposure")
+        exposed = lookup(cells, state.select("lane", vector), "lane")
+        return exposed.groupBy("seller_id").agg(*_summed_counts(), exposure)
+
+    def with_lane_sum(state: DataFrame, vector: str, seller_value: Column) -> DataFrame:
+        values = sellers_exposed_to(state, vector).select("seller_id", seller_value.alias("value"))
+        total = F.sum(F.col("delivered_orders") * F.col("value")).alias("sum")
+        sums = lookup(cells, values, "seller_id").groupBy("lane").agg(total)
+        return Warehouse(cells.sparkSession).publish("step", state.drop("sum").join(sums, "lane"))
+
+    residual, direction = F.col("residual"), F.col("direction")
+    scaled, image = residual / _weight(), _weight() * direction - F.col("sum")
+    zeros = lanes.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    state = with_lane_sum(zeros, "effect", _excess(mean) / _weight())
+    state, earlier_energy = state.withColumn("residual", _excess(mean) - F.col("sum")), 1.0
+    while True:
+        energy, worst = state.agg(F.sum(residual * scaled), F.max(F.abs(scaled))).first()
+        if worst <= TOLERANCE:
+            return sellers_exposed_to(state, "effect")
+        state = state.withColumn("direction", scaled + energy / earlier_energy * direction)
+        state = with_lane_sum(state, "direction", F.col("exposure") / _weight())
+        step, earlier_energy = energy / state.agg(F.sum(direction * image)).first()[0], energy
+        state = state.withColumns(
+            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+        )
+
+
 def adjusted_seller_rates(
-    items: DataFrame, shipments: DataFrame, penalty: float = PENALTY
+    items: DataFrame, shipments: DataFrame, max_vector_lanes: int = MAX_VECTOR_LANES
 ) -> DataFrame:
     """Each seller's raw late rate, and the rate that they would have on an average lane."""
     cells = cut_lineage(_seller_lanes(items, shipments))
-    lanes = sorted(cells.groupBy("lane").agg(*_summed_counts()).collect())
-    sellers = cut_lineage(_sellers_with_mix(cells, [row.lane for row in lanes]))
-    observed = np.array([row.delivered_orders for row in lanes], dtype=float)
-    late = np.array([row.delayed_orders for row in lanes], dtype=float)
-    mean = float(late.sum() / max(observed.sum(), 1))
-
-    seller_weight, lane_weights = F.col("delivered_orders") + penalty, observed + penalty
-    seller_excess = F.col("delayed_orders") - F.col("delivered_orders") * mean
-    lane_effects = _conjugate_gradients(
-        lambda x: lane_weights * x - _lane_sums(sellers, _exposure(x) / seller_weight),
-        target=late - mean * observed - _lane_sums(sellers, seller_excess / seller_weight),
-        diagonal=lane_weights,
-    )
-    return sellers.select(
+    lanes = cut_lineage(cells.groupBy("lane").agg(*_summed_counts()))
+    late_share = share_or_zero(F.sum("delayed_orders"), F.sum("delivered_orders"))
+    lane_count, mean = lanes.agg(F.count("*"), late_share).first()
+    fit = _fit_with_lane_vector if lane_count <= max_vector_lanes else _fit_with_lane_table
+    return fit(cells, lanes, mean).select(
         "seller_id",
         "delivered_orders",
         (F.col("delayed_orders") / F.col("delivered_orders")).alias("raw_rate"),
-        (mean + (seller_excess - _exposure(lane_effects)) / seller_weight).alias("adjusted_rate"),
+        (mean + (_excess(mean) - F.col("exposure")) / _weight()).alias("adjusted_rate"),
     )
 
 

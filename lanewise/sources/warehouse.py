@@ -185,7 +185,8 @@ class StoredTable:
         return folder
 
     def _write_changes(self, changes: DataFrame) -> str:
-        return self._write(changes, (), below=f"/{_COMMIT}={self.version + 1}")
+        # Rebalancing sizes the files, so that a few changes do not leave one file per task.
+        return self._write(changes.hint("rebalance"), (), below=f"/{_COMMIT}={self.version + 1}")
 
     def _commit(self, folders: list[str], notes: Notes | None, **layout: Any) -> None:
         self._log.commit(folders=folders, notes={**self.notes, **(notes or {})}, **layout)

@@ -23,8 +23,10 @@ from lanewise.sources.warehouse import Notes, StoredTable, Warehouse
 
 FILES_PER_BATCH = 10_000
 
-# State that never expires outgrows the executors' heap, where Spark keeps it by default.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # Lets a small cached batch have few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # State that never expires outgrows the executors' heap, where Spark keeps it by default.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -49,7 +51,7 @@ def read_stream(
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, and the warehouse that it goes into."""
+    """One micro-batch. Its writes do nothing to a table that already holds the batch."""
 
     rows: DataFrame
     number: int
@@ -69,7 +71,7 @@ class Batch:
 
     def append(self, table: StoredTable, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         if self.is_new_to(table):
-            table.append(rows, partition_by, self.notes)
+            table.append(rows.hint("rebalance", *partition_by), partition_by, self.notes)
 
     def upsert(
         self,
@@ -109,7 +111,7 @@ def run_stream(
         .option("checkpointLocation", f"{warehouse.path}/checkpoints/{name}")
         .trigger(**trigger)
     )
-    with defaults(spark, _STATE_ON_DISK):
+    with defaults(spark, _STREAM_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

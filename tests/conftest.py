@@ -9,13 +9,14 @@ import pytest
 
 from lanewise import Marketplace, Warehouse, build_session
 from tests.marketplaces import corner_shop, messy_market, write_tables
+from tests.sessions import SMALL_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
-        "spark.driver.memory": "6g",
+        **SMALL_DATA_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

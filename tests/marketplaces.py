@@ -26,7 +26,10 @@ def land(folder: Path, name: str, rows: Sequence[tuple]) -> None:
     table_dir = folder / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(table, table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet")
+    # Spark ignores hidden files, so a running stream never sees one half-written.
+    pq.write_table(table, table_dir / ".landing")
+    number = len(list(table_dir.glob("part-*")))
+    (table_dir / ".landing").rename(table_dir / f"part-{number:03d}.parquet")
 
 
 def write_tables(folder: Path, tables: Rows, files: int = 1) -> str:

@@ -10,6 +10,14 @@ from pyspark.sql import SparkSession
 
 from lanewise.sources.files import Folder
 
+# Many short tasks on tiny tables run faster with small memory pages and one class loader.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

@@ -16,6 +16,7 @@ from lanewise import build_session
 from lanewise.catalogue import commands
 from lanewise.functions import relational
 from lanewise.session import concurrently
+from tests.sessions import SMALL_DATA_SETTINGS
 
 # No side of a join is small enough to broadcast, and a few kilobytes make a partition oversized.
 AS_IF_LARGE = {
@@ -28,7 +29,6 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.maxPlanStringLength": "1000",
     "spark.shuffle.compress": "false",
-    "spark.driver.memory": "4g",
 }
 
 
@@ -39,7 +39,7 @@ def run(data_dir: str, work_dir: str, *names: str) -> None:
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
     }
-    spark = build_session("local[8]", AS_IF_LARGE | event_log)
+    spark = build_session("local[8]", SMALL_DATA_SETTINGS | AS_IF_LARGE | event_log)
     relational.MAX_BROADCAST_KEYS = 0
 
     def run_query(name: str) -> None:

@@ -116,6 +116,14 @@ def test_seller_effects_equal_a_dense_ridge_regression(spark, data_dir):
     np.testing.assert_allclose(found.adjusted_rate, mean + effects[: len(found)], atol=1e-9, rtol=0)
 
 
+def test_seller_effects_are_the_same_when_the_lanes_stay_a_table(shop):
+    usual, joined = (
+        table(seller_effects.adjusted_seller_rates(shop.items, shop.shipments, limit), "seller_id")
+        for limit in (100, 0)
+    )
+    pd.testing.assert_frame_equal(usual, joined, rtol=1e-9)
+
+
 @both_marketplaces
 def test_odds_ratios_leave_no_gradient_in_the_penalised_loss(spark, data_dir):
     people = ask(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -125,3 +127,22 @@ def test_a_file_dated_long_ago_is_still_read(spark, tmp_path, warehouse):
     os.utime(tmp_path / "customers.parquet" / "part-002.parquet", (1e9, 1e9))
     run()
     assert seen == [1, 1, 2]
+
+
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, warehouse):
+    def order(order_id: int) -> tuple:
+        return order_id, 1, at("2024-01-01"), "Delivered", None, None
+
+    land(tmp_path, "market_orders", [order(2)])
+    with ThreadPoolExecutor(1) as pool:
+        stream = repeat_customers.stream_repeat_customers
+        running = pool.submit(stream, spark, str(tmp_path), warehouse.path, every="1 second")
+        while not (running.done() or warehouse.table(repeat_customers.REPEAT_CUSTOMERS).exists):
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        try:
+            land(tmp_path, "market_orders", [order(1)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(running.result(), "first_order_id", "repeat_order_id") == [(1, 2)]
