@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.definitions import (
-    CANCELLED,
-    LANE,
-    OWN_FLEET,
-    REPEAT_WINDOW_DAYS,
-    or_unknown,
-)
+from lanewise.functions.definitions import LANE, OWN_FLEET, REPEAT_WINDOW_DAYS, or_unknown
 from lanewise.functions.formatting import count_text, crore_text, percent_text
 from lanewise.functions.relational import union_all
 from lanewise.functions.rounding import percent, share
 from lanewise.operators import delivery, first_orders, quality, sales
-from lanewise.operators.mart import mart_exceptions
+from lanewise.operators.mart import orders_without_customer
 
 SECTIONS = (
     "Scope",
@@ -28,6 +22,16 @@ SECTIONS = (
     "Run rate",
 )
 
+_ORDER_ISSUES = {
+    "no_customer": "name an unknown customer and are absent from city and dashboard figures",
+    "several_shipments": "have several shipment rows and weigh more in carrier and lane rates",
+    "unshipped_not_cancelled": "have no shipment although they were not cancelled",
+    "delivered_without_time": "are marked delivered, but their shipments have no delivery time",
+    "delivered_before_created": "have a delivery dated before the order",
+    "status_against_dates": "have a delivery status that contradicts their dates",
+    "promise_off_tier": "were promised a date outside their delivery tier",
+}
+
 # Standard errors on either side of an estimate that give a 95% interval.
 _Z_95 = 1.96
 
@@ -101,7 +105,7 @@ def _scope(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _caveats(orders: DataFrame, customers: DataFrame, shipments: DataFrame) -> DataFrame:
-    timing, issue = F.col("timing"), F.col("issue")
+    timing = F.col("timing")
     definition = _finding(
         "delay definition",
         percent(F.sum("bucket_late"), F.sum("n")),
@@ -119,32 +123,22 @@ def _caveats(orders: DataFrame, customers: DataFrame, shipments: DataFrame) -> D
         "%s shipment rows have no delivery time and are left out of all delay rates.",
         count_text(F.sum("missing_delivered_date")),
     )
-    unshipped = _finding(
-        "unshipped orders",
-        F.sum("n"),
-        "orders",
-        "%s orders have no shipment, and %s of them were not cancelled.",
-        count_text(F.sum("n")),
-        count_text(_sum_where(F.col("status") != CANCELLED, "n")),
-    )
-    consequence = F.when(
-        issue == "missing_customer", "name an unknown customer and are absent from city figures"
-    ).otherwise("have several shipment rows and weigh more in carrier and lane rates")
-    exceptions = _finding(
-        F.replace(issue, F.lit("_"), F.lit(" ")),
+    wording = F.create_map(*[F.lit(text) for entry in _ORDER_ISSUES.items() for text in entry])
+    affected = _finding(
+        F.replace("rule", F.lit("_"), F.lit(" ")),
         F.col("count"),
         "orders",
         "%s orders %s.",
         count_text("count"),
-        consequence,
+        wording[F.col("rule")],
     )
-    issues = mart_exceptions(orders, customers, shipments).groupBy("issue").count()
+    dropped = orders_without_customer(orders, customers).withColumn("rule", F.lit("no_customer"))
+    issues = union_all([quality.assumption_violations(orders, shipments), dropped])
     return union_all(
         [
             quality.delivery_vs_promise(orders, shipments).agg(*definition),
             quality.delivery_status_profile(shipments).agg(*incomplete),
-            quality.unshipped_by_status(orders, shipments).agg(*unshipped),
-            issues.select(*exceptions),
+            issues.groupBy("rule").count().select(*affected),
         ]
     )
 

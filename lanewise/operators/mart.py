@@ -125,9 +125,14 @@ def first_and_last_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return known.select(F.explode("ends").alias("created_at"))
 
 
+def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orders that the mart leaves out."""
+    return lookup(orders, customers.select("customer_id"), "customer_id", "left_anti")
+
+
 def mart_exceptions(orders: DataFrame, customers: DataFrame, shipments: DataFrame) -> DataFrame:
     """Orders that the mart drops (``missing_customer``) or simplifies (``several_shipments``)."""
-    dropped = lookup(orders, customers.select("customer_id"), "customer_id", "left_anti")
+    dropped = orders_without_customer(orders, customers)
     resent = shipments.groupBy("order_id").count().where(F.col("count") > 1)
     simplified = orders.join(resent, "order_id", "left_semi")
     return dropped.select("order_id", F.lit("missing_customer").alias("issue")).unionByName(

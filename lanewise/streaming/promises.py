@@ -49,7 +49,7 @@ def _breach_rows(breaches: DataFrame, today: Column) -> DataFrame:
     )
 
 
-def review_promises(batch: Batch) -> None:
+def check_promises(batch: Batch) -> None:
     """Judge the orders that the batch changed and, on a new day, those that time alone changes.
 
     A breach is withdrawn when a timely delivery is reported after all.
@@ -82,5 +82,5 @@ def stream_promise_breaches(
     progress = order_progress(
         read_stream(spark, data_dir, "market_orders"), read_stream(spark, data_dir, "shipments")
     )
-    run_stream(BREACHES, progress, stateful(review_promises), warehouse, every)
+    run_stream(BREACHES, progress, stateful(check_promises), warehouse, every)
     return warehouse.read(BREACHES)

@@ -1,4 +1,4 @@
-"""Plans that would hold on a large cluster, and hot keys that do not end up in one task."""
+"""What a large cluster needs: sound plans, hot keys spread over tasks, and surviving losses."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from lanewise.catalogue import commands
+from tests.comparing import assert_same_rows, rows
 from tests.marketplaces import at, write_tables
 from tests.task_loads import read_loads
 
@@ -50,6 +51,24 @@ def test_scans_read_only_the_rows_and_columns_that_are_needed(spark, shop_dir, c
     assert "ReadSchema: struct<customer_id:bigint,city:string>" in plan
 
 
+def lose_executor_data(spark) -> None:
+    """Drop what dies with an executor: its cached blocks and its shuffle files."""
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    for shuffle_file in Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*"):
+        shuffle_file.unlink(missing_ok=True)
+
+
+@pytest.mark.parametrize(
+    "name", ["next_order_after_delivery", "seller_gmv_concentration", "seller_lane_delay_effects"]
+)
+def test_results_outlive_the_executor_that_computed_them(spark, messy_dir, name):
+    result = commands()[name](spark, messy_dir)
+    before = rows(result)
+    lose_executor_data(spark)
+    assert_same_rows(rows(result), before)
+
+
 def lopsided_market() -> dict[str, list[tuple]]:
     """One customer, order, product, seller or repeated row makes up a third of each table."""
 
