@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.definitions import LANE, flag, is_completed, is_late
-from lanewise.functions.relational import across_report, lookup
+from lanewise.functions.relational import across_report, having_key, lookup
 from lanewise.models.lane_estimates import (
     CARRIER_LEVEL,
     CUTOFF,
@@ -27,6 +27,9 @@ from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.scratch import cut_lineage
 from lanewise.sources.warehouse import Warehouse
 
+LANE_RATES = "late_delivery/lanes"
+SELLER_SHIFTS = "late_delivery/sellers"
+
 # How many shipments' worth of weight the broader rate gets in a lane's or a carrier's rate.
 PRIOR_SHIPMENTS = 20
 
@@ -44,11 +47,15 @@ def _lane_rates(training: DataFrame) -> DataFrame:
     # One imagined shipment of each outcome keeps every rate strictly between 0 and 1.
     overall = across_report(F.max(F.when(level == OVERALL_LEVEL, (late + 1) / (shipments + 2))))
     carrier = F.max(F.when(level == CARRIER_LEVEL, shrunk_to(F.col("overall"))))
-    prior = F.when(level == LANE_LEVEL, carrier.over(Window.partitionBy("carrier")))
+    rate = (
+        F.when(level == LANE_LEVEL, shrunk_to(carrier.over(Window.partitionBy("carrier"))))
+        .when(level == CARRIER_LEVEL, shrunk_to(F.col("overall")))
+        .otherwise(F.col("overall"))
+    )
     return (
         at_all_levels(training, shipments=F.count("*"), late=F.sum("is_late"))
         .withColumn("overall", overall)
-        .withColumn("rate", shrunk_to(prior.otherwise(F.col("overall"))))
+        .withColumn("rate", rate)
         .withColumn("baseline", F.when(level != LANE_LEVEL, late / shipments))
         .drop("overall")
     )
@@ -73,16 +80,38 @@ def _seller_shifts(training: DataFrame, lanes: DataFrame, sold: DataFrame) -> Da
     )
 
 
-def _score(recent: DataFrame, lanes: DataFrame, sellers: DataFrame, sold: DataFrame) -> DataFrame:
+def _sold(items: DataFrame) -> DataFrame:
+    return items.select("order_id", "seller_id").distinct()
+
+
+def dispatches(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The model's input: each shipment once, with ``is_late`` null until it is delivered."""
+    outcome = F.when(is_completed(), flag(is_late())).alias("is_late")
+    once = each_once(shipments, "order_id", *LANE, "delivered_at", outcome)
+    return with_order(once, orders.select("order_id", "created_at"))
+
+
+def train(delivered: DataFrame, items: DataFrame, warehouse: Warehouse) -> None:
+    """Learn from delivered :func:`dispatches`, and store the model."""
+    lanes = warehouse.publish(LANE_RATES, _lane_rates(delivered))
+    warehouse.publish(SELLER_SHIFTS, _seller_shifts(delivered, lanes, _sold(items)))
+
+
+def score(shipments: DataFrame, items: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored model's ``late_probability``, and the baseline's, for any :func:`dispatches`."""
     per_order = (
-        lookup(sold, sellers, "seller_id", "left")
+        _sold(having_key(items, shipments, "order_id"))
+        .transform(lookup, warehouse.read(SELLER_SHIFTS), "seller_id", "left")
         .groupBy("order_id")
         .agg(F.avg(F.zeroifnull("shift")).alias("shift"))
     )
     odds = F.col("rate") / (1 - F.col("rate")) * F.exp(F.zeroifnull("shift"))
-    scored = lookup(_with_rates(recent, lanes), per_order, "order_id", "left")
-    probability = (1 - 1 / (1 + odds)).alias("late_probability")
-    return scored.select("shipment_id", "order_id", "is_late", probability, "baseline")
+    return (
+        _with_rates(shipments, warehouse.read(LANE_RATES))
+        .transform(lookup, per_order, "order_id", "left")
+        .withColumn("late_probability", 1 - 1 / (1 + odds))
+        .select("shipment_id", "order_id", "is_late", "late_probability", "baseline")
+    )
 
 
 def _errors(scores: DataFrame) -> DataFrame:
@@ -104,17 +133,9 @@ def train_and_score(
     cutoff: dt.date = CUTOFF,
 ) -> DataFrame:
     """Store the model, score later orders with the stored copy, and store scores and errors."""
-    outcome = F.when(is_completed(), flag(is_late())).alias("is_late")
-    dispatched = with_order(
-        each_once(shipments, "order_id", *LANE, "delivered_at", outcome),
-        orders.select("order_id", "created_at"),
-    )
-    training, recent = split_in_time(cut_lineage(dispatched), cutoff)
-    sold = items.select("order_id", "seller_id").distinct()
-
-    lanes = warehouse.publish("late_delivery/lanes", _lane_rates(training))
-    sellers = warehouse.publish("late_delivery/sellers", _seller_shifts(training, lanes, sold))
-    scores = warehouse.publish("late_delivery/scores", _score(recent, lanes, sellers, sold))
+    training, recent = split_in_time(cut_lineage(dispatches(orders, shipments)), cutoff)
+    train(training, items, warehouse)
+    scores = warehouse.publish("late_delivery/scores", score(recent, items, warehouse))
     warehouse.publish("late_delivery/evaluation", _errors(scores))
     return scores.drop("baseline")
 

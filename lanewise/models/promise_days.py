@@ -26,6 +26,8 @@ from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.scratch import cut_lineage
 from lanewise.sources.warehouse import Warehouse
 
+LANE_PERCENTILES = "promise_days/lanes"
+
 KEPT_SHARE = 0.9
 
 # With fewer shipments, a high percentile is too unsteady and the broader level is used.
@@ -67,14 +69,33 @@ def _lane_percentiles(training: DataFrame) -> DataFrame:
     )
 
 
-def _score(recent: DataFrame, lanes: DataFrame) -> DataFrame:
-    predicted = F.coalesce(F.col("promised_days") + F.col("padding"), "duration")
-    estimated = with_estimates(recent, lanes, {"padding": 0.0, "duration": 0.0, "baseline": 0.0})
-    return estimated.select(
-        "shipment_id", "order_id", "actual_days", predicted.alias("predicted_days"), "baseline"
+def timed_deliveries(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The model's input: each delivery once, with the days that it took and was promised."""
+    promised = _days_until("promised_delivery_date")
+    return with_order(deliveries(shipments, "order_id", "delivered_at"), orders).select(
+        "shipment_id",
+        "order_id",
+        *LANE,
+        "created_at",
+        "delivered_at",
+        _days_until("delivered_at").alias("actual_days"),
+        F.when(promised > 0, promised).alias("promised_days"),
     )
 
 
+def train(delivered: DataFrame, warehouse: Warehouse) -> None:
+    """Learn from :func:`timed_deliveries`, and store the model."""
+    warehouse.publish(LANE_PERCENTILES, _lane_percentiles(delivered))
+
+
+def score(shipments: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add ``predicted_days`` and the ``baseline`` to rows with a lane and ``promised_days``."""
+    without_history = {"padding": 0.0, "duration": 0.0, "baseline": 0.0}
+    estimated = with_estimates(shipments, warehouse.read(LANE_PERCENTILES), without_history)
+    predicted = F.coalesce(F.col("promised_days") + F.col("padding"), "duration")
+    return estimated.select(*shipments.columns, predicted.alias("predicted_days"), "baseline")
+
+
 def _coverage_and_loss(scores: DataFrame) -> DataFrame:
     def pinball_loss(prediction: str) -> Column:
         overrun = F.col("actual_days") - F.col(prediction)
@@ -92,19 +113,10 @@ def train_and_score(
     orders: DataFrame, shipments: DataFrame, warehouse: Warehouse, cutoff: dt.date = CUTOFF
 ) -> DataFrame:
     """Store the model, score later orders with the stored copy, and store scores and loss."""
-    promised = _days_until("promised_delivery_date")
-    timed = with_order(deliveries(shipments, "order_id", "delivered_at"), orders).select(
-        "shipment_id",
-        "order_id",
-        *LANE,
-        "created_at",
-        "delivered_at",
-        _days_until("delivered_at").alias("actual_days"),
-        F.when(promised > 0, promised).alias("promised_days"),
-    )
-    training, recent = split_in_time(cut_lineage(timed), cutoff)
-    lanes = warehouse.publish("promise_days/lanes", _lane_percentiles(training))
-    scores = warehouse.publish("promise_days/scores", _score(recent, lanes))
+    training, recent = split_in_time(cut_lineage(timed_deliveries(orders, shipments)), cutoff)
+    train(training, warehouse)
+    columns = ("shipment_id", "order_id", "actual_days", "predicted_days", "baseline")
+    scores = warehouse.publish("promise_days/scores", score(recent, warehouse).select(*columns))
     warehouse.publish("promise_days/evaluation", _coverage_and_loss(scores))
     return scores.drop("baseline")
 

@@ -24,6 +24,8 @@ from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.scratch import cut_lineage
 from lanewise.sources.warehouse import Warehouse
 
+COEFFICIENTS = "repurchase/coefficients"
+
 WINDOW = dt.timedelta(days=REPEAT_WINDOW_DAYS)
 
 # A segment gets a term of its own if it holds this share of the customers, so at most 100 do.
@@ -75,7 +77,7 @@ def _standing(day: dt.date) -> Column:
     )
 
 
-def _standings(
+def customer_standings(
     orders: DataFrame, customers: DataFrame, items: DataFrame, shipments: DataFrame, cutoff: dt.date
 ) -> DataFrame:
     """Each customer's standing ``then``, for training, and ``now``, from one pass over orders."""
@@ -114,10 +116,18 @@ def _fit(training: DataFrame) -> dict[str, float]:
     return {_INTERCEPT: model.intercept, **dict(zip(names, model.coefficients.toArray().tolist()))}
 
 
-def _score(customers: DataFrame, coefficients: DataFrame) -> DataFrame:
-    log_odds = sum(_term(name) * weight for name, weight in sorted(coefficients.collect()))
+def train(standings: DataFrame, warehouse: Warehouse) -> None:
+    """Learn from the earlier of the two :func:`customer_standings`, and store the model."""
+    fitted, columns = _fit(_as_of(standings, "then")), "term string, coefficient double"
+    warehouse.publish(COEFFICIENTS, small_frame(warehouse.spark, fitted.items(), columns))
+
+
+def score(standings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored model's probability for the later of the two :func:`customer_standings`."""
+    coefficients = sorted(warehouse.read(COEFFICIENTS).collect())
+    log_odds = sum(_term(name) * weight for name, weight in coefficients)
     probability = (1 / (1 + F.exp(-log_odds))).alias("repurchase_probability")
-    return customers.select(
+    return _as_of(standings, "now").select(
         "customer_id", "prior_orders", "repurchased", probability, "recency_days"
     )
 
@@ -160,13 +170,9 @@ def train_and_score(
     cutoff: dt.date = CUTOFF,
 ) -> DataFrame:
     """Store the model, score all earlier customers with the stored copy, and store its quality."""
-    standings = cut_lineage(_standings(orders, customers, items, shipments, cutoff))
-    fitted = _fit(_as_of(standings, "then")).items()
-    coefficients = warehouse.publish(
-        "repurchase/coefficients",
-        small_frame(warehouse.spark, fitted, "term string, coefficient double"),
-    )
-    scores = warehouse.publish("repurchase/scores", _score(_as_of(standings, "now"), coefficients))
+    standings = cut_lineage(customer_standings(orders, customers, items, shipments, cutoff))
+    train(standings, warehouse)
+    scores = warehouse.publish("repurchase/scores", score(standings, warehouse))
     warehouse.publish("repurchase/evaluation", _ranking_quality(scores))
     return scores.drop("recency_days")
 

@@ -34,9 +34,15 @@ MAX_VECTOR_LANES = 100_000
 
 
 def _weight() -> Column:
+    """A seller's or a lane's observations, with those that the penalty stands for."""
     return F.col("delivered_orders") + PENALTY
 
 
+def _excess(mean: float) -> Column:
+    """A seller's or a lane's late observations beyond what the overall mean would give."""
+    return F.col("delayed_orders") - F.col("delivered_orders") * mean
+
+
 def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("delivered_orders", "delayed_orders")]
 
@@ -86,10 +92,6 @@ def _conjugate_gradients(
     return solution
 
 
-def _excess(mean: float) -> Column:
-    return F.col("delayed_orders") - F.col("delivered_orders") * mean
-
-
 def _fit_with_lane_vector(cells: DataFrame, lanes: DataFrame, mean: float) -> DataFrame:
     """The sellers with their ``exposure`` to lane effects. No pass shuffles the sellers."""
     rows = sorted(lanes.select("lane", _weight(), _excess(mean)).collect())
@@ -104,7 +106,7 @@ def _fit_with_lane_vector(cells: DataFrame, lanes: DataFrame, mean: float) -> Da
 
 
 def _fit_with_lane_table(cells: DataFrame, lanes: DataFrame, mean: float) -> DataFrame:
-    """The same by the same steps, with each vector a column of ``lanes`` and passes as joins."""
+    """The same conjugate gradients, with each vector a column of ``lanes`` and passes as joins."""
 
     def sellers_exposed_to(state: DataFrame, vector: str) -> DataFrame:
         exposure = F.sum(F.col("delivered_orders") * F.col(vector)).alias("exposure")

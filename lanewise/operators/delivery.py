@@ -1,4 +1,8 @@
-"""Late deliveries by carrier, destination and lane. Rates cover completed shipments only."""
+"""Late deliveries by carrier, destination and lane. Rates cover completed shipments only.
+
+The plain reports count shipment rows as they are, repeats included. The analyses built on
+:func:`~lanewise.operators.shipments.deliveries` count each shipment once.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""GMV and demand by month, city, category and seller. Orders of every status count."""
+"""GMV and demand by month, city, category and seller.
+
+Orders of every status count, cancelled ones too, and so do repeated lines.
+"""
 
 from __future__ import annotations
 

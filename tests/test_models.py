@@ -205,6 +205,19 @@ def test_late_deliveries_are_predicted_better_than_by_carrier(spark, sample_dir,
     assert stored == [pytest.approx((recent.late.count(), error, baseline))]
 
 
+def test_a_stored_model_falls_back_from_lane_to_carrier_to_overall(spark, shop, warehouse):
+    delivered = late_delivery.dispatches(shop.orders, shop.shipments).dropna(subset="is_late")
+    late_delivery.train(delivered, shop.items, warehouse)
+    lanes = [("Parcelwick", "Beta"), ("Parcelwick", None), ("Newcomer", "Beta")]
+    columns = "shipment_id long, order_id long, carrier string, ship_to_city string, is_late int"
+    unseen = small_frame(spark, [(n, 900, *lane, None) for n, lane in enumerate(lanes)], columns)
+    found = table(late_delivery.score(unseen, shop.items, warehouse), "shipment_id")
+    overall = (5 + 1) / (8 + 2)
+    carrier = (4 + 20 * overall) / (4 + 20)
+    lane = (3 + 20 * carrier) / (3 + 20)
+    assert list(found.late_probability) == pytest.approx([lane, carrier, overall])
+
+
 def test_nine_in_ten_later_shipments_keep_the_learned_promise(spark, sample_dir, warehouse):
     def pinball_loss(predicted) -> float:
         overrun = found.actual_days - predicted

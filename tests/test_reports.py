@@ -132,6 +132,25 @@ def test_a_repeat_is_strictly_later_and_at_most_ninety_days_later(shop):
     ]
 
 
+def test_reports_of_different_grain_agree(spark, messy_dir):
+    def total(report, column: str):
+        return report.agg(F.sum(column)).first()[0]
+
+    tables = Marketplace.from_parquet(spark, messy_dir)
+    items, shipments, mart = tables.items, tables.shipments, whole_mart(tables)
+    orders = tables.orders.join(tables.customers, "customer_id", "left_semi")
+    by_city = retention.city_month_scorecard(orders, tables.customers, items)
+    by_month = retention.monthly_repeat_rate(orders)
+    by_side = first_orders.first_order_delay_repeat(orders, shipments)
+    by_severity = first_orders.repeat_by_delay_severity(orders, shipments)
+
+    assert total(by_city, "unique_customers") == total(by_month, "active_customers")
+    assert total(by_city, "number_of_orders") == mart.count()
+    assert total(by_side, "repeated_customers") == total(by_severity, "repeated_customers")
+    assert total(sales.category_attribution_gap(items, tables.products), "difference") == 0
+    assert mart.where("is_delayed > has_outcome").isEmpty()
+
+
 def test_ids_may_be_text(shop):
     def as_text(frame):
         ids = [name for name in frame.columns if name.endswith("_id")]
