@@ -47,7 +47,10 @@ def read_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
     Large files are read in parallel splits. A line's place is its split's offset in the file and
     then its position in that split, so the numbers do not depend on how the splits are cut.
     """
-    text = spark.read.text(input_dir, lineSep="\n", pathGlobFilter=_FILE_GLOB).select(
+    raw = spark.read.text(input_dir, lineSep="\n", pathGlobFilter=_FILE_GLOB)
+    if raw.isEmpty():
+        raise FileNotFoundError(f"there are no CSV exports in {input_dir}")
+    text = raw.select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),

@@ -78,6 +78,11 @@ def test_a_rerun_replaces_the_loaded_tables(spark, sample_dir, messy_dir, wareho
         assert_matches_sql(warehouse.read(table), sql, messy_dir)
 
 
+def test_a_folder_without_exports_is_an_error_and_not_an_empty_load(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no CSV exports"):
+        csv_ingest(spark, str(tmp_path))
+
+
 def test_lines_of_split_and_compressed_files_are_numbered_in_reading_order(spark, tmp_path):
     files = {
         "customers_1.csv.gz": ("customers", ["header", "1,Öl,x"]),
@@ -102,7 +107,7 @@ def test_lines_of_split_and_compressed_files_are_numbered_in_reading_order(spark
 
 
 def test_the_mart_survives_its_csv_round_trip(spark, tmp_path):
-    labels = ["", " ", "NA", "null", " a "]
+    labels = ["", " ", "NA", "null", " a ", '"\0']
     labels += ['a,"b"', '"', '""', "a\nb", "a\r\nb\r", "\\", '\\"', "#😀"]
     times = [at("2023-03-12 02:30:00"), at("2024-02-29 23:59:59.000001")]
     amounts = [Decimal("0.00"), Decimal("-" + "9" * 31 + ".10")]
