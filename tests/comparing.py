@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from lanewise.sources.schemas import INPUTS
 from lanewise.sql_checks import check_sql
 
 # The SQL that states what a CSV load must put into each table.
@@ -23,13 +22,11 @@ LOADED_TABLE_SQL = {
 
 
 def duck(data_dir: str | Path):
-    """An in-process DuckDB connection with a view for each input table in the folder."""
+    """An in-process DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in INPUTS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
