@@ -12,11 +12,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from lanewise.llm.arrays import CHUNK_BYTES, text_chunks
+from lanewise.session import defaults
+from lanewise.sources.scratch import cut_lineage
 
 MAX_BROADCAST_BYTES = 32 << 20
 # What a row costs in a broadcast hash table beyond its own strings and arrays.
 ROW_OVERHEAD_BYTES = 32
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -35,6 +39,17 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 0) -> DataFram
     return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows``, and have Spark free the shuffles behind them at once.
+
+    Otherwise they stay on the executors' disks until the submitting JVM next collects garbage.
+    """
+    with defaults(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        # A DataFrame takes this setting when it is made.
+        releasing = rows.select("*")
+    return cut_lineage(releasing)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in rows.columns}

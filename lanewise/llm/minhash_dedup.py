@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.relational import key_filter, latest_per_key, lookup
 from lanewise.llm.arrays import Batches, Runs, ranges, slices_of_load, text_chunks, whole_groups
 from lanewise.llm.components import LINKS, connected_components
-from lanewise.llm.frames import broadcast_if_small
+from lanewise.llm.frames import broadcast_if_small, checkpoint_and_release
 from lanewise.llm.tiles import TILE, deal_into_tiles, gather_tiles
 from lanewise.llm.words import minhash, mix, multipliers, shingles, spaced_words
 from lanewise.sources.scratch import cut_lineage
@@ -75,7 +75,7 @@ def near_duplicate_components(
 
     members = _with_representatives(sketches)
     distinct = members.where("doc_id = node").select("row")
-    prefixes = cut_lineage(_prefixes(sketches, threshold).join(distinct, "row", "left_semi"))
+    prefixes = checkpoint_and_release(_prefixes(sketches, threshold).join(distinct, "row", "semi"))
     component = F.coalesce("root", "node")
     return lookup(members, _merge_lists(prefixes, texts, method), "node", "left").select(
         "doc_id",
@@ -184,7 +184,7 @@ def _links(tiles: DataFrame, prefixes: DataFrame, texts: DataFrame, method: _Met
         method.count_collisions,
         "group long, first_block long, second_block long, doc_id long, partners array<long>",
     )
-    candidates = cut_lineage(counted)
+    candidates = checkpoint_and_release(counted)
 
     wanted = key_filter(candidates, "doc_id")(texts)
     sets = wanted.mapInArrow(method.full_sets, f"{_SET_COLUMNS}, shingles array<long>")
