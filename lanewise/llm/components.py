@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.relational import lookup
 from lanewise.llm.arrays import Batches
 from lanewise.sources.scratch import cut_lineage
+from lanewise.sources.warehouse import Warehouse
 
 LINKS = "node long, root long"
 LINKS_PER_TASK = 1_000_000
@@ -30,7 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     stars = _contracted(links.toDF("node", "root"))
     while not _are_separate(stars):
-        stars = _contracted(_small_star(_large_star(stars)))
+        # A table has a measured size. Spark's estimate for a checkpoint would square at each join.
+        stored = Warehouse(links.sparkSession).publish("stars", stars)
+        stars = _contracted(_small_star(_large_star(stored)))
     return stars
 
 
