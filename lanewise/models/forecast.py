@@ -1,8 +1,7 @@
 """Forecast daily orders per customer city.
 
-A city's weekly volume is a weighted mean of its recent weeks, the latest counting most. It is
-spread over the weekdays by the pattern of all cities together, since one city's own is too noisy.
-The weights are whole numbers, so the forecast does not depend on the order of summation.
+A city's weekly volume is a weighted mean of all its weeks, the latest counting most. It is spread
+over the weekdays by the pattern of all cities together, since one city's own is too noisy.
 """
 
 from __future__ import annotations
@@ -21,10 +20,11 @@ from lanewise.sources.warehouse import Warehouse
 
 FORECAST_START = dt.date(2024, 6, 3)
 HORIZON_DAYS = 28
-MEMORY_WEEKS = 26
+# Each week counts this much of the week after it, so none ever drops out.
+WEEKLY_DECAY = 0.9
 
 
-def _weekday_forecasts(daily: DataFrame) -> DataFrame:
+def _weekday_forecasts(daily: DataFrame, decay: float) -> DataFrame:
     """Per city and ``weekday``: the forecast, and last week's orders as a baseline.
 
     ``offset`` counts days from the first forecast day, whose ``weekday`` is 0.
@@ -37,14 +37,13 @@ def _weekday_forecasts(daily: DataFrame) -> DataFrame:
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("city", "weekday")
         .agg(
-            F.sum(on_weekday * F.greatest(MEMORY_WEEKS - weeks_ago, F.lit(0))).alias("weighted"),
+            F.sum(on_weekday * F.pow(decay, weeks_ago)).alias("weighted"),
             F.sum(F.when(weeks_ago == 0, on_weekday).otherwise(0)).alias("baseline"),
             F.max(weeks_ago + 1).alias("weeks"),
         )
     )
-    weeks = F.least(across_report(F.max("weeks")), F.lit(MEMORY_WEEKS))
-    # The weights fall by one each week, from MEMORY_WEEKS. Weeks without orders count as zero.
-    total_weight = weeks * (2 * MEMORY_WEEKS + 1 - weeks) / 2
+    # Weeks without orders count as zero.
+    total_weight = (1 - F.pow(decay, across_report(F.max("weeks")))) / (1 - decay)
     volume = F.sum("weighted")
     weekly_orders = volume.over(Window.partitionBy("city")) / total_weight
     weekday_share = share_or_zero(volume.over(Window.partitionBy("weekday")), across_report(volume))
@@ -57,6 +56,7 @@ def forecast_daily_orders(
     customers: DataFrame,
     start: dt.date = FORECAST_START,
     days: int = HORIZON_DAYS,
+    decay: float = WEEKLY_DECAY,
 ) -> DataFrame:
     """Forecast, baseline and actual orders per city for ``days`` days, learned before ``start``."""
     daily = cut_lineage(
@@ -65,7 +65,7 @@ def forecast_daily_orders(
         .agg(F.count("*").alias("orders"))
     )
     return (
-        _weekday_forecasts(daily)
+        _weekday_forecasts(daily, decay)
         .where(F.col("weekday") < days)
         .withColumn("offset", F.explode(F.sequence("weekday", F.lit(days - 1), F.lit(7))))
         .join(daily.where(F.col("offset") >= 0), ["city", "offset"], "left")

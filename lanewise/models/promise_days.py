@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import SECONDS_PER_DAY, seconds_between
 from lanewise.functions.definitions import LANE
+from lanewise.functions.relational import lookup
 from lanewise.models.lane_estimates import (
     CUTOFF,
     OVERALL_LEVEL,
@@ -33,6 +34,9 @@ KEPT_SHARE = 0.9
 # With fewer shipments, a high percentile is too unsteady and the broader level is used.
 MIN_SHIPMENTS = 50
 
+# In the training set, one order weighs at most as much as this many parcels.
+MAX_ORDER_WEIGHT = 10
+
 # Percentiles are rounded up to five minutes.
 STEPS_PER_DAY = 288
 
@@ -45,16 +49,20 @@ def _days_until(moment: str) -> Column:
 def _lane_percentiles(training: DataFrame) -> DataFrame:
     """``padding`` and ``duration`` at every level, read off histograms of short time steps.
 
-    An order counts once on a lane, so that one sent in very many parcels cannot set its promise.
+    Every parcel keeps its own duration. The parcels of a huge order share the weight of
+    :data:`MAX_ORDER_WEIGHT`, so that it cannot set everyone's promise. The ``baseline`` is the
+    plain percentile of all training shipments.
     """
-    actual = F.avg("actual_days")
-    steps = {"padding": actual - F.max("promised_days"), "duration": actual}
+    actual = F.col("actual_days")
+    steps = {"padding": actual - F.col("promised_days"), "duration": actual, "baseline": actual}
+    huge = training.groupBy("order_id").count().where(F.col("count") > MAX_ORDER_WEIGHT)
+    shared = F.when(F.col("measure") != "baseline", MAX_ORDER_WEIGHT / F.col("count"))
     histograms = (
-        training.groupBy("order_id", *LANE)
-        .agg(*[F.ceil(days * STEPS_PER_DAY).alias(name) for name, days in steps.items()])
-        .unpivot(list(LANE), list(steps), "measure", "step")
+        lookup(training, huge, "order_id", "left")
+        .withColumns({name: F.ceil(days * STEPS_PER_DAY) for name, days in steps.items()})
+        .unpivot([*LANE, "count"], list(steps), "measure", "step")
         .where(F.col("step").isNotNull())
-        .transform(at_all_levels, "measure", "step", shipments=F.count("*"))
+        .transform(at_all_levels, "measure", "step", shipments=F.sum(F.coalesce(shared, F.lit(1))))
     )
     histogram = Window.partitionBy("level", *LANE, "measure")
     size, is_overall = F.sum("shipments").over(histogram), F.col("level") == OVERALL_LEVEL
@@ -65,7 +73,7 @@ def _lane_percentiles(training: DataFrame) -> DataFrame:
         .where("is_usable")
         .groupBy("level", *LANE)
         .agg(*[F.min(F.when(F.col("measure") == name, days)).alias(name) for name in steps])
-        .withColumn("baseline", F.when(is_overall, F.col("duration")))
+        .withColumn("baseline", F.when(is_overall, F.col("baseline")))
     )
 
 

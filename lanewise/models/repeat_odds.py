@@ -21,10 +21,6 @@ from lanewise.sources.scratch import cut_lineage
 
 CONTROLS = ("city", "segment")
 
-# Up to this many terms there are at most 125,000 cells, and Newton's method solves them directly.
-# With more, the cells stay in the cluster and MLlib minimises the same loss.
-MAX_NEWTON_TERMS = 500
-
 _INTERCEPT = "intercept"
 _DELAYED = "delayed"
 _RESULT = "term string, customers long, odds_ratio double"
@@ -43,44 +39,13 @@ def _with_terms(cells: DataFrame) -> DataFrame:
     return cells.withColumn("terms", terms).withColumn("terms", F.array_compact("terms"))
 
 
-def _fit_by_newton(cells: DataFrame, terms: list[str]) -> np.ndarray:
-    rows, size = cells.collect(), len(terms)
-    place = {term: at for at, term in enumerate(terms)}
-    # Each cell lists the places of its terms, padded with a spare place whose coefficient stays 0.
-    width = max(len(row.terms) for row in rows)
-    active = np.array([([place[t] for t in row.terms] + [size] * width)[:width] for row in rows])
-    customers, repeated = np.array([(row.customers, row.repeated) for row in rows], dtype=float).T
-    ridge = np.array([0.0] + [1.0] * size)
-
-    def loss(coefficients: np.ndarray) -> float:
-        log_odds = coefficients[active].sum(axis=1)
-        penalty = ridge @ coefficients**2 / 2
-        return customers @ np.logaddexp(0, log_odds) - repeated @ log_odds + penalty
-
-    coefficients = np.zeros(size + 1)
-    for _ in range(100):
-        chance = 1 / (1 + np.exp(-coefficients[active].sum(axis=1)))
-        gradient, curvature = ridge * coefficients, np.diag(ridge)
-        np.add.at(gradient, active, (customers * chance - repeated)[:, None])
-        pairs = (active[:, :, None], active[:, None, :])
-        np.add.at(curvature, pairs, (customers * chance * (1 - chance))[:, None, None])
-        step = np.append(np.linalg.solve(curvature[:size, :size], gradient[:size]), 0)
-        # Only a long step can overshoot. Near the minimum the loss is too flat to compare.
-        while np.abs(step).max() > 0.1 and loss(coefficients - step) > loss(coefficients):
-            step /= 2
-        coefficients -= step
-        if np.abs(step).max() < 1e-10:
-            break
-    return coefficients[:size]
-
-
-def _fit_in_cluster(cells: DataFrame, terms: list[str], customers: int) -> np.ndarray:
+def _fit(cells: DataFrame, terms: list[str], customers: int) -> np.ndarray:
     encoder = CountVectorizerModel.from_vocabulary(terms[1:], "terms", "features")
     outcomes = F.array(F.col("customers") - F.col("repeated"), F.col("repeated"))
     rows = encoder.transform(cells).select("features", F.posexplode(outcomes).alias("label", "n"))
     # MLlib minimises the mean loss, so the penalty is scaled down by the number of customers.
     regression = LogisticRegression(
-        weightCol="n", regParam=1 / customers, standardization=False, maxIter=1000, tol=1e-12
+        weightCol="n", regParam=1 / customers, standardization=False, maxIter=1000, tol=1e-15
     )
     model = regression.fit(rows.where(F.col("n") > 0))
     return np.append(model.intercept, model.coefficients.toArray())
@@ -91,7 +56,6 @@ def repeat_odds_ratios(
     shipments: DataFrame,
     customers: DataFrame,
     days: int = REPEAT_WINDOW_DAYS,
-    max_newton_terms: int = MAX_NEWTON_TERMS,
 ) -> DataFrame:
     """Each term's odds ratio and customers. There are no rows unless both outcomes occur."""
     cells = (
@@ -109,10 +73,7 @@ def repeat_odds_ratios(
 
     totals.setdefault(_DELAYED, (0, 0))
     terms = [_INTERCEPT, *sorted(totals.keys() - {_INTERCEPT})]
-    if len(terms) <= max_newton_terms:
-        coefficients = _fit_by_newton(cells, terms)
-    else:
-        coefficients = _fit_in_cluster(cells, terms, everyone)
+    coefficients = _fit(cells, terms, everyone)
     rows = zip(terms, [totals[term][0] for term in terms], np.exp(coefficients).tolist())
     return small_frame(orders.sparkSession, rows, _RESULT)
 

@@ -9,29 +9,21 @@ system in the lane effects alone, which conjugate gradients solve in a few passe
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.definitions import LANE
-from lanewise.functions.literals import array_literal, small_frame
-from lanewise.functions.relational import lookup
+from lanewise.functions.relational import lookup, union_all
 from lanewise.functions.rounding import share_or_zero
 from lanewise.operators.seller_lanes import sellers_by_lane
 from lanewise.operators.shipments import deliveries, delivery_counts
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.scratch import cut_lineage
-from lanewise.sources.warehouse import Warehouse
 
 # The penalty acts like this many extra observations at the mean, for every seller and lane.
 PENALTY = 25.0
 TOLERANCE = 1e-11
 
-# Up to this many lanes, one number per lane is sent to every task. With more, lanes stay a table.
-MAX_VECTOR_LANES = 100_000
-
 
 def _weight() -> Column:
     """A seller's or a lane's observations, with those that the penalty stands for."""
@@ -54,98 +46,51 @@ def _seller_lanes(items: DataFrame, shipments: DataFrame) -> DataFrame:
     return cells.withColumn("lane", F.to_json(F.struct(*LANE))).drop(*LANE)
 
 
-def _sellers_with_mix(cells: DataFrame, lanes: list[str]) -> DataFrame:
-    """One row per seller, whose ``mix`` has one entry for each lane that they use."""
-    numbers = small_frame(cells.sparkSession, enumerate(lanes), "lane_no int, lane string")
-    mix = F.collect_list(F.struct("lane_no", F.col("delivered_orders").alias("orders")))
-    return cells.join(numbers, "lane").groupBy("seller_id").agg(*_summed_counts(), mix.alias("mix"))
-
+def _sellers_exposed_to(cells: DataFrame, lanes: DataFrame, vector: str) -> DataFrame:
+    """Each seller's counts and ``exposure``: a column of ``lanes`` summed over their deliveries."""
+    exposure = F.sum(F.col("delivered_orders") * F.col(vector)).alias("exposure")
+    exposed = lookup(cells, lanes.select("lane", vector), "lane")
+    return exposed.groupBy("seller_id").agg(*_summed_counts(), exposure)
 
-def _exposure(lane_values: np.ndarray) -> Column:
-    """The sum of a per-lane value over a seller's observations."""
-    values = array_literal(lane_values.tolist(), "double")
-    return F.aggregate("mix", F.lit(0.0), lambda total, on: total + on.orders * values[on.lane_no])
 
-
-def _lane_sums(sellers: DataFrame, seller_value: Column) -> np.ndarray:
-    """The sum of a per-seller value over each lane's observations."""
-    sums = (
-        sellers.select("mix", seller_value.alias("value"))
-        .select("value", F.inline("mix"))
-        .groupBy("lane_no")
-        .agg(F.sum(F.col("value") * F.col("orders")))
-    )
-    return np.array([total for _, total in sorted(sums.collect())])
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve ``multiply(x) = target`` for a positive definite map that is close to ``diagonal``."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    while np.abs(residual / diagonal).max(initial=0) > TOLERANCE:
-        image, energy = multiply(direction), residual @ (residual / diagonal)
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / diagonal + (residual @ (residual / diagonal)) / energy * direction
-    return solution
-
-
-def _fit_with_lane_vector(cells: DataFrame, lanes: DataFrame, mean: float) -> DataFrame:
-    """The sellers with their ``exposure`` to lane effects. No pass shuffles the sellers."""
-    rows = sorted(lanes.select("lane", _weight(), _excess(mean)).collect())
-    weights, excess = (np.array([row[at] for row in rows]) for at in (1, 2))
-    sellers = cut_lineage(_sellers_with_mix(cells, [row.lane for row in rows]))
-    effects = _conjugate_gradients(
-        lambda x: weights * x - _lane_sums(sellers, _exposure(x) / _weight()),
-        target=excess - _lane_sums(sellers, _excess(mean) / _weight()),
-        diagonal=weights,
+def _with_lane_sum(
+    cells: DataFrame, lanes: DataFrame, vector: str, per_seller: Column
+) -> DataFrame:
+    """One pass: ``lanes`` with the ``sum``, over their deliveries, of a value of the seller."""
+    sellers = _sellers_exposed_to(cells, lanes, vector).select(
+        "seller_id", per_seller.alias("value")
     )
-    return sellers.withColumn("exposure", _exposure(effects))
-
-
-def _fit_with_lane_table(cells: DataFrame, lanes: DataFrame, mean: float) -> DataFrame:
-    """The same conjugate gradients, with each vector a column of ``lanes`` and passes as joins."""
+    part = (F.col("delivered_orders") * F.col("value")).alias("sum")
+    rows = union_all([lanes.drop("sum"), lookup(cells, sellers, "seller_id").select("lane", part)])
+    sums = [F.sum(name).alias(name) for name in rows.columns if name != "lane"]
+    return cut_lineage(rows.groupBy("lane").agg(*sums))
 
-    def sellers_exposed_to(state: DataFrame, vector: str) -> DataFrame:
-        exposure = F.sum(F.col("delivered_orders") * F.col(vector)).alias("exposure")
-        exposed = lookup(cells, state.select("lane", vector), "lane")
-        return exposed.groupBy("seller_id").agg(*_summed_counts(), exposure)
-
-    def with_lane_sum(state: DataFrame, vector: str, seller_value: Column) -> DataFrame:
-        values = sellers_exposed_to(state, vector).select("seller_id", seller_value.alias("value"))
-        total = F.sum(F.col("delivered_orders") * F.col("value")).alias("sum")
-        sums = lookup(cells, values, "seller_id").groupBy("lane").agg(total)
-        return Warehouse(cells.sparkSession).publish("step", state.drop("sum").join(sums, "lane"))
 
+def _lane_effects(cells: DataFrame, mean: float) -> DataFrame:
+    """Each lane's ``effect``. Every vector of the conjugate gradients is a column of the lanes."""
     residual, direction = F.col("residual"), F.col("direction")
     scaled, image = residual / _weight(), _weight() * direction - F.col("sum")
-    zeros = lanes.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
-    state = with_lane_sum(zeros, "effect", _excess(mean) / _weight())
-    state, earlier_energy = state.withColumn("residual", _excess(mean) - F.col("sum")), 1.0
+    zeros = {"effect": F.lit(0.0), "direction": F.lit(0.0)}
+    lanes = cells.groupBy("lane").agg(*_summed_counts()).withColumns(zeros)
+    lanes = _with_lane_sum(cells, lanes, "effect", _excess(mean) / _weight())
+    lanes, earlier_energy = lanes.withColumn("residual", _excess(mean) - F.col("sum")), 1.0
     while True:
-        energy, worst = state.agg(F.sum(residual * scaled), F.max(F.abs(scaled))).first()
-        if worst <= TOLERANCE:
-            return sellers_exposed_to(state, "effect")
-        state = state.withColumn("direction", scaled + energy / earlier_energy * direction)
-        state = with_lane_sum(state, "direction", F.col("exposure") / _weight())
-        step, earlier_energy = energy / state.agg(F.sum(direction * image)).first()[0], energy
-        state = state.withColumns(
+        energy, worst = lanes.agg(F.sum(residual * scaled), F.max(F.abs(scaled))).first()
+        if (worst or 0) <= TOLERANCE:
+            return lanes
+        lanes = lanes.withColumn("direction", scaled + energy / earlier_energy * direction)
+        lanes = _with_lane_sum(cells, lanes, "direction", F.col("exposure") / _weight())
+        step, earlier_energy = energy / lanes.agg(F.sum(direction * image)).first()[0], energy
+        lanes = lanes.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
         )
 
 
-def adjusted_seller_rates(
-    items: DataFrame, shipments: DataFrame, max_vector_lanes: int = MAX_VECTOR_LANES
-) -> DataFrame:
+def adjusted_seller_rates(items: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each seller's raw late rate, and the rate that they would have on an average lane."""
     cells = cut_lineage(_seller_lanes(items, shipments))
-    lanes = cut_lineage(cells.groupBy("lane").agg(*_summed_counts()))
-    late_share = share_or_zero(F.sum("delayed_orders"), F.sum("delivered_orders"))
-    lane_count, mean = lanes.agg(F.count("*"), late_share).first()
-    fit = _fit_with_lane_vector if lane_count <= max_vector_lanes else _fit_with_lane_table
-    return fit(cells, lanes, mean).select(
+    (mean,) = cells.agg(share_or_zero(F.sum("delayed_orders"), F.sum("delivered_orders"))).first()
+    return _sellers_exposed_to(cells, _lane_effects(cells, mean), "effect").select(
         "seller_id",
         "delivered_orders",
         (F.col("delayed_orders") / F.col("delivered_orders")).alias("raw_rate"),

@@ -116,16 +116,8 @@ def test_seller_effects_equal_a_dense_ridge_regression(spark, data_dir):
     np.testing.assert_allclose(found.adjusted_rate, mean + effects[: len(found)], atol=1e-9, rtol=0)
 
 
-def test_seller_effects_are_the_same_when_the_lanes_stay_a_table(shop):
-    usual, joined = (
-        table(seller_effects.adjusted_seller_rates(shop.items, shop.shipments, limit), "seller_id")
-        for limit in (100, 0)
-    )
-    pd.testing.assert_frame_equal(usual, joined, rtol=1e-9)
-
-
 @both_marketplaces
-def test_odds_ratios_leave_no_gradient_in_the_penalised_loss(spark, data_dir):
+def test_odds_ratios_equal_a_dense_newton_fit(spark, data_dir):
     people = ask(
         data_dir,
         "SELECT repeats, 1 AS intercept, (delivery_status != 'OnTime')::INT AS delayed, "
@@ -138,18 +130,14 @@ def test_odds_ratios_leave_no_gradient_in_the_penalised_loss(spark, data_dir):
 
     found = table(repeat_odds.repeat_odds_model(spark, data_dir), "term")
     assert found.customers.to_dict() == design.sum().to_dict()
-    weights = np.log(found.odds_ratio)
-    errors = 1 / (1 + np.exp(-(design @ weights))) - people.repeats
-    gradient = design.T @ errors + weights.where(weights.index != "intercept", 0)
-    assert gradient.abs().max() < 1e-8
-
-
-def test_the_odds_model_gives_the_same_answer_when_fitted_in_the_cluster(spark, messy_dir):
-    tables = Marketplace.from_parquet(spark, messy_dir)
-    inputs = (tables.orders, tables.shipments, tables.customers)
-    direct = table(repeat_odds.repeat_odds_ratios(*inputs), "term")
-    distributed = table(repeat_odds.repeat_odds_ratios(*inputs, max_newton_terms=0), "term")
-    pd.testing.assert_frame_equal(direct, distributed, rtol=1e-4)
+    x, ridge = design[found.index].to_numpy(float), np.diag(found.index != "intercept")
+    weights = np.zeros(len(found))
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-(x @ weights)))
+        gradient = x.T @ (chance - people.repeats.to_numpy(float)) + ridge @ weights
+        weights -= np.linalg.solve(x.T * (chance * (1 - chance)) @ x + ridge, gradient)
+    assert np.abs(gradient).max() < 1e-8
+    np.testing.assert_allclose(found.odds_ratio, np.exp(weights), rtol=1e-5)
 
 
 def test_without_a_late_first_order_the_delay_has_no_effect(shop):
@@ -233,6 +221,21 @@ def test_nine_in_ten_later_shipments_keep_the_learned_promise(spark, sample_dir,
     assert stored == [pytest.approx((len(found), coverage, loss, baseline), rel=1e-3)]
 
 
+@pytest.mark.parametrize(("parcels", "huge"), [(1, 0), (2, 0), (3, 0), (1, 3000)])
+def test_promises_hold_however_many_parcels_an_order_has(spark, warehouse, parcels, huge):
+    days = np.random.default_rng(0).exponential(2, 6000)
+    sent = [(n // parcels, taken) for n, taken in enumerate(days.tolist())] + [(-1, 30.0)] * huge
+    delivered = small_frame(spark, sent, "order_id long, actual_days double").withColumns(
+        {"carrier": F.lit("InHouse"), "ship_to_city": F.lit("Alpha"), "promised_days": F.lit(2.0)}
+    )
+    promise_days.train(delivered, warehouse)
+    scored = promise_days.score(delivered, warehouse).first()
+    assert (days <= scored.predicted_days).mean() == pytest.approx(0.9, abs=0.005)
+    assert scored.baseline == pytest.approx(
+        np.quantile([taken for _, taken in sent], 0.9), abs=0.02
+    )
+
+
 def test_repurchases_are_ranked_better_than_by_recency(spark, sample_dir, warehouse):
     people = ask(
         sample_dir,
@@ -263,7 +266,10 @@ def test_nothing_from_after_the_cutoff_leaks_into_a_prediction(spark, messy_dir)
             earlier_orders, customers, items, shipments, warehouse, MESSY_CUTOFF
         )
         daily = forecast.forecast_daily_orders(earlier_orders, customers, MESSY_CUTOFF)
+        promise_days.train_and_score(orders, shipments, warehouse, MESSY_CUTOFF)
+        delivered = promise_days.timed_deliveries(tables.orders, tables.shipments)
         return [
+            table(promise_days.score(delivered, warehouse), "shipment_id").predicted_days,
             table(late, "shipment_id").late_probability,
             table(again, "customer_id").repurchase_probability,
             table(daily, "city", "order_date").forecast_orders,
@@ -349,3 +355,9 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir, warehouse):
     assert (found.forecast_orders >= 0).all() and error < 0.85 * baseline
     evaluation = rows(warehouse.read("daily_orders/evaluation"))
     assert_same_rows(evaluation, [(actual.size, float(error), float(baseline))])
+
+
+def test_orders_of_long_ago_still_count_in_the_forecast(shop):
+    found = forecast.forecast_daily_orders(shop.orders, shop.customers, day("2026-06-01"))
+    totals = dict(rows(found.groupBy("city").sum("forecast_orders")))
+    assert set(totals) == {"Alpha", "Beta"} and min(totals.values()) > 0
