@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.functions.relational import lookup
 from lanewise.operators.running import with_running_sum
 from lanewise.sources.files import Folder
 from lanewise.sources.marketplace import table_path
 from lanewise.sources.schemas import EXPORT_LINES, conform
+from lanewise.sources.scratch import cut_lineage
+
+# A million splits of the usual 128 MB hold over 100 TB. With more, the join shuffles.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 _LINES = "export_lines"
+_SPLIT = ["file_name", "split_start"]
 
 # A file is named after its table, with an optional part number: shipments.csv, shipments_07.csv.gz.
 _FILE_GLOB = "*.csv*"
@@ -44,28 +48,43 @@ def input_digest(spark: SparkSession, input_dir: str) -> str:
 def read_csv_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every line of a folder's CSV files, numbered within its file and across files by name.
 
-    Large files are read in parallel splits. A line's place is its split's offset in the file and
-    then its position in that split, so the numbers do not depend on how the splits are cut.
+    Large files are read in parallel splits. Only each split's line count is shuffled and added up;
+    a line's number is its position in its split plus the lines of the splits before it.
     """
     raw = spark.read.text(input_dir, lineSep="\n", pathGlobFilter=_FILE_GLOB)
     if raw.isEmpty():
         raise FileNotFoundError(f"there are no CSV exports in {input_dir}")
-    text = raw.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    reading_order = [F.asc("file_name"), F.asc("split_start"), F.asc("position")]
-    lines = with_running_sum(text, reading_order, line_id=F.lit(1))
-    files = (
-        lines.groupBy("file_name")
-        .agg(F.min("line_id").alias("header_id"))
-        .withColumn("table_name", F.regexp_extract("file_name", _TABLE_IN_FILE_NAME, 1))
-        .replace(_TABLE_SYNONYMS, subset=["table_name"])
+    # The checkpoint fixes the splits, which Spark might cut otherwise on a second reading.
+    text = cut_lineage(
+        raw.select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id(),
+            "value",
+        ).toDF("file_name", "split_start", "position", "line_text")
     )
+    splits = _split_offsets(text)
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
     return (
-        lookup(lines, files, "file_name")
+        text.join(splits, _SPLIT)
+        .withColumn("line_id", F.col("position") + F.col("shift"))
         .withColumn("line_no", (F.col("line_id") - F.col("header_id") + 1).cast("int"))
         .select(*EXPORT_LINES.names)
     )
+
+
+def _split_offsets(text: DataFrame) -> DataFrame:
+    """Per split: its table, the ``shift`` from position to line id, and its file's first id."""
+    sizes = text.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+    first_id = F.col("last_id") - F.col("lines") + 1
+    return (
+        with_running_sum(sizes, [F.asc(name) for name in _SPLIT], last_id=F.col("lines"))
+        .select(
+            *_SPLIT,
+            F.regexp_extract("file_name", _TABLE_IN_FILE_NAME, 1).alias("table_name"),
+            (first_id - F.col("first")).alias("shift"),
+            F.min(first_id).over(Window.partitionBy("file_name")).alias("header_id"),
+        )
+        .replace(_TABLE_SYNONYMS, subset=["table_name"])
+    )
