@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,6 +99,25 @@ def key_filter(rows: DataFrame, key: str, exact: bool = True) -> KeyFilter:
     return narrow
 
 
+def having_any_key(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large ``table`` that share any one of ``keys`` with a batch, in one scan.
+
+    As in :func:`key_filter`, a batch under :data:`MAX_BROADCAST_KEYS` is broadcast.
+    """
+    size, *ranges = rows.agg(
+        F.count("*"), *[F.array(F.min(key), F.max(key)) for key in keys]
+    ).first()
+    marked = table.where(
+        reduce(or_, (F.col(key).between(*ends) for key, ends in zip(keys, ranges)))
+    )
+    for key in keys:
+        marks = rows.select(key, F.lit(True).alias(f"_has_{key}")).distinct()
+        marked = lookup(
+            marked, F.broadcast(marks) if size <= MAX_BROADCAST_KEYS else marks, key, "left"
+        )
+    return marked.where(F.coalesce(*[f"_has_{key}" for key in keys])).select(*table.columns)
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``version``.
 

@@ -6,6 +6,8 @@ every day that it has applied, so a day that has received more updates since the
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,18 +18,27 @@ from lanewise.sources.warehouse import Notes
 
 
 class Pending(NamedTuple):
-    """A note for each pending day, oldest first, and its updates with that place as ``batch``."""
+    """The pending ``days`` of a ``feed``, oldest first, and in that order a note for each."""
 
+    feed: DataFrame
+    days: list[dt.date]
     notes: dict[str, str]
-    updates: DataFrame
+
+    @property
+    def updates(self) -> DataFrame:
+        return self.feed.where(F.to_date("received_at").isin(self.days))
+
+    def in_steps(self, days: int) -> Iterator[Pending]:
+        """The same days, so many at a time."""
+        notes = list(self.notes.items())
+        for start in range(0, len(self.days), days):
+            step = slice(start, start + days)
+            yield Pending(self.feed, self.days[step], dict(notes[step]))
 
 
 def pending_days(feed: DataFrame, name: str, applied: Notes) -> Pending:
     """The days of the feed called ``name`` that the ``applied`` notes lack, or know otherwise."""
-    received_on = F.to_date("received_at")
     digest = F.concat_ws(":", F.count("*"), F.sum(exact(F.xxhash64("update_id"))))
-    digests = dict(sorted(feed.groupBy(received_on).agg(digest).collect()))
+    digests = dict(sorted(feed.groupBy(F.to_date("received_at")).agg(digest).collect()))
     days = [day for day in digests if applied.get(f"{name} {day}") != digests[day]]
-    place = F.array_position(F.lit(days).cast("array<date>"), received_on) - 1
-    updates = feed.withColumn("batch", place).where(received_on.isin(days))
-    return Pending({f"{name} {day}": digests[day] for day in days}, updates)
+    return Pending(feed, days, {f"{name} {day}": digests[day] for day in days})

@@ -1,80 +1,129 @@
-"""Bring the stored mart up to date with order and shipment changes, without rebuilding it."""
+"""Bring the stored mart up to date with order and shipment changes, without rebuilding it.
+
+An update carries its whole order, and no feed changes order lines. The orders table is therefore
+never read, and lines are read only for orders that are new to the mart. Repeat flags are recounted
+from the mart's own rows.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.relational import key_filter, lookup, union_all
+from lanewise.functions.dates import month_label
+from lanewise.functions.definitions import REPEAT_MIN_DELIVERED, flag
+from lanewise.functions.relational import (
+    having_any_key,
+    having_key,
+    key_filter,
+    latest_per_key,
+    lookup,
+    union_all,
+)
 from lanewise.jobs.feeds import pending_days
 from lanewise.jobs.mart import MART, publish_mart
-from lanewise.operators.changes import apply_feed, row_changes
-from lanewise.operators.mart import customer_profiles, mart_rows
+from lanewise.operators.changes import VERSION, apply_feed, row_changes
+from lanewise.operators.mart import (
+    customer_cities,
+    order_rows,
+    with_basket,
+    with_customer,
+    with_shipment,
+)
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.scratch import cut_lineage
-from lanewise.sources.warehouse import StoredTable, Warehouse
+from lanewise.sources.warehouse import Warehouse
 
 MART_CHANGES = "order_mart_changes"
 
 
-def touched_orders(
-    tables: Marketplace, order_updates: DataFrame, shipment_updates: DataFrame
+def mart_changes(
+    mart: DataFrame, tables: Marketplace, order_updates: DataFrame, shipment_updates: DataFrame
 ) -> DataFrame:
-    """The orders that were updated, and all to which an updated shipment has ever belonged."""
-    versions = union_all([tables.shipments, tables.shipment_updates])
-    holders = key_filter(shipment_updates, "shipment_id")(versions)
-    return union_all(rows.select("order_id") for rows in (order_updates, holders)).distinct()
+    """How the mart must change for the orders and shipments of some updates to be current."""
+    order_versions = key_filter(order_updates, "order_id")(tables.order_updates)
+    orders = cut_lineage(order_rows(latest_per_key(order_versions, ["order_id"], VERSION)))
+    resent = key_filter(shipment_updates, "shipment_id")(tables.shipment_updates)
+    named = cut_lineage(
+        union_all(
+            [orders.select("order_id", "customer_id"), resent.select("order_id", "shipment_id")]
+        )
+    )
+    parcels = _affected(tables.shipments, named, named, "shipment_id", "order_id")
+    touched = union_all([named, parcels.select("order_id")])
+    before = _affected(mart, touched, orders, "order_id", "customer_id")
+
+    others = before.join(orders, "order_id", "left_anti")
+    rows = cut_lineage(union_all([others, _updated_rows(orders, before, tables)]))
+    shipments = apply_feed(parcels, tables.shipment_updates, "shipment_id")
+    owners = union_all([orders, having_key(before, orders, "order_id")])
+    after = _reflagged(
+        _reshipped(rows, touched, shipments), having_key(rows, owners, "customer_id")
+    )
+    return row_changes(before, after, "order_id")
 
 
-def mart_changes(mart: StoredTable, tables: Marketplace, touched: DataFrame) -> DataFrame:
-    """How the mart must change for the ``touched`` orders to reflect both feeds.
+def _affected(
+    table: DataFrame, keys: DataFrame, moving: DataFrame, member: str, group: str
+) -> DataFrame:
+    """The rows whose ``member`` or ``group`` is in ``keys``, and groups that ``moving`` ones leave.
 
-    Those orders are rebuilt. Their customers, past and present, get their repeat flag recounted,
-    and where it flips, so do the flags on their other orders. Every large input is cut down to
-    these orders or customers before anything else is done with it.
+    A shipment rarely moves to another order, or an order to another customer. Unless one does, the
+    table is scanned once.
     """
-    of_touched = key_filter(touched, "order_id")
-    before = cut_lineage(mart.read(of_touched))
-    orders = apply_feed(of_touched(tables.orders), of_touched(tables.order_updates), "order_id")
-    shipments = apply_feed(of_touched(tables.shipments), tables.shipment_updates, "shipment_id")
-
-    owners = union_all(rows.select("customer_id") for rows in (before, orders)).distinct()
-    of_owners = key_filter(cut_lineage(owners), "customer_id")
-    histories = of_owners(apply_feed(of_owners(tables.orders), tables.order_updates, "order_id"))
-    profiles = cut_lineage(customer_profiles(of_owners(tables.customers), histories))
-
-    rebuilt = mart_rows(orders, profiles, of_touched(tables.items), tables.products, shipments)
-    flags = profiles.select("customer_id", F.col("is_repeat_customer").alias("flag"))
-    reflagged = (
-        lookup(of_owners(mart.read()), flags, "customer_id")
-        .where(F.col("flag") != F.col("is_repeat_customer"))
-        .join(touched, "order_id", "left_anti")
-        .withColumns({"is_repeat_customer": F.col("flag"), "change_type": F.lit("updated")})
-        .drop("flag")
+    found = cut_lineage(having_any_key(table, keys, member, group))
+    left = having_key(found, moving, member).select(group).distinct()
+    rest = key_filter(left.subtract(keys.select(group).distinct()), group)(table)
+    return found.unionByName(lookup(rest, keys.select(member).distinct(), member, "left_anti"))
+
+
+def _updated_rows(orders: DataFrame, before: DataFrame, tables: Marketplace) -> DataFrame:
+    """The updated orders of known customers, with all but their shipment and repeat flag."""
+    cities = customer_cities(key_filter(orders, "customer_id")(tables.customers))
+    placed = cut_lineage(
+        with_customer(orders, cities).withColumn("month", month_label("created_at"))
     )
-    return row_changes(before, rebuilt, "order_id").unionByName(reflagged)
+    new = placed.join(before, "order_id", "left_anti")
+    priced = with_basket(new, key_filter(new, "order_id")(tables.items), tables.products)
+    return placed.join(before.select("order_id", "gmv", "category"), "order_id").unionByName(priced)
+
+
+def _reshipped(rows: DataFrame, touched: DataFrame, shipments: DataFrame) -> DataFrame:
+    ids = touched.select("order_id").distinct()
+    stale = rows.join(ids, "order_id", "left_semi").drop("carrier", "has_outcome", "is_delayed")
+    return rows.join(ids, "order_id", "left_anti").unionByName(with_shipment(stale, shipments))
+
+
+def _reflagged(rows: DataFrame, histories: DataFrame) -> DataFrame:
+    """Recount the flag of the customers for whom ``histories`` holds every order."""
+    repeats = flag(F.sum("is_delivered") >= REPEAT_MIN_DELIVERED).alias("flag")
+    flagged = lookup(rows, histories.groupBy("customer_id").agg(repeats), "customer_id", "left")
+    return flagged.withColumn("is_repeat_customer", F.coalesce("flag", "is_repeat_customer"))
 
 
 def refresh_mart(tables: Marketplace, warehouse: Warehouse) -> DataFrame:
     """Merge the feeds' pending days into the stored mart in one commit, and return the changes.
 
-    The feeds must hold all updates since the snapshot, including those already applied.
+    The feeds must hold all updates since the snapshot, including those already applied. If none is
+    pending, nothing is written and the changes are still those of the last refresh.
     """
     mart = warehouse.table(MART)
     orders = pending_days(tables.order_updates, "order_updates", mart.notes)
     shipments = pending_days(tables.shipment_updates, "shipment_updates", mart.notes)
-    touched = cut_lineage(touched_orders(tables, orders.updates, shipments.updates))
-    changes = warehouse.publish(MART_CHANGES, mart_changes(mart, tables, touched))
-    if applied := orders.notes | shipments.notes:
-        deleted = F.col("change_type") == "deleted"
-        mart.upsert(changes.where(~deleted), ["order_id"], changes.where(deleted), applied)
+    pending = orders.notes | shipments.notes
+    if mart.notes and not pending:
+        return warehouse.read(MART_CHANGES)
+    found = mart_changes(mart.read(), tables, orders.updates, shipments.updates)
+    changes, deleted = warehouse.publish(MART_CHANGES, found), F.col("change_type") == "deleted"
+    if pending:
+        mart.upsert(changes.where(~deleted), ["order_id"], changes.where(deleted), pending)
     return changes
 
 
 def mart_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the stored mart, and return it with what this run did to each row.
+    """Refresh the stored mart, and return it with what the latest refresh did to each row.
 
     If no mart is stored yet, it is first built from the snapshot.
     """

@@ -3,39 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanewise.functions.relational import key_filter
 from lanewise.jobs.feeds import pending_days
 from lanewise.operators.changes import advancing_updates, unversioned
-from lanewise.sources.marketplace import Marketplace
+from lanewise.sources.marketplace import CURRENT_ORDERS, Marketplace
 from lanewise.sources.warehouse import StoredTable, Warehouse
 
-CURRENT_ORDERS = "current_orders"
+# How much of a backlog is applied at once, and so the most that a stop can cost.
+DAYS_PER_COMMIT = 60
 
 
-def merge_order_updates(table: StoredTable, updates: DataFrame) -> None:
-    """Apply the pending days, oldest first. Each is committed together with its record.
+def merge_order_updates(
+    table: StoredTable, updates: DataFrame, days_per_commit: int = DAYS_PER_COMMIT
+) -> None:
+    """Apply the pending days, oldest first, and commit their record together with their rows.
 
-    Only changed orders are written, and catching up on many days takes a single pass.
+    Any update beats the snapshot, so only earlier updates are read, and only changes are written.
     """
-    pending = pending_days(updates, "order_updates", table.notes)
-    if not pending.notes:
-        return
-    stored = table.read(key_filter(pending.updates, "order_id"))
-    table.upsert_batches(
-        advancing_updates(stored, pending.updates, "order_id", "batch"),
-        key=["order_id"],
-        batch=F.col("batch"),
-        notes=[{day: digest} for day, digest in pending.notes.items()],
-    )
-
-
-def orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    for step in pending_days(updates, "order_updates", table.notes).in_steps(days_per_commit):
+        stored = key_filter(step.updates, "order_id")(table.upserted())
+        changes = advancing_updates(stored, step.updates, "order_id")
+        table.upsert(changes, ["order_id"], notes=step.notes)
+
+
+def orders_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days_per_commit: int = DAYS_PER_COMMIT,
+) -> DataFrame:
     """Bring the stored orders up to date, starting from the snapshot, and return them."""
     tables = Marketplace.from_parquet(spark, data_dir)
     table = Warehouse(spark, output_dir).table(CURRENT_ORDERS)
     if not table.exists:
         table.replace(unversioned(tables.orders))
-    merge_order_updates(table, tables.order_updates)
+    merge_order_updates(table, tables.order_updates, days_per_commit)
     return table.read()

@@ -6,7 +6,7 @@ nulls overwrite too, and any update beats the snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.relational import latest_per_key, lookup
@@ -28,17 +28,12 @@ def apply_feed(snapshot: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(latest.select(*snapshot.columns))
 
 
-def advancing_updates(stored: DataFrame, updates: DataFrame, key: str, batch: str) -> DataFrame:
-    """Per key and ``batch``, the update that beats the stored row and all earlier batches.
-
-    Writing these batch by batch never puts an older version over a newer one.
-    """
+def advancing_updates(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Each key's latest update, unless the ``stored`` row has that version or a newer one."""
     version = F.struct(*VERSION)
-    earlier = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        latest_per_key(updates.select(*stored.columns, batch), [key, batch], VERSION)
+        latest_per_key(updates.select(*stored.columns), [key], VERSION)
         .join(stored.select(key, version.alias("to_beat")), key, "left")
-        .withColumn("to_beat", F.greatest("to_beat", F.max(version).over(earlier)))
         .where(F.col("to_beat").isNull() | (version > F.col("to_beat")))
         .drop("to_beat")
     )

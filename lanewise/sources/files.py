@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,10 +32,6 @@ class Folder:
         entries = self._system.listStatus(self._at(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, name: str) -> int:
-        """Bytes in a file, or in all files below a subfolder."""
-        return self._system.getContentSummary(self._at(name)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:
@@ -54,6 +51,16 @@ class Folder:
             raise FileExistsError(self / name)
 
 
+def parquet_footer(spark: SparkSession, uri: str):
+    """The Parquet schema of one file, as a Java object."""
+    java = partial(getattr, spark._jvm)
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(uri))
+    skipping = java("org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path, skipping)
+    return footer.getFileMetaData().getSchema()
+
+
 class CommitLog:
     """Numbered JSON records under ``<path>/_commits``, of which the newest one counts.
 

@@ -4,19 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cache, partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.session import concurrently
+from lanewise.sources.files import Folder, parquet_footer
 from lanewise.sources.schemas import BASE_TABLES, INPUTS, conform
 from lanewise.sources.warehouse import Warehouse
 
+CURRENT_ORDERS = "current_orders"
+CURRENT_SHIPMENTS = "current_shipments"
+
+# The stored tables that keep an input up to date with its change feed.
+_CURRENT = {"market_orders": CURRENT_ORDERS, "shipments": CURRENT_SHIPMENTS}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder keeps the table ``name``, as one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
+def read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A folder's Parquet table with its declared schema. A missing column is a ``SchemaError``.
+
+    Spark would read such a column as nulls, and inferring the schema would start a job for every
+    table of every query. So the footers of the first and the last file are looked at directly.
+    """
+    rows = spark.read.schema(INPUTS[name]).parquet(table_path(data_dir, name))
+    files = rows._jdf.inputFiles()
+    for file in {files[0], files[-1]} if len(files) else ():
+        if not all(map(parquet_footer(spark, file).containsField, INPUTS[name].names)):
+            conform(spark.read.parquet(unquote(file)), name)
+    return rows
+
+
+def _find_table(spark: SparkSession, folders: Sequence[str], name: str) -> DataFrame:
+    for folder in folders:
+        if Folder(spark, table_path(folder, name)).exists():
+            return read_files(spark, folder, name)
+        for stored_name in (_CURRENT.get(name, name), name):
+            table = Warehouse(spark, folder).table(stored_name)
+            if table.exists:
+                return conform(table.read(), name)
+    raise FileNotFoundError(f"there is no table {name} in {' or '.join(folders)}")
+
+
 class Marketplace:
     """The input tables, each opened on first use through ``read(name)``."""
 
@@ -24,16 +57,24 @@ class Marketplace:
         self.table = cache(read)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> Marketplace:
-        """Read with the declared schemas, which starts no Spark job."""
-        return cls(lambda name: spark.read.schema(INPUTS[name]).parquet(table_path(data_dir, name)))
+    def from_parquet(cls, spark: SparkSession, data_dir: str | Sequence[str]) -> Marketplace:
+        """Take each table from the folder, or from the first of several folders, that has it.
+
+        A folder may hold it as ``<name>.parquet``, or as a table that a job has stored there.
+        Stored orders and shipments are the current ones, if updates have been applied.
+        """
+        return cls(
+            partial(_find_table, spark, [data_dir] if isinstance(data_dir, str) else data_dir)
+        )
 
     @classmethod
     def checked(cls, spark: SparkSession, data_dir: str, names: Sequence[str]) -> Marketplace:
-        """Open the named tables now, and fail unless their files have the declared columns."""
+        """Open the named tables now, and fail unless they have the declared columns and types."""
 
         def check(name: str) -> DataFrame:
-            return conform(spark.read.parquet(table_path(data_dir, name)), name)
+            if Folder(spark, table_path(data_dir, name)).exists():
+                return conform(spark.read.parquet(table_path(data_dir, name)), name)
+            return _find_table(spark, [data_dir], name)
 
         tables = concurrently(spark, [partial(check, name) for name in names])
         return cls(dict(zip(names, tables)).__getitem__)
@@ -58,6 +99,12 @@ class Marketplace:
         """Read the tables that a CSV load has stored."""
         return cls(lambda name: conform(warehouse.read(name), name))
 
+    def replacing(self, **tables: DataFrame) -> Marketplace:
+        """The same marketplace with other rows in the named tables."""
+        return Marketplace(
+            lambda name: conform(tables[name], name) if name in tables else self.table(name)
+        )
+
     def base_tables(self) -> dict[str, DataFrame]:
         """The six tables of the snapshot, by name."""
         return {name: self.table(name) for name in BASE_TABLES}

@@ -12,11 +12,11 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanewise.functions.relational import KeyFilter, latest_per_key
+from lanewise.functions.relational import latest_per_key
 from lanewise.sources.files import CommitLog, Folder
 from lanewise.sources.scratch import fresh_folder
 
@@ -28,10 +28,6 @@ _COMMIT = "commit_number"
 _DELETED = "is_deleted"
 
 
-def _all_keys(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 class StoredTable:
     """A table as of the moment it was opened, plus whatever is written through this object.
 
@@ -77,21 +73,21 @@ class StoredTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._log.record["schema"])
 
-    def read(self, narrow: KeyFilter = _all_keys) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame.
-
-        ``narrow`` may keep only certain keys. It runs before changes are merged in, so looking up
-        a few keys shuffles none of the other rows.
-        """
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change the returned DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        first, later = self._folders[:1], self._folders[1:]
-        if not (self._key and later):
-            return narrow(self._scan(self._folders, self._schema))
-        changes = self._net_changes(later, narrow)
-        untouched = narrow(self._scan(first, self._schema)).join(changes, self._key, "left_anti")
-        current = untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED))
-        return current.select(*self._schema.names)
+        if not self._key:
+            return self._scan(self._folders, self._schema)
+        start = self._scan(self._folders[:1], self._schema)
+        untouched = start.join(self._latest_changes(), self._key, "left_anti")
+        return self.upserted().unionByName(untouched)
+
+    def upserted(self) -> DataFrame:
+        """Those current rows that came from upserts. The last full write is not opened."""
+        if not self._key:
+            return self.read().limit(0)
+        return self._latest_changes().where(~F.col(_DELETED)).select(*self._schema.names)
 
     def replace(
         self,
@@ -113,10 +109,8 @@ class StoredTable:
         """Add ``rows``. The first write sets the table's columns and partitioning."""
         if not self.exists:
             self.replace(rows, partition_by, notes)
-            return
-        folder = self._write(rows.to(self._schema), self._partition_by)
-        self._commit([*self._folders, folder], notes)
-        self._fold_small_folders()
+        else:
+            self._add(rows.to(self._schema), self._partition_by, notes, key=[])
 
     def upsert(
         self,
@@ -135,81 +129,38 @@ class StoredTable:
         if deleted is not None:
             gone = deleted.select(*key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._commit([*self._folders, self._write_changes(changes)], notes, key=list(key))
-        self._fold_small_folders()
-
-    def upsert_batches(
-        self, rows: DataFrame, key: Sequence[str], batch: Column, notes: Sequence[Notes]
-    ) -> None:
-        """Upsert a series of batches that one Spark job writes, and commit each by itself.
-
-        ``batch`` gives a row's position in ``notes``. A key may occur once per batch.
-        """
-        numbered = rows.select(
-            *self._schema.names,
-            F.lit(False).alias(_DELETED),
-            (batch + self.version + 1).alias(_COMMIT),
-        )
-        parent = self._write(numbered.hint("rebalance", _COMMIT), [_COMMIT])
-        for batch_notes in notes:
-            folder = f"{parent}/{_COMMIT}={self.version + 1}"
-            written = [folder] if self._root.exists(folder) else []
-            self._commit([*self._folders, *written], batch_notes, key=list(key))
-        self._fold_small_folders()
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that reads have nothing to merge."""
-        rows = self.read().hint("rebalance", *self._partition_by)
-        self.replace(rows, self._partition_by, self.notes)
+        numbered = changes.withColumn(_COMMIT, F.lit(self.version + 1).cast("long"))
+        # Rebalancing sizes the files, so that a few changes do not leave one file per task.
+        self._add(numbered.hint("rebalance"), [], notes, list(key))
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and unfinished writes, which the current rows do not need."""
-        used = {folder.split("/")[0] for folder in self._folders}
         written = [name for name in self._root.names() if name.startswith("write=")]
-        return [self._root / name for name in written if name not in used]
+        return [self._root / name for name in written if name not in self._folders]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[self._root / folder for folder in folders]).select(*schema.names)
 
-    def _net_changes(self, folders: Sequence[str], narrow: KeyFilter = _all_keys) -> DataFrame:
+    def _latest_changes(self) -> DataFrame:
         schema = self._schema.add(_DELETED, "boolean").add(_COMMIT, "long")
-        changes = narrow(self._scan(folders, schema))
-        if len(folders) > 1:
-            changes = latest_per_key(changes, self._key, [_COMMIT])
-        return changes.drop(_COMMIT)
+        return latest_per_key(self._scan(self._folders[1:], schema), self._key, [_COMMIT])
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str], below: str = "") -> str:
-        folder = f"write={self.version + 1}-{uuid.uuid4().hex}{below}"
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = f"write={self.version + 1}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(self._root / folder)
         return folder
 
-    def _write_changes(self, changes: DataFrame) -> str:
-        # Rebalancing sizes the files, so that a few changes do not leave one file per task.
-        return self._write(changes.hint("rebalance"), (), below=f"/{_COMMIT}={self.version + 1}")
-
-    def _commit(self, folders: list[str], notes: Notes | None, **layout: Any) -> None:
-        self._log.commit(folders=folders, notes={**self.notes, **(notes or {})}, **layout)
-
-    def _fold_small_folders(self) -> None:
-        """Keep reads cheap by rewriting the newest folders as one when there are too many.
-
-        A folder joins in only if those after it hold as many bytes as it does, so a row is
-        rewritten a logarithmic number of times however many small batches follow it.
-        """
-        if len(self._folders) <= self._max_folders:
-            return
-        sizes = [self._root.size(folder) for folder in self._folders]
-        outgrown = [at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])]
-        start = min(outgrown, default=len(sizes) - 2)
-        kept, folded = self._folders[:start], self._folders[start:]
-        if not kept:
-            self.compact()
-        elif self._key:
-            self._commit([*kept, self._write_changes(self._net_changes(folded))], None)
-        else:
-            rows = self._scan(folded, self._schema).hint("rebalance", *self._partition_by)
-            self._commit([*kept, self._write(rows, self._partition_by)], None)
+    def _add(
+        self, rows: DataFrame, partition_by: list[str], notes: Notes | None, key: list[str]
+    ) -> None:
+        """Commit one more folder. If that would be too many, it takes in all but the first."""
+        kept = self._folders
+        if len(kept) >= self._max_folders:
+            earlier, kept = self._scan(kept[1:], rows.schema), kept[:1]
+            rows = rows.unionByName(earlier).hint("rebalance", *partition_by)
+        folders = [*kept, self._write(rows, partition_by)]
+        self._log.commit(folders=folders, notes={**self.notes, **(notes or {})}, key=key)
 
 
 class Warehouse:

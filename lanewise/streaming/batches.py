@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.literals import small_frame
 from lanewise.session import defaults
+from lanewise.sources.files import Folder
+from lanewise.sources.marketplace import read_files, table_path
 from lanewise.sources.schemas import INPUTS
 from lanewise.sources.warehouse import Notes, StoredTable, Warehouse
 
@@ -38,7 +40,12 @@ _STREAM_SETTINGS = {
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The table ``name`` as a stream of its Parquet files, with the declared schema."""
+    """The table ``name`` as a stream of its Parquet files, with the declared schema.
+
+    If the files that are there already lack a column, this raises ``SchemaError``.
+    """
+    if Folder(spark, table_path(data_dir, name)).exists():
+        read_files(spark, data_dir, name)
     return (
         spark.readStream.schema(INPUTS[name])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -77,12 +84,12 @@ class Batch:
         self,
         table: StoredTable,
         rows: DataFrame,
-        key: str,
+        *key: str,
         deleted: DataFrame | None = None,
         **notes: str | None,
     ) -> None:
         if self.is_new_to(table):
-            table.upsert(rows, [key], deleted, {**self.notes, **notes})
+            table.upsert(rows, key, deleted, {**self.notes, **notes})
 
 
 def run_stream(

@@ -42,10 +42,14 @@ _FILE = ("table_name", "file_name")
 def _rivals(accepted: DataFrame, history: DataFrame) -> DataFrame:
     """The stored lines that claim an id of the batch. Only each table's range of ids is read."""
     ranges = accepted.groupBy("table_name").agg(F.min("record_id"), F.max("record_id")).collect()
-    nearby = [F.col("record_id").between(low, high) for _, low, high in ranges]
+    nearby = [
+        (F.col("table_name") == name) & F.col("record_id").between(low, high)
+        for name, low, high in ranges
+    ]
     candidates = history.where(reduce(operator.or_, nearby, F.lit(False)))
     ids = accepted.select(*RECORD_KEY).distinct()
-    return cut_lineage(lookup(candidates, ids, RECORD_KEY, "left_semi"))
+    rivals = lookup(candidates, ids, RECORD_KEY, "left_semi")
+    return cut_lineage(check_lines(rivals.drop("record_id")))
 
 
 def _verdicts(checked: DataFrame, history: DataFrame | None) -> DataFrame:
@@ -82,7 +86,8 @@ def _store_ledger(batch: Batch, checked: DataFrame) -> None:
         F.count_if(outcome != HEADER).alias("records"),
         *[F.count_if(outcome == name).alias(name) for name in (ACCEPTED, *FAULTS)],
     )
-    batch.replace(ledger, added_to(ledger, increments, _FILE))
+    totals = added_to(ledger, increments, _FILE).join(increments, list(_FILE), "left_semi")
+    batch.upsert(ledger, totals, *_FILE)
 
 
 def load_lines(batch: Batch) -> None:
@@ -98,7 +103,8 @@ def load_lines(batch: Batch) -> None:
         partial(_store_ledger, batch, checked),
     ]
     concurrently(batch.warehouse.spark, writes)
-    batch.append(history, checked.where(F.col("outcome") == ACCEPTED))
+    accepted = checked.where(F.col("outcome") == ACCEPTED).select(*batch.rows.columns, "record_id")
+    batch.append(history, accepted, partition_by=["table_name"])
 
 
 def stream_csv_ingest(

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.functions.definitions import CANCELLED, is_completed, is_past_promise
-from lanewise.functions.relational import union_all
-from lanewise.sources.warehouse import Warehouse
+from lanewise.functions.relational import key_filter, union_all
+from lanewise.sources.warehouse import StoredTable, Warehouse
 from lanewise.streaming.batches import Batch, read_stream, run_stream, stateful
 
 BREACHES = "promise_breaches"
@@ -59,7 +59,7 @@ def check_promises(batch: Batch) -> None:
     newest = F.greatest(F.max("ordered_on"), F.lit(day_before).cast("date"))
     day = batch.rows.agg(newest.cast("string")).first()[0]
 
-    orders = batch.rows.where(F.col("promised_delivery_date").isNotNull())
+    orders = changed = batch.rows.where(F.col("promised_delivery_date").isNotNull())
     if watched.exists and day != day_before:
         orders = orders.unionByName(watched.read().join(orders, "order_id", "left_anti"))
 
@@ -68,10 +68,16 @@ def check_promises(batch: Batch) -> None:
     is_kept = is_completed() & ~is_past_promise()
     is_settled = is_kept | (is_completed() & is_due)
     broken = _breach_rows(orders.where(is_due & ~is_kept), today)
-    batch.upsert(breaches, broken, "order_id", deleted=orders.where(is_due & is_kept))
-    batch.upsert(
-        watched, orders.where(~is_settled), "order_id", deleted=orders.where(is_settled), today=day
-    )
+    withdrawn = _stored_among(orders.where(is_due & is_kept), breaches)
+    batch.upsert(breaches, broken, "order_id", deleted=withdrawn)
+    closed = _stored_among(orders.where(is_settled), watched)
+    still_open = changed.where(~is_settled)
+    batch.upsert(watched, still_open, "order_id", deleted=closed, today=day)
+
+
+def _stored_among(orders: DataFrame, table: StoredTable) -> DataFrame | None:
+    """Those of the orders that the table holds. Most were never in it, and need no deleting."""
+    return key_filter(orders, "order_id")(table.read()) if table.exists else None
 
 
 def stream_promise_breaches(

@@ -1,73 +1,84 @@
 """Track each customer's delivered orders, and record when they become a repeat customer.
 
-A customer's stored row is their whole state: a count and their two earliest orders.
+A customer's whole state is a count and their two earliest orders. It lives in Spark's state store,
+so a batch touches only its own customers and reads no stored table. No built-in aggregate keeps a
+second-smallest value, so the two steps are pandas functions. They are defined where they are used,
+which sends them along with the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from lanewise.functions.definitions import flag, is_delivered
-from lanewise.functions.relational import key_filter, union_all
 from lanewise.sources.warehouse import Warehouse
-from lanewise.streaming.batches import Batch, read_stream, run_stream
+from lanewise.streaming.batches import Batch, read_stream, run_stream, stateful
 
 REPEAT_CUSTOMERS = "repeat_customers"
 
+# Times are held as text, which sorts as they do and has no time zone to convert.
+_STATE = "delivered_orders long, times array<string>, order_ids array<long>"
+_UPDATE = (
+    "customer_id long, delivered_orders long, "
+    "first_order_id long, first_time string, second_id long, second_time string"
+)
+
 
-def _remembered_orders(stored: DataFrame) -> DataFrame:
-    """Stored rows as the orders that they remember. The first one carries the whole count."""
+def _two_earliest(orders: DataFrame) -> DataFrame:
+    """Ahead of the shuffle, cut a batch's orders to two a customer. ``weight`` keeps the count."""
 
-    def order(order_id: str, created_at: str, weight: Column) -> Column:
-        return F.struct(
-            F.col(order_id).alias("order_id"),
-            F.col(created_at).alias("created_at"),
-            weight.cast("long").alias("weight"),
-        )
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            customers = batch.sort_values(["time", "order_id"]).groupby("customer_id")
+            weight = customers["order_id"].transform("size") * (customers.cumcount() == 0)
+            yield customers.head(2).assign(weight=weight)
 
-    remembered = F.array(
-        order("first_order_id", "first_order_at", F.col("delivered_orders")),
-        order("repeat_order_id", "repeat_since", F.lit(0)),
+    narrow = orders.select(
+        "customer_id", F.col("created_at").cast("string").alias("time"), "order_id"
     )
-    return stored.select("customer_id", F.inline(remembered)).where(F.col("order_id").isNotNull())
+    return narrow.mapInPandas(reduce, "customer_id long, time string, order_id long, weight long")
 
 
 def customer_states(orders: DataFrame) -> DataFrame:
-    """One row per customer from weighted orders.
-
-    Spark applies the limit on the row number before the shuffle as well as after it, so each task
-    sends on at most two orders of a customer.
-    """
-
-    def nth(place: int, column: str) -> Column:
-        return F.max(F.when(F.col("place") == place, F.col(column)))
-
-    by_time = Window.partitionBy("customer_id").orderBy("created_at", "order_id")
-    earliest = (
-        orders.withColumn("place", F.row_number().over(by_time))
-        .where(F.col("place") <= 2)
-        .groupBy("customer_id")
-        .agg(
-            nth(1, "order_id").alias("first_order_id"),
-            nth(1, "created_at").alias("first_order_at"),
-            nth(2, "order_id").alias("repeat_order_id"),
-            nth(2, "created_at").alias("repeat_since"),
-            flag(F.count("*") == 2).alias("is_repeat_customer"),
-        )
+    """From a stream of orders, the new row of each customer who has one in the micro-batch."""
+    names = StructType.fromDDL(_UPDATE).names
+
+    def update(
+        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        count, times, ids = state.getOption or (0, [], [])
+        for part in parts:
+            count += sum(part["weight"].tolist())
+            both = zip(times + part["time"].tolist(), ids + part["order_id"].tolist())
+            times, ids = map(list, zip(*sorted(both)[:2]))
+        state.update((count, times, ids))
+        yield pd.DataFrame([(*key, count, ids[0], times[0], ids[-1], times[-1])], columns=names)
+
+    customers = _two_earliest(orders).groupBy("customer_id")
+    states = customers.applyInPandasWithState(
+        update, _UPDATE, _STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    repeats = F.col("delivered_orders") > 1
+    return states.select(
+        "customer_id",
+        "delivered_orders",
+        "first_order_id",
+        F.col("first_time").cast("timestamp_ntz").alias("first_order_at"),
+        F.when(repeats, F.col("second_id")).alias("repeat_order_id"),
+        F.when(repeats, F.col("second_time").cast("timestamp_ntz")).alias("repeat_since"),
+        flag(repeats).alias("is_repeat_customer"),
     )
-    counts = orders.groupBy("customer_id").agg(F.sum("weight").alias("delivered_orders"))
-    return counts.join(earliest, "customer_id")
 
 
-def add_delivered_orders(batch: Batch) -> None:
+def store_customers(batch: Batch) -> None:
     """Rewrite the rows of just those customers who have an order in the batch."""
-    table = batch.warehouse.table(REPEAT_CUSTOMERS)
-    orders = batch.rows.select("customer_id", "order_id", "created_at", F.lit(1).alias("weight"))
-    if table.exists:
-        stored = table.read(key_filter(orders, "customer_id"))
-        orders = union_all([orders, _remembered_orders(stored)])
-    batch.upsert(table, customer_states(orders), "customer_id")
+    batch.upsert(batch.warehouse.table(REPEAT_CUSTOMERS), batch.rows, "customer_id")
 
 
 def stream_repeat_customers(
@@ -75,6 +86,6 @@ def stream_repeat_customers(
 ) -> DataFrame:
     """Stream orders into one current row per customer with a delivered order, and return those."""
     warehouse = Warehouse(spark, output_dir)
-    delivered = read_stream(spark, data_dir, "market_orders").where(is_delivered())
-    run_stream(REPEAT_CUSTOMERS, delivered, add_delivered_orders, warehouse, every)
+    states = customer_states(read_stream(spark, data_dir, "market_orders").where(is_delivered()))
+    run_stream(REPEAT_CUSTOMERS, states, stateful(store_customers), warehouse, every)
     return warehouse.read(REPEAT_CUSTOMERS)

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.relational import key_filter
 from lanewise.operators.changes import VERSION, unversioned
-from lanewise.sources.marketplace import Marketplace
+from lanewise.sources.marketplace import CURRENT_SHIPMENTS, Marketplace
 from lanewise.sources.schemas import SHIPMENTS
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.batches import Batch, cached, read_stream, run_stream
 
-CURRENT_SHIPMENTS = "current_shipments"
 APPLIED_UPDATES = "state/shipment_update_ids"
 
 
@@ -29,15 +28,18 @@ def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def apply_updates(batch: Batch) -> None:
-    """Upsert the updates that have not been seen before, and remember their ids."""
+    """Upsert the updates that have not been seen before, and remember their ids.
+
+    Any update beats the snapshot, so only shipments that were updated before are read.
+    """
     table = batch.warehouse.table(CURRENT_SHIPMENTS)
     applied = batch.warehouse.table(APPLIED_UPDATES)
     unseen = batch.rows.select(*SHIPMENTS.names, *VERSION).distinct()
     if applied.exists:
-        seen = applied.read(key_filter(batch.rows, "update_id", exact=False))
+        seen = key_filter(batch.rows, "update_id", exact=False)(applied.read())
         unseen = unseen.join(seen, "update_id", "left_anti")
     with cached(unseen):
-        stored = table.read(key_filter(unseen, "shipment_id"))
+        stored = key_filter(unseen, "shipment_id")(table.upserted())
         batch.upsert(table, _merged(stored, unseen), "shipment_id")
         batch.append(applied, unseen.select("update_id"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import random
 from collections.abc import Mapping, Sequence
@@ -40,6 +41,14 @@ def write_tables(folder: Path, tables: Rows, files: int = 1) -> str:
     return str(folder)
 
 
+def write_csv_files(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, records in tables.items():
+        with (folder / f"{name}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([BASE_TABLES[name].names, *records])
+    return str(folder)
+
+
 def corner_shop() -> dict[str, list[tuple]]:
     """Eleven orders whose results can be worked out by hand."""
     orders = [

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 from pathlib import Path
 
 import pytest
@@ -15,10 +14,10 @@ from lanewise.jobs.mart_refresh import MART_CHANGES, mart_incremental_refresh
 from lanewise.jobs.order_updates import CURRENT_ORDERS, orders_upsert
 from lanewise.plans.dashboard import whole_mart
 from lanewise.sources.catalog import register_views
-from lanewise.sources.schemas import BASE_TABLES, SchemaError
+from lanewise.sources.schemas import SchemaError
 from lanewise.sql_checks import check_sql
 from tests.comparing import assert_matches_sql, duck, rows
-from tests.marketplaces import at, corner_shop, land, messy_market, write_tables
+from tests.marketplaces import at, corner_shop, land, messy_market, write_csv_files, write_tables
 from tests.sessions import stopped_before_commit
 
 
@@ -80,7 +79,7 @@ def test_a_mart_that_repeats_an_order_is_not_published(shop, warehouse):
 def test_order_updates_resume_after_a_stop_and_skip_applied_days(spark, messy_dir, warehouse):
     updates = Marketplace.from_parquet(spark, messy_dir).order_updates
     with stopped_before_commit(CURRENT_ORDERS, after=3):
-        orders_upsert(spark, messy_dir, warehouse.path)
+        orders_upsert(spark, messy_dir, warehouse.path, days_per_commit=1)
     pending = pending_days(updates, "order_updates", warehouse.table(CURRENT_ORDERS).notes)
     assert list(pending.notes) == [f"order_updates 2024-07-0{day}" for day in (3, 4, 5)]
 
@@ -130,24 +129,18 @@ def test_a_refresh_survives_a_stop_a_growing_feed_and_a_replay(spark, tmp_path,
     mart_incremental_refresh(spark, data_dir, warehouse.path)
     for name, feed in feeds.items():
         land(Path(data_dir), name, feed[60:])
-    mart_incremental_refresh(spark, data_dir, warehouse.path)
+    refreshed = sorted(rows(mart_incremental_refresh(spark, data_dir, warehouse.path)))
+    versions = [warehouse.table(name).version for name in (mart.MART, MART_CHANGES)]
     replayed = mart_incremental_refresh(spark, data_dir, warehouse.path)
     assert_matches_sql(replayed.drop("change_type"), "updated_mart", data_dir)
-    assert rows(replayed.select("change_type").distinct()) == [("unchanged",)]
+    assert sorted(rows(replayed)) == refreshed and rows(warehouse.read(MART_CHANGES))
+    assert [warehouse.table(name).version for name in (mart.MART, MART_CHANGES)] == versions
 
     mart.mart_export(spark, data_dir, warehouse.path)
     after_a_rebuild = mart_incremental_refresh(spark, data_dir, warehouse.path)
     assert_matches_sql(after_a_rebuild, "mart_incremental_refresh", data_dir)
 
 
-def write_csv_files(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    folder.mkdir(exist_ok=True)
-    for name, records in tables.items():
-        with (folder / f"{name}.csv").open("w", newline="") as file:
-            csv.writer(file).writerows([BASE_TABLES[name].names, *records])
-    return str(folder)
-
-
 def test_clean_csv_files_can_be_queried_in_place(spark, shop, tmp_path):
     in_place = Marketplace.from_csv(spark, write_csv_files(tmp_path, corner_shop()))
     assert sorted(rows(whole_mart(in_place))) == sorted(rows(whole_mart(shop)))

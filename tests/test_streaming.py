@@ -111,7 +111,11 @@ def test_a_breach_appears_ages_and_is_withdrawn(spark, tmp_path, warehouse):
     later = order(3, "2024-01-05", "2024-02-01")
     assert breaches_after("market_orders", later) == [(1, "unshipped", 2)]
     timely = (1, 1, "InHouse", "Alpha", at("2024-01-03 23:59"), "Late_1_2d")
+    land(tmp_path, "market_orders", [order(4, "2024-01-01", "2024-01-03")])
+    land(tmp_path, "shipments", [(2, 4, *timely[2:])])
     assert breaches_after("shipments", timely) == []
+    written = spark.read.parquet(f"{warehouse.path}/{promises.BREACHES}", mergeSchema=True)
+    assert rows(written.where("is_deleted"), "order_id") == [(1,)]
 
 
 def test_a_file_dated_long_ago_is_still_read(spark, tmp_path, warehouse):
