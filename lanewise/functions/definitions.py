@@ -20,6 +20,7 @@ from pyspark.sql.types import DecimalType
 # Labels that the source systems use for order statuses, delivery statuses and the own fleet.
 DELIVERED = "Delivered"
 CANCELLED = "Cancelled"
+CLOSED_STATUSES = (DELIVERED, CANCELLED, "Returned")
 ON_TIME = "OnTime"
 LATE_PREFIX = "Late"
 LATE_BUCKETS = ("Late_1_2d", "Late_3_5d", "Late_5p")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.dates import day_number
 from lanewise.functions.definitions import (
+    CLOSED_STATUSES,
     IN_TRANSIT,
     LANE,
     OWN_FLEET,
@@ -100,15 +101,21 @@ def lane_hotspots(
 ) -> DataFrame:
     """Every lane, flagged if it is late at least ``factor`` times as often as all deliveries.
 
-    ``baseline_pct`` is what an ordinary third-party lane achieves: the late percentage of all
-    unflagged lanes outside the own fleet.
+    A lane that is never late is not flagged. ``baseline_pct`` is what an ordinary third-party lane
+    achieves: the late percentage of all unflagged lanes outside the own fleet.
     """
-    enough = F.col("delivered_orders") >= min_orders
+    return hotspots_among(_row_counts(shipments, *LANE), factor, min_orders, own)
+
+
+def hotspots_among(
+    lanes: DataFrame, factor: float = 2, min_orders: int = MIN_LANE_ORDERS, own: str = OWN_FLEET
+) -> DataFrame:
+    """:func:`lane_hotspots` from each lane's ``delivered_orders`` and ``delayed_orders``."""
+    enough = (F.col("delivered_orders") >= min_orders) & (F.col("delayed_orders") > 0)
     limit = exact("all_delayed") * F.col("delivered_orders") * F.lit(Decimal(str(factor)))
     too_late = exact("delayed_orders") * F.col("all_delivered") >= limit
     return (
-        _row_counts(shipments, *LANE)
-        .withColumns(_pooled("all", F.lit(True)))
+        lanes.withColumns(_pooled("all", F.lit(True)))
         .withColumn("is_hotspot", enough & too_late)
         .withColumns(_pooled("baseline", ~F.col("is_hotspot") & (F.col("carrier") != own)))
         .select(
@@ -123,17 +130,22 @@ def lane_hotspots(
 
 def own_fleet_gap(shipments: DataFrame, own: str = OWN_FLEET) -> DataFrame:
     """Each third-party carrier's late rate as a multiple of the own fleet's."""
+    return gaps_among(_row_counts(shipments, "carrier"), own).drop("delivered_orders")
+
+
+def gaps_among(carriers: DataFrame, own: str = OWN_FLEET) -> DataFrame:
+    """:func:`own_fleet_gap` from each carrier's ``delivered_orders`` and ``delayed_orders``."""
     multiple = ratio(
         exact("delayed_orders") * F.col("own_delivered"),
         exact("delivered_orders") * F.col("own_delayed"),
         places=2,
     )
     return (
-        _row_counts(shipments, "carrier")
-        .withColumns(_pooled("own", F.col("carrier") == own))
+        carriers.withColumns(_pooled("own", F.col("carrier") == own))
         .where(F.col("carrier") != own)
         .select(
             "carrier",
+            "delivered_orders",
             percent("delayed_orders", "delivered_orders").alias("delayed_pct"),
             percent("own_delayed", "own_delivered").alias("own_pct"),
             multiple.alias("multiple"),
@@ -147,20 +159,24 @@ def own_fleet_like_for_like(
     """Each third party against the own fleet, in just the destinations that the fleet serves.
 
     The fleet may look good only because it serves easy cities. ``expected_at_own_rate`` is how many
-    of the carrier's deliveries there would be late at the fleet's rate in each city.
+    of the carrier's deliveries there would be late at the fleet's rate in each city. Every shared
+    city counts; in ``thin_cities`` of them that rate rests on under ``min_orders`` deliveries.
     """
-    is_own = F.col("carrier") == own
-    is_benchmark = is_own & (F.col("delivered_orders") >= min_orders)
-    own_rate = F.max(F.when(is_benchmark, share("delayed_orders", "delivered_orders")))
+    is_own, city = F.col("carrier") == own, Window.partitionBy("ship_to_city")
+    fleet = {
+        "own_rate": share("delayed_orders", "delivered_orders"),
+        "own_orders": F.col("delivered_orders"),
+    }
     return (
         deliveries(shipments.where(F.col("ship_to_city").isNotNull()))
         .groupBy(*LANE)
         .agg(*delivery_counts())
-        .withColumn("own_rate", own_rate.over(Window.partitionBy("ship_to_city")))
+        .withColumns({name: F.max(F.when(is_own, fleet[name])).over(city) for name in fleet})
         .where(~is_own & F.col("own_rate").isNotNull())
         .groupBy("carrier")
         .agg(
             F.count("*").alias("shared_cities"),
+            F.count_if(F.col("own_orders") < min_orders).alias("thin_cities"),
             F.sum("delivered_orders").alias("delivered_orders"),
             F.sum("delayed_orders").alias("delayed_orders"),
             F.sum(F.col("delivered_orders") * F.col("own_rate")).alias("expected_at_own_rate"),
@@ -186,6 +202,15 @@ def lane_reassignment_gain(
     shipments: DataFrame, min_orders: int = MIN_LANE_ORDERS, own: str = OWN_FLEET
 ) -> DataFrame:
     """Late deliveries that a lane would avoid at its city's best rate, or at the own fleet's."""
+    return gains_among(
+        deliveries(shipments).groupBy(*LANE).agg(*delivery_counts()), min_orders, own
+    )
+
+
+def gains_among(
+    lanes: DataFrame, min_orders: int = MIN_LANE_ORDERS, own: str = OWN_FLEET
+) -> DataFrame:
+    """:func:`lane_reassignment_gain` from the counts of each lane's deliveries."""
 
     def avoided(target: str) -> Column:
         excess = exact("delayed_orders") * F.col(f"{target}_delivered")
@@ -200,10 +225,7 @@ def lane_reassignment_gain(
         "best_delayed": F.first("delayed_orders").over(best_first),
     }
     return (
-        deliveries(shipments)
-        .groupBy(*LANE)
-        .agg(*delivery_counts())
-        .withColumns(_pooled("own", F.col("carrier") == own))
+        lanes.withColumns(_pooled("own", F.col("carrier") == own))
         .where(F.col("ship_to_city").isNotNull() & (F.col("delivered_orders") >= min_orders))
         .withColumns(best)
         .select(
@@ -254,17 +276,19 @@ def delayed_gmv_by_lane_category(
     )
 
 
-def gmv_at_risk(items: DataFrame, products: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The orders in transit, each with the GMV that its lane is expected to deliver late.
+def gmv_at_risk(
+    orders: DataFrame, items: DataFrame, products: DataFrame, shipments: DataFrame
+) -> DataFrame:
+    """The orders in transit, with the GMV that expediting each could save from being late.
 
-    The largest values are the parcels most worth expediting. A lane without any completed
-    shipment has no late rate, and its orders no expectation.
+    ``state`` tells which can still be saved. An order is ``unknown``, ``closed`` by its status,
+    ``overdue`` from its promised day on, or else ``open``; today is the day of the latest order.
+    ``late_chance`` is 1 if overdue, and the late rate of the lane, if it has one, while open. Only
+    open orders have an ``expected_late_gmv``, and the largest are most worth expediting.
     """
     # Within a struct, a null destination matches a null destination.
     lane = F.struct(*LANE).alias("lane")
-    late_rates = _row_counts(shipments, *LANE).select(
-        lane, share("delayed_orders", "delivered_orders").alias("lane_late_rate")
-    )
+    late_rates = deliveries(shipments).groupBy(lane).agg(F.avg("is_late").alias("lane_rate"))
     is_under_way = (F.col("delivery_status") == IN_TRANSIT) & ~is_completed()
     # Few orders are under way, so the others are dropped before anything is grouped by order.
     candidates = shipments.where(is_under_way)
@@ -272,11 +296,28 @@ def gmv_at_risk(items: DataFrame, products: DataFrame, shipments: DataFrame) ->
         having_key(shipments, candidates, "order_id"), lane, is_under_way.alias("is_under_way")
     )
     lines = with_category(having_key(items, candidates, "order_id"), products)
+    today = orders.agg(F.to_date(F.max("created_at"))).scalar()
+    state = (
+        F.when(F.col("status").isNull(), "unknown")
+        .when(F.col("status").isin(*CLOSED_STATUSES), "closed")
+        .when(F.col("promised_delivery_date") <= today, "overdue")
+        .otherwise("open")
+    )
+    open_chance = F.when(F.col("state") == "open", F.col("lane_rate"))
     return (
         parcels.where("is_under_way")
-        .join(baskets(category_subtotals(lines)), "order_id")
+        .join(orders, "order_id", "left")
+        .join(baskets(category_subtotals(lines)), "order_id", "left")
         .join(late_rates, "lane", "left")
-        .withColumn("category", or_unknown("category"))
-        .select("order_id", "lane.*", "category", "gmv", "lane_late_rate")
-        .withColumn("expected_late_gmv", F.col("gmv") * F.col("lane_late_rate"))
+        .withColumns({"state": state, "gmv": money_or_zero("gmv")})
+        .select(
+            "order_id",
+            "lane.*",
+            or_unknown("category").alias("category"),
+            "gmv",
+            "promised_delivery_date",
+            "state",
+            F.when(F.col("state") == "overdue", 1.0).otherwise(open_chance).alias("late_chance"),
+            (F.col("gmv") * open_chance).alias("expected_late_gmv"),
+        )
     )

@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.definitions import LANE, OWN_FLEET, REPEAT_WINDOW_DAYS, or_unknown
+from lanewise.functions.definitions import (
+    LANE,
+    OWN_FLEET,
+    REPEAT_WINDOW_DAYS,
+    is_completed,
+    is_late,
+    or_unknown,
+)
 from lanewise.functions.formatting import count_text, crore_text, percent_text
-from lanewise.functions.relational import union_all
+from lanewise.functions.relational import lookup, union_all
 from lanewise.functions.rounding import percent, share
 from lanewise.operators import delivery, first_orders, quality, sales
-from lanewise.operators.mart import orders_without_customer
+from lanewise.operators.baskets import with_gmv
+from lanewise.sources.scratch import cut_lineage
 
 SECTIONS = (
     "Scope",
@@ -47,14 +55,16 @@ def findings_report(
 
     A finding whose figure cannot be computed, such as a rate of nothing, is left out.
     """
+    lanes = cut_lineage(_lane_facts(shipments))
+    facts = cut_lineage(_order_facts(orders, customers, items, shipments))
     findings = [
-        _scope(orders, items),
-        _caveats(orders, customers, shipments),
-        _broken_lanes(shipments),
-        _own_fleet(shipments),
+        _scope(facts, items),
+        _caveats(facts, lanes, quality.delivery_vs_promise(orders, shipments)),
+        _broken_lanes(lanes.where("delivered_orders > 0")),
+        _own_fleet(lanes.where("delivered_orders > 0")),
         _concentration(items, products),
-        _first_order_effect(orders, shipments),
-        _run_rate(orders, items),
+        _first_order_effect(facts),
+        _run_rate(facts),
     ]
     numbered = [
         rows.select(F.lit(number).alias("section_no"), F.lit(section).alias("section"), "*")
@@ -68,6 +78,39 @@ def in_reading_order(findings: DataFrame) -> DataFrame:
     return findings.orderBy("section_no", "unit", F.desc("figure"), "subject")
 
 
+def _lane_facts(shipments: DataFrame) -> DataFrame:
+    """Per lane: its completed, late and incomplete rows, and the first two without repeats."""
+    states = [is_completed().alias("done"), (is_completed() & is_late()).alias("late")]
+    return (
+        shipments.groupBy("shipment_id", *LANE, *states)
+        .count()
+        .groupBy(*LANE)
+        .agg(
+            _sum_where(F.col("done"), "count").alias("delivered_orders"),
+            _sum_where(F.col("late"), "count").alias("delayed_orders"),
+            _sum_where(~F.col("done"), "count").alias("missing_delivered_date"),
+            F.count_if("done").alias("delivered_once"),
+            F.count_if("late").alias("delayed_once"),
+        )
+    )
+
+
+def _order_facts(
+    orders: DataFrame, customers: DataFrame, items: DataFrame, shipments: DataFrame
+) -> DataFrame:
+    """Per order, all that the findings need to know of its lines, shipments and customer."""
+    shipped = shipments.groupBy("order_id").agg(
+        *quality.shipment_facts(), first_orders.first_grade()
+    )
+    known = customers.select("customer_id", F.lit(True).alias("has_customer"))
+    rows = lookup(
+        with_gmv(orders, items).join(shipped, "order_id", "left"), known, "customer_id", "left"
+    )
+    issues = F.array_append(quality.broken_rules(), F.when(F.isnull("has_customer"), "no_customer"))
+    columns = ("order_id", "customer_id", "created_at", "status", "grade", "gmv")
+    return rows.select(*columns, F.array_compact(issues).alias("issues"))
+
+
 def _finding(
     subject: Column | str, figure: Column, unit: str, wording: str, *values: Column | str
 ) -> list[Column]:
@@ -104,7 +147,7 @@ def _scope(orders: DataFrame, items: DataFrame) -> DataFrame:
     return orders.agg(*volume).unionByName(sales.take_rate(items).select(*value))
 
 
-def _caveats(orders: DataFrame, customers: DataFrame, shipments: DataFrame) -> DataFrame:
+def _caveats(orders: DataFrame, lanes: DataFrame, timings: DataFrame) -> DataFrame:
     timing = F.col("timing")
     definition = _finding(
         "delay definition",
@@ -132,19 +175,12 @@ def _caveats(orders: DataFrame, customers: DataFrame, shipments: DataFrame) -> D
         count_text("count"),
         wording[F.col("rule")],
     )
-    dropped = orders_without_customer(orders, customers).withColumn("rule", F.lit("no_customer"))
-    issues = union_all([quality.assumption_violations(orders, shipments), dropped])
-    return union_all(
-        [
-            quality.delivery_vs_promise(orders, shipments).agg(*definition),
-            quality.delivery_status_profile(shipments).agg(*incomplete),
-            issues.groupBy("rule").count().select(*affected),
-        ]
-    )
+    issues = orders.select(F.explode("issues").alias("rule")).groupBy("rule").count()
+    return union_all([timings.agg(*definition), lanes.agg(*incomplete), issues.select(*affected)])
 
 
-def _broken_lanes(shipments: DataFrame) -> DataFrame:
-    lanes = delivery.lane_hotspots(shipments)
+def _broken_lanes(counts: DataFrame) -> DataFrame:
+    lanes = delivery.hotspots_among(counts)
     baseline = F.format_string(" Other third-party lanes are %.1f%% late.", F.max("baseline_pct"))
     overview = _finding(
         "all lanes",
@@ -171,24 +207,24 @@ def _broken_lanes(shipments: DataFrame) -> DataFrame:
         or_unknown("ship_to_city"),
         F.when(F.col("avoided_by_best") > 0, move).otherwise("No better carrier is known there."),
     )
-    gains = delivery.lane_reassignment_gain(shipments).drop("delivered_orders")
+    once = {"delivered_orders": F.col("delivered_once"), "delayed_orders": F.col("delayed_once")}
+    gains = delivery.gains_among(counts.withColumns(once)).drop("delivered_orders")
     broken = lanes.where("is_hotspot").join(gains, list(LANE), "left")
     return lanes.agg(*overview).unionByName(broken.select(*lane))
 
 
-def _own_fleet(shipments: DataFrame) -> DataFrame:
-    sizeable = delivery.delay_by_carrier(shipments).where(
-        F.col("delivered_orders") >= delivery.MIN_LANE_ORDERS
-    )
+def _own_fleet(lanes: DataFrame) -> DataFrame:
+    caveat = F.format_string(" With a sample of only %d, that is uncertain.", "delivered_orders")
     gap = _finding(
         F.col("carrier"),
         F.col("multiple"),
         "times the own fleet's late rate",
-        "%s is late on %.1f%% of deliveries, %.2f times the own fleet's %.1f%%.",
+        "%s is late on %.1f%% of deliveries, %.2f times the own fleet's %.1f%%.%s",
         "carrier",
         "delayed_pct",
         "multiple",
         "own_pct",
+        F.when(F.col("delivered_orders") < delivery.MIN_LANE_ORDERS, caveat).otherwise(""),
     )
     reach = _finding(
         "reach",
@@ -197,11 +233,12 @@ def _own_fleet(shipments: DataFrame) -> DataFrame:
         "The own fleet regularly serves %d destinations, so its rate may not carry over to others.",
         F.count("*"),
     )
-    own_lanes = delivery.delay_by_city(shipments.where(F.col("carrier") == OWN_FLEET))
+    own_lanes = lanes.where(F.col("carrier") == OWN_FLEET)
     regular = own_lanes.where(
         F.col("ship_to_city").isNotNull() & (F.col("delivered_orders") >= delivery.MIN_LANE_ORDERS)
     )
-    gaps = delivery.own_fleet_gap(shipments).join(sizeable, "carrier", "left_semi")
+    sums = [F.sum(name).alias(name) for name in ("delivered_orders", "delayed_orders")]
+    gaps = delivery.gaps_among(lanes.groupBy("carrier").agg(*sums))
     return gaps.select(*gap).unionByName(regular.agg(*reach))
 
 
@@ -217,7 +254,7 @@ def _concentration(items: DataFrame, products: DataFrame) -> DataFrame:
     return sales.category_gmv_share(items, products).limit(1).select(*largest)
 
 
-def _first_order_effect(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+def _first_order_effect(orders: DataFrame) -> DataFrame:
     margin = F.col("std_error") * _Z_95
     effect = _finding(
         "late first order",
@@ -232,11 +269,12 @@ def _first_order_effect(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         F.when(F.abs("gap") > margin, "beyond").otherwise("within"),
         margin * 100,
     )
-    customers = first_orders.first_and_next_orders(orders, shipments)
+    firsts = first_orders.first_graded(orders)
+    customers = first_orders.follow_first_orders(orders, firsts, first_orders.next_order_time())
     return first_orders.repeat_gap(customers, [], REPEAT_WINDOW_DAYS).select(*effect)
 
 
-def _run_rate(orders: DataFrame, items: DataFrame) -> DataFrame:
+def _run_rate(orders: DataFrame) -> DataFrame:
     is_money = F.col("metric") == "gmv"
     name = F.when(is_money, "GMV").otherwise(F.replace("metric", F.lit("_"), F.lit(" ")))
 
@@ -255,4 +293,4 @@ def _run_rate(orders: DataFrame, items: DataFrame) -> DataFrame:
         level("min_value"),
         level("max_value"),
     )
-    return sales.monthly_run_rate(orders, items).select(*spread)
+    return sales.run_rate_of(orders).select(*spread)

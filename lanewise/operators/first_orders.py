@@ -35,16 +35,21 @@ def first_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
     Ties go to the lowest order id, and then to the lowest shipment id.
     """
+    graded = shipments.where(F.col("delivery_status").isin(GRADES))
+    return first_graded(orders.join(graded.groupBy("order_id").agg(first_grade()), "order_id"))
+
+
+def first_grade() -> Column:
+    """The aggregate for an order's ``grade``: the place in GRADES of its first graded shipment."""
     # As a number, the grade has a fixed width, so Spark aggregates by hashing and not by sorting.
     grade = F.array_position(F.lit(GRADES), F.col("delivery_status")).cast("int")
-    graded = (
-        shipments.where(F.col("delivery_status").isin(GRADES))
-        .groupBy("order_id")
-        .agg(F.min_by(grade, "shipment_id").alias("grade"))
-    )
+    return F.min_by(grade, F.when(grade > 0, F.col("shipment_id"))).alias("grade")
+
+
+def first_graded(orders: DataFrame) -> DataFrame:
+    """:func:`first_orders` from orders that have their :func:`first_grade` already."""
     return (
-        orders.where(is_delivered())
-        .join(graded, "order_id")
+        orders.where(is_delivered() & (F.col("grade") > 0))
         .groupBy("customer_id")
         .agg(F.min(F.struct("created_at", "order_id", "grade")).alias("first"))
         .select(
@@ -69,8 +74,12 @@ def is_after_first() -> Column:
 
 def first_and_next_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """:func:`first_orders` with ``next_at``, the time of the customer's next order if any."""
-    next_at = F.min(F.when(is_after_first(), F.col("created_at"))).alias("next_at")
-    return follow_first_orders(orders, first_orders(orders, shipments), next_at)
+    return follow_first_orders(orders, first_orders(orders, shipments), next_order_time())
+
+
+def next_order_time() -> Column:
+    """The aggregate ``next_at``, for :func:`follow_first_orders`."""
+    return F.min(F.when(is_after_first(), F.col("created_at"))).alias("next_at")
 
 
 def repeats_within(days: Column | int) -> Column:

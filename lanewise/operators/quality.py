@@ -39,6 +39,7 @@ LINKS = (
 # The text columns by which the analyses group and filter.
 LABEL_COLUMNS = {
     "customers": ("city", "segment"),
+    "sellers": ("city",),
     "products": ("category",),
     "market_orders": ("status",),
     "shipments": ("carrier", "ship_to_city", "delivery_status"),
@@ -182,19 +183,25 @@ def label_variants(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The analyses match labels exactly, so each variant is a group of its own until it is mended.
     """
+    return spelling_variants(label_counts(tables), "table_name", "column_name")
+
+
+def label_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How often, ``n``, each ``variant`` occurs in each of the :data:`LABEL_COLUMNS`."""
     labels = union_all(
         tables[name]
         .unpivot([], list(columns), "column_name", "variant")
         .withColumn("table_name", F.lit(name))
         for name, columns in LABEL_COLUMNS.items()
     )
-    spellings = Window.partitionBy("table_name", "column_name", _folded(F.col("variant")))
-    return (
-        labels.groupBy("table_name", "column_name", "variant")
-        .agg(F.count("*").alias("n"))
-        .withColumn("usual", F.first("variant").over(spellings.orderBy(F.desc("n"), "variant")))
-        .where(F.col("variant") != F.col("usual"))
-    )
+    return labels.groupBy("table_name", "column_name", "variant").agg(F.count("*").alias("n"))
+
+
+def spelling_variants(counts: DataFrame, *pool: str) -> DataFrame:
+    """Those of the counted variants that have a commoner spelling, ``usual``, in their ``pool``."""
+    spellings = Window.partitionBy(*pool, _folded(F.col("variant"))).orderBy(F.desc("n"), "variant")
+    usual = F.first("variant").over(spellings)
+    return counts.withColumn("usual", usual).where(F.col("variant") != F.col("usual"))
 
 
 def _folded(text: Column) -> Column:
@@ -203,13 +210,24 @@ def _folded(text: Column) -> Column:
 
 def assumption_violations(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """One row per order and rule that it breaks, of the rules on which the analyses rest."""
+    shipped = shipments.groupBy("order_id").agg(*shipment_facts())
+    checked = orders.join(shipped, "order_id", "left")
+    return checked.select("order_id", F.explode(broken_rules()).alias("rule")).dropna()
+
+
+def shipment_facts() -> list[Column]:
+    """The aggregates over an order's shipments that :func:`broken_rules` needs."""
     delivery_date = F.to_date("delivered_at")
-    shipped = shipments.groupBy("order_id").agg(
+    return [
         F.count("*").alias("shipment_rows"),
         F.min("delivered_at").alias("first_delivery"),
         F.max(F.when(F.col("delivery_status") == ON_TIME, delivery_date)).alias("last_on_time"),
         F.min(F.when(is_late(), delivery_date)).alias("first_late"),
-    )
+    ]
+
+
+def broken_rules() -> Column:
+    """An array with the name of each rule that an order breaks, and null for each other rule."""
     rows, first_delivery = F.col("shipment_rows"), F.col("first_delivery")
     promised, fast = F.col("promised_delivery_date"), F.col("is_fast_delivery_eligible")
     misgraded = (F.col("last_on_time") >= promised) | (F.col("first_late") < promised)
@@ -223,9 +241,4 @@ def assumption_violations(orders: DataFrame, shipments: DataFrame) -> DataFrame:
         "status_against_dates": misgraded,
         "promise_off_tier": off_fast_tier | off_standard_tier,
     }
-    broken = F.array(*[F.when(condition, name) for name, condition in rules.items()])
-    return (
-        orders.join(shipped, "order_id", "left")
-        .select("order_id", F.explode(broken).alias("rule"))
-        .where(F.col("rule").isNotNull())
-    )
+    return F.array(*[F.when(condition, name) for name, condition in rules.items()])

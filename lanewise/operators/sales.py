@@ -83,14 +83,18 @@ def take_rate(items: DataFrame) -> DataFrame:
 
 def monthly_run_rate(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The lowest, mean and highest monthly orders, active customers and GMV."""
+    return run_rate_of(with_gmv(orders, items))
+
+
+def run_rate_of(orders: DataFrame) -> DataFrame:
+    """:func:`monthly_run_rate` from orders that have their ``gmv`` already."""
     figures = {
         "orders": F.count("*"),
         "active_customers": F.count_distinct("customer_id"),
         "gmv": F.sum("gmv"),
     }
     return (
-        with_gmv(orders, items)
-        .groupBy(month_start("created_at").alias("month"))
+        orders.groupBy(month_start("created_at").alias("month"))
         .agg(*[money_or_zero(figure).alias(name) for name, figure in figures.items()])
         .unpivot("month", list(figures), "metric", "value")
         .groupBy("metric")

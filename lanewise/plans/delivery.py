@@ -33,10 +33,14 @@ def delay_city_carrier_pivot(
     return delivery.delay_city_carrier_pivot(tables.shipments, carriers)
 
 
-def seller_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_lane_performance(
+    spark: SparkSession, data_dir: str, min_orders: int = seller_lanes.MIN_SELLER_LANE_ORDERS
+) -> DataFrame:
     """Volume, GMV, late rate and mean delay of each seller on each lane."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return seller_lanes.seller_lane_performance(tables.items, tables.orders, tables.shipments)
+    return seller_lanes.seller_lane_performance(
+        tables.items, tables.orders, tables.shipments, min_orders=min_orders
+    )
 
 
 def seller_lane_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +55,12 @@ def not_on_time_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.not_on_time_orders(tables.orders, tables.customers, tables.shipments)
 
 
-def lane_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_hotspots(
+    spark: SparkSession, data_dir: str, min_orders: int = delivery.MIN_LANE_ORDERS
+) -> DataFrame:
     """The broken lanes, against the baseline of the other third-party lanes."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return delivery.lane_hotspots(tables.shipments)
+    return delivery.lane_hotspots(tables.shipments, min_orders=min_orders)
 
 
 def own_fleet_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +81,12 @@ def delayed_gmv_by_lane_category(spark: SparkSession, data_dir: str) -> DataFram
     return delivery.delayed_gmv_by_lane_category(tables.items, tables.products, tables.shipments)
 
 
-def lane_reassignment_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_reassignment_gain(
+    spark: SparkSession, data_dir: str, min_orders: int = delivery.MIN_LANE_ORDERS
+) -> DataFrame:
     """Late deliveries avoided if a lane matched its city's best carrier, or the own fleet."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return delivery.lane_reassignment_gain(tables.shipments)
+    return delivery.lane_reassignment_gain(tables.shipments, min_orders=min_orders)
 
 
 def lane_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +113,15 @@ def approx_lane_delivery_percentiles(spark: SparkSession, data_dir: str) -> Data
     return lead_times.approx_lane_delivery_percentiles(tables.orders, tables.shipments)
 
 
-def own_fleet_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+def own_fleet_like_for_like(
+    spark: SparkSession, data_dir: str, min_orders: int = delivery.MIN_LANE_ORDERS
+) -> DataFrame:
     """Each third-party carrier against the own fleet, in the destinations that both serve."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return delivery.own_fleet_like_for_like(tables.shipments)
+    return delivery.own_fleet_like_for_like(tables.shipments, min_orders=min_orders)
 
 
 def gmv_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders in transit, each with the GMV that its lane is expected to deliver late."""
+    """The orders in transit, with the GMV that expediting each could save from being late."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return delivery.gmv_at_risk(tables.items, tables.products, tables.shipments)
+    return delivery.gmv_at_risk(tables.orders, tables.items, tables.products, tables.shipments)

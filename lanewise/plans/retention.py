@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.functions.definitions import REPEAT_WINDOW_DAYS
 from lanewise.operators import first_orders, retention
 from lanewise.sources.marketplace import Marketplace
 
@@ -44,16 +45,20 @@ def next_order_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.next_order_after_delivery(tables.orders, tables.shipments)
 
 
-def first_order_delay_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 90-day repeat rate after an on-time and after a late first order."""
+def first_order_delay_repeat(
+    spark: SparkSession, data_dir: str, days: int = REPEAT_WINDOW_DAYS
+) -> DataFrame:
+    """The repeat rate within ``days`` after an on-time and after a late first order."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return first_orders.first_order_delay_repeat(tables.orders, tables.shipments)
+    return first_orders.first_order_delay_repeat(tables.orders, tables.shipments, days=days)
 
 
-def repeat_by_delay_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 90-day repeat rate by how late the first order was."""
+def repeat_by_delay_severity(
+    spark: SparkSession, data_dir: str, days: int = REPEAT_WINDOW_DAYS
+) -> DataFrame:
+    """The repeat rate within ``days``, by how late the first order was."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return first_orders.repeat_by_delay_severity(tables.orders, tables.shipments)
+    return first_orders.repeat_by_delay_severity(tables.orders, tables.shipments, days=days)
 
 
 def repeat_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +67,13 @@ def repeat_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_orders.repeat_by_horizon(tables.orders, tables.shipments)
 
 
-def repeat_gap_by_city_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_gap_by_city_segment(
+    spark: SparkSession, data_dir: str, days: int = REPEAT_WINDOW_DAYS
+) -> DataFrame:
     """The first-order delay effect within each city and segment, with its standard error."""
     tables = Marketplace.from_parquet(spark, data_dir)
     return first_orders.repeat_gap_by_city_segment(
-        tables.orders, tables.shipments, tables.customers
+        tables.orders, tables.shipments, tables.customers, days=days
     )
 
 

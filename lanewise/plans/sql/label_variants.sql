@@ -1,6 +1,7 @@
 WITH labels(table_name, column_name, variant) AS (
     SELECT 'customers', 'city', city FROM customers
     UNION ALL SELECT 'customers', 'segment', segment FROM customers
+    UNION ALL SELECT 'sellers', 'city', city FROM sellers
     UNION ALL SELECT 'products', 'category', category FROM products
     UNION ALL SELECT 'market_orders', 'status', status FROM market_orders
     UNION ALL SELECT 'shipments', 'carrier', carrier FROM shipments

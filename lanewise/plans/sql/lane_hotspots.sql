@@ -1,7 +1,8 @@
 -- uses: completed_rows
 WITH lanes AS (
     SELECT carrier, ship_to_city, count(*) AS n, sum(late) AS delayed,
-           n >= 20 AND delayed * sum(n) OVER () >= 2 * n * sum(delayed) OVER () AS is_hotspot
+           n >= 20 AND delayed > 0
+               AND delayed * sum(n) OVER () >= 2 * n * sum(delayed) OVER () AS is_hotspot
     FROM completed_rows
     GROUP BY carrier, ship_to_city
 )
