@@ -1,35 +1,41 @@
 """Jobs that serve the dashboard from the mart.
 
 Each builds the mart from the input tables. With ``reuse_mart`` it takes the one already stored in
-``output_dir`` instead, such as a mart that incremental refreshes keep current.
+``output_dir`` instead. It always takes one that has been refreshed, since building that anew would
+undo its updates.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.jobs.mart import publish_mart, read_mart
 from lanewise.operators import dashboard, saved_views
-from lanewise.plans.dashboard import whole_mart
+from lanewise.plans.dashboard import MART, whole_mart
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.warehouse import Warehouse
 
-# The slice that is served unless the caller passes other filters.
+# The slices that are served unless the caller passes other filters.
 DEFAULT_FILTERS = {
     "date_range": (dt.date(2023, 3, 15), dt.date(2024, 2, 29)),
     "cities": ("Avrenhold", "Hírsavel", "Ixmere, Old Town"),
     "categories": ("Gadgets", "Home, Bath & Garden"),
     "carriers": ("InHouse", "Parcelwick", "Unshipped"),
 }
+DEFAULT_PANEL_FILTERS = {
+    "date_range": (dt.date(2023, 7, 15), dt.date(2024, 5, 20)),
+    "categories": ("Gadgets", "Apparel", "Home, Bath & Garden"),
+    "carriers": ("InHouse", "Parcelwick", "Zephrail", "Unshipped"),
+}
 
 
 def _mart(tables: Marketplace, warehouse: Warehouse, reuse: bool, store: bool) -> DataFrame:
     """The warehouse's mart, or a new one, which is worth storing if it is read more than once."""
-    if reuse:
+    if reuse or warehouse.table(MART).notes:
         return read_mart(warehouse)
     return publish_mart(tables, warehouse) if store else whole_mart(tables)
 
@@ -46,6 +52,26 @@ def mart_slice(
     return dashboard.mart_slice(_mart(tables, warehouse, reuse_mart, store=True), **filters)
 
 
+def adhoc_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    filters: Mapping[str, Any] = DEFAULT_PANEL_FILTERS,
+    metric: str = "repeat_rate",
+    breakdown: str = "city",
+    panels: Sequence[str] = saved_views.PANELS,
+) -> DataFrame:
+    """Every panel, or the chosen ``panels``, for one choice of filters, metric and breakdown.
+
+    They come from the mart in ``output_dir`` alone, which is built only if there is none.
+    """
+    tables, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
+    mart = _mart(tables, warehouse, reuse=warehouse.table(MART).exists, store=True)
+    return saved_views.slice_panels(
+        dashboard.mart_slice(mart, **filters), metric, breakdown, panels
+    )
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_mart: bool = False
 ) -> DataFrame:

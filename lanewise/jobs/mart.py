@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from lanewise.operators import reconciliation
 from lanewise.operators.mart import mart_exceptions
-from lanewise.plans.dashboard import whole_mart
+from lanewise.plans.dashboard import MART, whole_mart
 from lanewise.session import concurrently
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.mart_csv import export_mart_csv, load_mart_csv
 from lanewise.sources.warehouse import Warehouse
 
-MART = "order_mart"
 MART_CSV = "order_mart_csv"
 MART_EXCEPTIONS = "order_mart_exceptions"
 RECONCILIATION = "reconcile_totals"

@@ -1,12 +1,19 @@
-"""Serving all saved dashboard views together, in a fixed number of passes over the mart.
+"""Serving all saved dashboard views together, in two passes over the mart for 64 views.
 
 A view selects the orders within its dates, both included, whose city, category and carrier are in
 its lists. A missing date means all dates, a null list all labels, and an empty list none.
+
+Views are filters, not data to join with. Each group of them becomes one expression, which gives a
+row the bit mask of the views that select it. Rows are aggregated under their masks, and only the
+totals are then dealt out to the views.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.formatting import percent_text
@@ -24,6 +31,7 @@ from lanewise.operators.metrics import (
     summed,
 )
 from lanewise.sources.schemas import DASHBOARD_VIEWS
+from lanewise.sources.scratch import cut_lineage
 
 # The name under which a saved view knows each metric.
 VIEW_METRICS = {
@@ -36,6 +44,11 @@ VIEW_METRICS = {
 # 2^14 registers give a customer sketch a standard error of 0.8%, in at most 16 KiB.
 SKETCH_PRECISION = 14
 
+PANELS = ("kpi", "series", "breakdown", "carrier_delay", "city_delay", "category", "insight")
+
+# For a view: the dimensions by which to group its orders, and whether each needs its customers.
+Splits = Callable[[Row], Mapping[str, bool]]
+
 _WHOLE_VIEW = "all"
 _VIEWS_PER_MASK = 64
 
@@ -44,97 +57,100 @@ def _day() -> Column:
     return F.to_date("created_at").alias("day")
 
 
-def _per_view(rows: DataFrame, views: DataFrame) -> DataFrame:
-    """Each row once per view that selects its ``day`` and labels.
+def _view_groups(views: DataFrame) -> Iterator[list[Row]]:
+    """The views, as many at a time as fit in a mask. Without any, there is one empty group."""
+    remaining = views.toLocalIterator()
+    yield list(islice(remaining, _VIEWS_PER_MASK))
+    while group := list(islice(remaining, _VIEWS_PER_MASK)):
+        yield group
 
-    It is a hash join: a view is filed under each city it lists, or under null if it lists all,
-    and a row looks under its own city and under null.
-    """
 
-    def listed(labels: str, label: str) -> Column:
-        return F.col(labels).isNull() | F.array_contains(labels, F.col(label))
+def _selects(view: Row) -> Column:
+    chosen = F.lit(True)
+    if view.start_date and view.end_date:
+        chosen = F.col("day").between(view.start_date.isoformat(), view.end_date.isoformat())
+    for dimension, labels in zip(FILTER_DIMENSIONS, (view.cities, view.categories, view.carriers)):
+        if labels is not None:
+            chosen &= F.col(dimension).isin(labels)
+    return chosen
 
-    any_city = F.lit(None).cast("string")
-    cities = F.coalesce(F.array_distinct(F.array_compact("cities")), F.array(any_city))
-    selects = (
-        F.col("sought").eqNullSafe(F.col("filed"))
-        & (F.col("all_dates") | F.col("day").between(F.col("start_date"), F.col("end_date")))
-        & listed("categories", "category")
-        & listed("carriers", "carrier")
-    )
-    filed = views.withColumn("filed", F.explode(cities)).withColumn(
-        "all_dates", F.col("start_date").isNull() | F.col("end_date").isNull()
-    )
-    return rows.withColumn("sought", F.explode(F.array("city", any_city))).join(filed, selects)
 
+def _mask(slots: Sequence[int]) -> Column:
+    """A signed 64-bit number with the given bits set."""
+    return F.lit(sum(-(1 << slot) if slot == 63 else 1 << slot for slot in slots)).cast("long")
 
-def _split(dimension: Column | str, counts_customers: Column | bool) -> Column:
-    """One way of grouping a view's orders, and whether it needs distinct customers."""
-    return F.struct(
-        F.lit(dimension).alias("dimension"), F.lit(counts_customers).alias("counts_customers")
-    )
 
+def _masked(rows: DataFrame, group: list[Row]) -> DataFrame:
+    """Add the ``mask`` of the views that select each row's ``day`` and labels."""
+    bits = [F.when(_selects(view), _mask([slot])).otherwise(0) for slot, view in enumerate(group)]
+    return rows.withColumn("mask", sum(bits, _mask([])))
 
-def _per_split(rows: DataFrame, views: DataFrame) -> DataFrame:
-    """Each row once per split of each view that selects it, with its ``label`` in that split."""
-    labels = [
-        F.when(F.col("dimension") == name, F.col(name)) for name in ("month", *FILTER_DIMENSIONS)
-    ]
-    return (
-        _per_view(rows, views.withColumn("dimensions", F.col("splits.dimension")))
-        .withColumn("dimension", F.explode("dimensions"))
-        .withColumn("label", F.coalesce(*labels, F.lit(_WHOLE_VIEW)))
-    )
 
+def _per_view(rows: DataFrame, group: list[Row]) -> DataFrame:
+    """Each row once for every view in its ``mask``."""
+    ids = F.lit([view.view_id for view in group]).cast("array<long>")
+    slots = rows.select("*", F.posexplode(ids).alias("slot", "view_id"))
+    return slots.where(F.bit_get("mask", "slot") == 1)
 
-def _customers_per_split(mart: DataFrame, views: DataFrame) -> DataFrame:
-    """Exact customer counts, as parts to be added up per view, dimension and label.
 
-    The views that select a customer are the bits of a mask, so a customer is shuffled once for
-    64 views and not once for each.
-    """
-    counted = views.withColumn("splits", F.filter("splits", lambda split: split.counts_customers))
-    slot = F.pmod("view_id", F.lit(_VIEWS_PER_MASK)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot)
-    masked = counted.withColumns({"first_view": F.col("view_id") - slot, "bit": bit})
-    return (
-        _per_split(mart.select("*", _day()), masked)
-        .groupBy("customer_id", "first_view", "dimension", "label")
-        .agg(F.bit_or("bit").alias("mask"), repeat_flag())
-        .groupBy("first_view", "mask", "dimension", "label")
-        .agg(*customer_totals())
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_VIEWS_PER_MASK - 1))))
-        .where(F.bit_get("mask", "slot") == 1)
-        .withColumn("view_id", F.col("first_view") + F.col("slot"))
-    )
+def _per_split(rows: DataFrame, wanted: Sequence[Sequence[str]]) -> DataFrame:
+    """Each row once per dimension, with its ``label`` and the mask of the views that want that."""
+    splits = []
+    for dimension in sorted({_WHOLE_VIEW}.union(*wanted)):
+        label = F.lit(_WHOLE_VIEW) if dimension == _WHOLE_VIEW else F.col(dimension)
+        slots = [slot for slot, dimensions in enumerate(wanted) if dimension in dimensions]
+        parts = F.lit(dimension).alias("dimension"), label.alias("label"), _mask(slots).alias(
+            "wanted"
+        )
+        splits.append(F.struct(*parts))
+    split = rows.select("*", F.inline(F.array(*splits)))
+    return split.withColumn("mask", F.col("mask").bitwiseAND(F.col("wanted"))).where("mask != 0")
 
 
-def _split_totals(mart: DataFrame, views: DataFrame, *splits: Column) -> DataFrame:
+def _split_totals(mart: DataFrame, views: DataFrame, splits: Splits) -> DataFrame:
     """All totals per view, dimension and label. A view that selects nothing has no row."""
-    key = ("view_id", "dimension", "label")
-    views = views.withColumn("splits", F.array(*splits))
-    cells = mart.groupBy(_day(), "month", *FILTER_DIMENSIONS).agg(*order_totals(mart))
-    parts = [
-        _per_split(cells, views).select(*key, *ORDER_TOTALS),
-        _customers_per_split(mart, views).select(*key, *CUSTOMER_TOTALS),
-    ]
+    key, parts = ("view_id", "dimension", "label"), []
+    for group in _view_groups(views):
+        masked, wanted = _masked(mart.select("*", _day()), group), [splits(view) for view in group]
+        cells = masked.groupBy("mask", "month", *FILTER_DIMENSIONS).agg(*order_totals(mart))
+        customers = (
+            _per_split(masked, [[name for name in each if each[name]] for each in wanted])
+            .groupBy("customer_id", "dimension", "label")
+            .agg(F.bit_or("mask").alias("mask"), repeat_flag())
+            .groupBy("mask", "dimension", "label")
+            .agg(*customer_totals())
+        )
+        parts += [
+            _per_view(_per_split(cells, wanted), group).select(*key, *ORDER_TOTALS),
+            _per_view(customers, group).select(*key, *CUSTOMER_TOTALS),
+        ]
     return union_all(parts).groupBy(*key).agg(*summed(*ORDER_TOTALS, *CUSTOMER_TOTALS))
 
 
+def _panel_splits(view: Row) -> dict[str, bool]:
+    breakdown = "carrier" if view.breakdown == "carrier" else "city"
+    return {_WHOLE_VIEW: True} | dict.fromkeys(["month", breakdown], view.metric == "repeat_rate")
+
+
+def _insight_splits(view: Row) -> dict[str, bool]:
+    return {_WHOLE_VIEW: True} | dict.fromkeys(FILTER_DIMENSIONS, False)
+
+
+def _view_of_everything(mart: DataFrame, metric: str = "GMV", breakdown: str = "city") -> DataFrame:
+    view = (0, None, None, None, None, None, metric, breakdown)
+    return small_frame(mart.sparkSession, [view], DASHBOARD_VIEWS.toDDL())
+
+
 def view_panels(mart: DataFrame, views: DataFrame) -> DataFrame:
     """Every view's four KPIs, and its chosen metric per month and per city or carrier.
 
     A metric that the dashboard does not know has null values.
     """
+    return _panels(_split_totals(mart, views, _panel_splits), views)
+
+
+def _panels(totals: DataFrame, views: DataFrame) -> DataFrame:
     dimension, metric = F.col("dimension"), F.col("metric")
-    breakdown = F.when(F.col("breakdown") == "carrier", "carrier").otherwise("city")
-    totals = _split_totals(
-        mart,
-        views,
-        _split(_WHOLE_VIEW, counts_customers=True),
-        _split("month", counts_customers=metric == "repeat_rate"),
-        _split(breakdown, counts_customers=metric == "repeat_rate"),
-    )
     panel = F.when(dimension == _WHOLE_VIEW, "kpi").when(dimension == "month", "series")
     shown = F.when(dimension == _WHOLE_VIEW, F.lit(list(VIEW_METRICS))).otherwise(F.array(metric))
     values = [
@@ -150,24 +166,56 @@ def view_panels(mart: DataFrame, views: DataFrame) -> DataFrame:
 
 def slice_insights(mart: DataFrame) -> DataFrame:
     """The :func:`view_insights` for all of the given mart rows, such as one slice, in order."""
-    everything = [(0, None, None, None, None, None, "GMV", "city")]
-    view = small_frame(mart.sparkSession, everything, DASHBOARD_VIEWS.toDDL())
-    return view_insights(mart, view).drop("view_id").orderBy("position")
+    return view_insights(mart, _view_of_everything(mart)).drop("view_id").orderBy("position")
+
+
+def slice_panels(
+    mart: DataFrame, metric: str, breakdown: str, panels: Sequence[str] = PANELS
+) -> DataFrame:
+    """Any of the dashboard's :data:`PANELS` for all of the given mart rows, such as one slice.
+
+    ``position`` ranks the rows of a breakdown or ranking, highest first, and orders the insights.
+    """
+    if not set(panels) <= set(PANELS):
+        raise ValueError(f"choose panels from {PANELS}")
+    view, dimension = _view_of_everything(mart, metric, breakdown), F.col("dimension")
+    shown = _panel_splits(Row(metric=metric, breakdown=breakdown))
+    totals = cut_lineage(_split_totals(mart, view, lambda row: _insight_splits(row) | shown))
+
+    def ranking(rows: DataFrame, panel: Column, name: str) -> DataFrame:
+        value = VIEW_METRICS[name].value().cast("double")
+        return rows.select(panel, "label", F.lit(name), value).toDF(
+            "panel", "label", "metric", "value"
+        )
+
+    judged = totals.where(dimension.isin("carrier", "city") & (F.col("outcomes") > 0))
+    insights = _insights(totals).withColumnRenamed("topic", "label")
+    parts = [
+        _panels(totals.where(dimension.isin(*shown)), view),
+        ranking(judged, F.concat(dimension, F.lit("_delay")), "delayed_order_rate"),
+        ranking(totals.where(dimension == "category"), dimension, "GMV"),
+        insights.withColumn("panel", F.lit("insight")),
+    ]
+    rank = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("value"), "label"))
+    position = F.when(~F.col("panel").isin("kpi", "series"), F.coalesce("position", rank))
+    chosen = union_all(parts).where(F.col("panel").isin(*panels))
+    return chosen.select("panel", "label", "metric", "value", position.alias("position"), "text")
 
 
 def view_insights(mart: DataFrame, views: DataFrame) -> DataFrame:
     """Up to five statements per view. The two about delays need a completed shipment."""
+    return _insights(_split_totals(mart, views, _insight_splits))
 
+
+def _insights(totals: DataFrame) -> DataFrame:
     def entry(dimension: str, standing: Column, *totals: str) -> Column:
         ranked = (F.col("dimension") == dimension) & standing.isNotNull()
         return F.when(ranked, F.struct((-standing).alias("negated"), "label", *totals))
 
     late_rate = share("delayed", "outcomes")
     carrier = entry("carrier", late_rate, "delayed", "outcomes")
-    splits = [_split(name, counts_customers=False) for name in FILTER_DIMENSIONS]
     facts = (
-        _split_totals(mart, views, _split(_WHOLE_VIEW, counts_customers=True), *splits)
-        .groupBy("view_id")
+        totals.groupBy("view_id")
         .agg(
             *[
                 F.max(F.when(F.col("dimension") == _WHOLE_VIEW, F.col(name))).alias(name)
@@ -225,7 +273,7 @@ def customer_sketches(mart: DataFrame, precision: int = SKETCH_PRECISION) -> Dat
 def approx_view_customers(sketches: DataFrame, views: DataFrame) -> DataFrame:
     """Every view's exact orders and estimated customers, from :func:`customer_sketches` alone."""
     estimates = (
-        _per_view(sketches, views)
+        union_all(_per_view(_masked(sketches, group), group) for group in _view_groups(views))
         .groupBy("view_id", "is_repeat_customer")
         .agg(
             F.sum("orders").alias("orders"),

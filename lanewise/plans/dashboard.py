@@ -1,14 +1,25 @@
-"""Dashboard figures straight from the tables in a folder, with no stored mart.
+"""The dashboard's panels, one at a time.
 
-Each query builds only those columns of the mart that it reads.
+If the folder holds a stored mart, a panel reads nothing else. Otherwise it builds from the tables
+only those columns of the mart that it needs. ``filters`` are those of ``dashboard.mart_slice``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import dashboard, mart
+from lanewise.operators.metrics import ALL_METRICS
 from lanewise.sources.marketplace import Marketplace
+from lanewise.sources.warehouse import Warehouse
+
+MART = "order_mart"
+
+Filters = Mapping[str, Any] | None
 
 
 def whole_mart(tables: Marketplace) -> DataFrame:
@@ -18,7 +29,17 @@ def whole_mart(tables: Marketplace) -> DataFrame:
     )
 
 
-def _condensed_mart(tables: Marketplace, *kept: str) -> DataFrame:
+def _mart_rows(
+    spark: SparkSession, data_dir: str, filters: Filters, build: Callable[[Marketplace], DataFrame]
+) -> DataFrame:
+    if isinstance(data_dir, str) and (stored := Warehouse(spark, data_dir).table(MART)).exists:
+        rows = stored.read()
+    else:
+        rows = (whole_mart if filters else build)(Marketplace.from_parquet(spark, data_dir))
+    return dashboard.mart_slice(rows, **filters or {})
+
+
+def _condensed_mart(tables: Marketplace, kept: Sequence[str] = ()) -> DataFrame:
     return mart.condensed_mart(
         tables.orders, tables.customers, tables.items, tables.shipments, *kept
     )
@@ -29,45 +50,64 @@ def _orders_with_city(tables: Marketplace) -> DataFrame:
     return mart.with_customer(mart.order_rows(tables.orders), cities)
 
 
+def _order_times(tables: Marketplace) -> DataFrame:
+    return mart.first_and_last_orders(tables.orders, tables.customers)
+
+
+def _priced_orders(tables: Marketplace) -> DataFrame:
+    return mart.with_basket(_orders_with_city(tables), tables.items, tables.products)
+
+
+def _shipped_orders(tables: Marketplace) -> DataFrame:
+    return mart.with_shipment(_orders_with_city(tables), tables.shipments)
+
+
+def _labelled_orders(tables: Marketplace) -> DataFrame:
+    return mart.with_shipment(_priced_orders(tables), tables.shipments)
+
+
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last order date, for the date filter."""
-    tables = Marketplace.from_parquet(spark, data_dir)
-    return dashboard.date_bounds(mart.first_and_last_orders(tables.orders, tables.customers))
+    return dashboard.date_bounds(_mart_rows(spark, data_dir, None, _order_times))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities, categories and carriers that the filters offer."""
-    tables = Marketplace.from_parquet(spark, data_dir)
-    rows = mart.with_basket(_orders_with_city(tables), tables.items, tables.products)
-    return dashboard.filter_options(mart.with_shipment(rows, tables.shipments))
+    return dashboard.filter_options(_mart_rows(spark, data_dir, None, _labelled_orders))
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, filters: Filters = None) -> DataFrame:
     """The four headline metrics, raw and formatted."""
-    tables = Marketplace.from_parquet(spark, data_dir)
-    return dashboard.kpi_summary(_condensed_mart(tables))
+    return dashboard.kpi_summary(_mart_rows(spark, data_dir, filters, _condensed_mart))
 
 
-def metric_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four metrics per order month."""
-    tables = Marketplace.from_parquet(spark, data_dir)
-    return dashboard.metric_by_month(_condensed_mart(tables, "month"))
+def metric_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    filters: Filters = None,
+    metrics: Sequence[str] = ALL_METRICS,
+) -> DataFrame:
+    """The chosen metrics, by default all four, per order month."""
+    rows = _mart_rows(spark, data_dir, filters, partial(_condensed_mart, kept=["month"]))
+    return dashboard.metric_by_month(rows, metrics)
 
 
-def metric_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four metrics per customer city and per carrier."""
-    tables = Marketplace.from_parquet(spark, data_dir)
-    return dashboard.metric_breakdown(_condensed_mart(tables, "carrier"))
+def metric_breakdown(
+    spark: SparkSession,
+    data_dir: str,
+    filters: Filters = None,
+    metrics: Sequence[str] = ALL_METRICS,
+) -> DataFrame:
+    """The chosen metrics, by default all four, per customer city and per carrier."""
+    rows = _mart_rows(spark, data_dir, filters, partial(_condensed_mart, kept=["carrier"]))
+    return dashboard.metric_breakdown(rows, metrics)
 
 
-def delay_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_ranking(spark: SparkSession, data_dir: str, filters: Filters = None) -> DataFrame:
     """Carriers and customer cities by late rate, worst first."""
-    tables = Marketplace.from_parquet(spark, data_dir)
-    return dashboard.delay_ranking(mart.with_shipment(_orders_with_city(tables), tables.shipments))
+    return dashboard.delay_ranking(_mart_rows(spark, data_dir, filters, _shipped_orders))
 
 
-def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_ranking(spark: SparkSession, data_dir: str, filters: Filters = None) -> DataFrame:
     """Main categories by the GMV of their whole orders."""
-    tables = Marketplace.from_parquet(spark, data_dir)
-    rows = mart.with_basket(_orders_with_city(tables), tables.items, tables.products)
-    return dashboard.category_ranking(rows)
+    return dashboard.category_ranking(_mart_rows(spark, data_dir, filters, _priced_orders))
