@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,12 @@ def commands(*packages: str) -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+@cache
+def reports() -> dict[str, Callable[..., DataFrame]]:
+    """The commands that only analyse the six tables, and so can run on stored ones as well."""
+    return commands("plans", "models") | {"findings_report": commands("jobs")["findings_report"]}
+
+
 def _is_command(function: Callable, module: str) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [each.name for each in parameters if each.default is each.empty]

@@ -10,7 +10,10 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
-from lanewise.catalogue import commands
+from lanewise.catalogue import commands, reports
+from lanewise.operators.dashboard import BREAKDOWN_DIMENSIONS
+from lanewise.operators.metrics import ALL_METRICS
+from lanewise.operators.saved_views import PANELS, VIEW_METRICS
 from lanewise.session import build_session
 from lanewise.sources.warehouse import Warehouse
 
@@ -30,6 +33,14 @@ _OPTIONS = {
     "query": {"help": "the SQL to run; by default, GMV and fee revenue per order status"},
     "reuse_mart": {"action": "store_true", "help": "take the mart already in the output folder"},
     "filters": {"type": _filters, "help": "JSON with date_range, cities, categories or carriers"},
+    "metric": {"choices": list(VIEW_METRICS), "help": "what the series and the breakdown show"},
+    "metrics": {"nargs": "+", "choices": ALL_METRICS, "help": "the metrics that get a column"},
+    "breakdown": {"choices": BREAKDOWN_DIMENSIONS, "help": "what the breakdown is by"},
+    "panels": {"nargs": "+", "choices": PANELS, "help": "the panels to give; by default all"},
+    "min_orders": {"type": int, "help": "the deliveries that a group needs to be judged"},
+    "days": {"type": int, "help": "the days within which another order is a repeat"},
+    "days_per_commit": {"type": int, "help": "the days of a backlog to apply at once"},
+    "reports": {"type": json.loads, "help": "JSON that maps report names to their options"},
 }
 
 
@@ -50,6 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        if name in reports():
+            command.add_argument("--current", help="folder whose stored tables take precedence")
         for option in _OPTIONS:
             if option in parameters:
                 flag = f"--{option.replace('_', '-')}"
@@ -66,7 +79,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark, function = build_session(args.master), commands()[args.command]
     parameters = inspect.signature(function).parameters
     options = {name: value for name, value in vars(args).items() if name in parameters}
-    result = function(spark, args.input_dir, **options)
+    current = getattr(args, "current", None)
+    result = function(spark, [current, args.input_dir] if current else args.input_dir, **options)
     if args.output_dir and "output_dir" not in options:
         result = Warehouse(spark, args.output_dir).publish(args.command, result)
     if args.show:

@@ -21,6 +21,7 @@ ROWS = 6_000
 # Between them, these use every way in which the library joins or orders rows by a key.
 KEYED_QUERIES = [
     "csv_ingest",
+    "dashboard_refresh",
     "mart_incremental_refresh",
     "monthly_gmv_city_category",
     "first_order_delay_repeat",
@@ -28,6 +29,7 @@ KEYED_QUERIES = [
     "orders_upsert",
     "seller_gmv_concentration",
     "seller_lane_performance",
+    "shipment_history",
     "stream_lane_delay_alerts",
     "stream_monthly_gmv",
     "stream_repeat_customers",
@@ -95,6 +97,7 @@ def lopsided_market() -> dict[str, list[tuple]]:
         "order_updates": [(n, *order(hot(n)), july, july) for n in numbers],
         "shipment_updates": [(n, *shipment(hot(n, 1)), july, july) for n in numbers],
         "export_lines": [(n, "shipments", "s.csv", n + 2, f"{hot(n)},1,A,,,") for n in numbers],
+        "dashboard_views": [(n, *[None] * 5, "repeat_rate", "city") for n in range(8)],
     }
 
 
@@ -110,4 +113,4 @@ def task_loads(tmp_path_factory):
 @pytest.mark.parametrize("name", KEYED_QUERIES)
 def test_no_task_receives_all_rows_of_a_hot_key(task_loads, name):
     heaviest = max(load for stage in task_loads[name] for load in stage)
-    assert 0 < heaviest < ROWS / 3
+    assert 0 < heaviest < 0.75 * ROWS / 3
