@@ -89,12 +89,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of the shuffled corpus: each document's size, checksum, shard and slot.
 
     ``law`` names what is balanced. Shards of equal row counts cannot grow by one without a new
-    shuffle, so ``grown_shard`` is null.
+    shuffle, so ``grown_shard`` is null. A null text has no bytes.
     """
+    content = F.coalesce("text", F.lit("")).cast("binary")
     return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
-        (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
