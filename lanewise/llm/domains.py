@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.frames import sample_labels
+from lanewise.llm.frames import in_few_tasks, sample_labels
 from lanewise.sources.scratch import cut_lineage
 
 # The model has one number per word bucket and domain, so these two bound what is broadcast.
@@ -20,6 +20,7 @@ MAX_DOMAINS = 64
 SMOOTHING_WORDS = 10_000
 SHARPNESS_CHOICES = tuple(2.0**power for power in range(-4, 4))
 UNKNOWN_DOMAIN = "unknown"
+EXAMPLES_PER_TASK = 5_000
 
 
 @dataclass(frozen=True)
@@ -85,9 +86,8 @@ def train_domain_classifier(
     sample = F.broadcast(sample_labels(labels, "domain", max_examples))
     labelled = documents.select("doc_id", "text").join(sample, "doc_id")
     held_out = F.pmod(F.hash("doc_id"), F.lit(5)) == 0
-    examples = cut_lineage(
-        labelled.withColumns({"domain": F.col("domain").cast("string"), "held_out": held_out})
-    )
+    split = labelled.withColumns({"domain": F.col("domain").cast("string"), "held_out": held_out})
+    examples = in_few_tasks(cut_lineage(split), EXAMPLES_PER_TASK)
     sizes = dict(examples.groupBy("domain").count().collect()) or {UNKNOWN_DOMAIN: 1}
     if len(sizes) > MAX_DOMAINS:
         raise ValueError(
@@ -97,7 +97,8 @@ def train_domain_classifier(
     log_priors = [math.log(sizes[domain] / sum(sizes.values())) for domain in domains]
 
     words = _word_buckets(examples, "domain", "held_out").dropna()
-    counts = cut_lineage(words.groupBy("bucket", "domain", "held_out").count())
+    counted = words.groupBy("bucket", "domain", "held_out").count()
+    counts = in_few_tasks(cut_lineage(counted), WORD_BUCKETS)
     trial = DomainClassifier(domains, log_priors, _weights(counts.where("NOT held_out"), domains))
     return replace(trial.calibrated(examples.where("held_out")), weights=_weights(counts, domains))
 

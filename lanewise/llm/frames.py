@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
@@ -50,6 +51,15 @@ def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     return cut_lineage(releasing)
 
 
+def in_few_tasks(stored: DataFrame, rows_per_task: int) -> DataFrame:
+    """Read a checkpoint in no more tasks than its rows, or the cluster's cores, call for.
+
+    It keeps the partitions of the step that made it, however few rows that step left.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(math.ceil(stored.count() / rows_per_task), cores))
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in rows.columns}

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.relational import key_filter, latest_per_key, lookup
 from lanewise.llm.arrays import Batches, Runs, ranges, slices_of_load, text_chunks, whole_groups
 from lanewise.llm.components import LINKS, connected_components
-from lanewise.llm.frames import broadcast_if_small, checkpoint_and_release
+from lanewise.llm.frames import broadcast_if_small, checkpoint_and_release, in_few_tasks
 from lanewise.llm.tiles import TILE, deal_into_tiles, gather_tiles
 from lanewise.llm.words import minhash, mix, multipliers, shingles, spaced_words
 from lanewise.sources.scratch import cut_lineage
@@ -37,6 +37,7 @@ from lanewise.sources.scratch import cut_lineage
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
 PAIRS_AT_ONCE = 1 << 15
+POSTINGS_PER_TASK = 2_000_000
 
 # A pair is left to an earlier list if the two share any of this many lists before the present one.
 LISTS_REMEMBERED = 8
@@ -76,8 +77,9 @@ def near_duplicate_components(
     members = _with_representatives(sketches)
     distinct = members.where("doc_id = node").select("row")
     prefixes = checkpoint_and_release(_prefixes(sketches, threshold).join(distinct, "row", "semi"))
+    roots = _merge_lists(in_few_tasks(prefixes, POSTINGS_PER_TASK // coordinates), texts, method)
     component = F.coalesce("root", "node")
-    return lookup(members, _merge_lists(prefixes, texts, method), "node", "left").select(
+    return lookup(members, roots, "node", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -184,7 +186,7 @@ def _links(tiles: DataFrame, prefixes: DataFrame, texts: DataFrame, method: _Met
         method.count_collisions,
         "group long, first_block long, second_block long, doc_id long, partners array<long>",
     )
-    candidates = checkpoint_and_release(counted)
+    candidates = in_few_tasks(checkpoint_and_release(counted), POSTINGS_PER_TASK)
 
     wanted = key_filter(candidates, "doc_id")(texts)
     sets = wanted.mapInArrow(method.full_sets, f"{_SET_COLUMNS}, shingles array<long>")

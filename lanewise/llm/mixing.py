@@ -10,17 +10,20 @@ stay in the table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.frames import broadcast_if_small, unused_name
+from lanewise.llm.frames import broadcast_if_small, in_few_tasks, unused_name
 from lanewise.sources.scratch import cut_lineage
 
 log = logging.getLogger(__name__)
 
+Weights = Mapping[str, float]
+
+DOCUMENTS_PER_TASK = 1_000_000
 STEPS_BETWEEN_CHECKPOINTS = 8
 
 # Documents straddle domains, so not quite all of the scarcest one can be had in proportion.
@@ -44,7 +47,7 @@ def tempered_targets(
 
 def fit_rates(
     memberships: DataFrame,
-    targets: Mapping[str, float],
+    targets: Weights | Callable[[Weights], Weights],
     total_tokens: float | None = None,
     max_rate: float = 1.0,
     tolerance: float = 1e-4,
@@ -53,23 +56,23 @@ def fit_rates(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``posterior``, ``rate`` and the ``copies`` drawn.
 
-    ``memberships`` come from ``DomainClassifier.posteriors`` and are read twice, so store them
-    first. ``targets`` are relative weights: a domain that they omit gets 0, and one without any
-    supply is passed over. ``total_tokens`` defaults to the most that the scarcest domain allows.
+    ``memberships`` come from ``DomainClassifier.posteriors``. ``targets`` are relative weights, or
+    a function that derives them from each domain's supply of tokens. A domain that they omit gets
+    0, and one without any supply is passed over. ``total_tokens`` defaults to the most that the
+    scarcest domain allows.
+
     Rates lie between 0 and ``max_rate``; targets beyond reach get the least-squares compromise.
     The fit ends when a step moves no total by more than ``tolerance`` of its supply.
 
     ``copies`` is the rate rounded up or down by a hash of the id, so it is right on average.
     A null count or probability is taken as 0. Other columns are ignored.
     """
-    if min(targets.values(), default=0) < 0:
-        raise ValueError("target weights cannot be negative")
-    supplied = {
-        name: tokens for name, tokens in sorted(domain_tokens(memberships).items()) if tokens
-    }
-    rows = memberships.select("doc_id", "n_tokens", "posterior")
+    stored = cut_lineage(memberships.select("doc_id", "n_tokens", "posterior"))
+    rows = in_few_tasks(stored, DOCUMENTS_PER_TASK)
+    supplied = {name: tokens for name, tokens in sorted(domain_tokens(rows).items()) if tokens}
     if supplied:
-        wanted = _wanted_tokens(supplied, targets, total_tokens, max_rate)
+        weights = targets(supplied) if callable(targets) else targets
+        wanted = _wanted_tokens(supplied, weights, total_tokens, max_rate)
         rated = _descend(rows, supplied, wanted, max_rate, tolerance, max_steps)
     else:
         rated = rows.withColumn("rate", F.lit(float(min(max_rate, 1))))
@@ -93,8 +96,8 @@ def _wanted_tokens(
     max_rate: float,
 ) -> np.ndarray:
     weights = np.array([targets.get(name, 0.0) for name in supplied], float)
-    if not weights.any():
-        raise ValueError(f"the targets give no weight to any of {sorted(supplied)}")
+    if weights.min() < 0 or not weights.any():
+        raise ValueError(f"the weights of {sorted(supplied)} must be at least 0, and one above")
     weights /= weights.sum()
     if total is None:
         total = USABLE_SUPPLY * max_rate / max(weights / list(supplied.values()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,11 @@ from lanewise.llm.frames import literal_rows, read_table
 from lanewise.llm.html_extraction import extract_main_text
 from lanewise.llm.licenses import with_licenses
 from lanewise.llm.minhash_dedup import near_duplicate_components
-from lanewise.llm.mixing import domain_tokens, fit_rates, tempered_targets
+from lanewise.llm.mixing import fit_rates, tempered_targets
 from lanewise.llm.sharding import assign_shards
 from lanewise.llm.token_counts import count_tokens
 from lanewise.llm.toxicity import ToxicityModel, train_toxicity_model, with_toxicity
 from lanewise.llm.url_filter import RULE_COLUMNS, judge_urls
-from lanewise.sources.scratch import cut_lineage
 
 SHARDS = 8
 
@@ -118,9 +118,8 @@ def mixing_rates(
     graded = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     labels = graded.join(corpus.select("doc_id", "lang"), "doc_id").withColumn("domain", domain)
     classifier = train_domain_classifier(corpus, labels)
-    memberships = cut_lineage(classifier.posteriors(corpus if documents is None else documents))
-    targets = tempered_targets(domain_tokens(memberships), MIX_EXPONENT, MIX_EMPHASIS)
-    return fit_rates(memberships, targets)
+    targets = partial(tempered_targets, exponent=MIX_EXPONENT, emphasis=MIX_EMPHASIS)
+    return fit_rates(classifier.posteriors(corpus if documents is None else documents), targets)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
