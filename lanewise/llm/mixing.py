@@ -73,7 +73,10 @@ def fit_rates(
     if supplied:
         weights = targets(supplied) if callable(targets) else targets
         wanted = _wanted_tokens(supplied, weights, total_tokens, max_rate)
-        rated = _descend(rows, supplied, wanted, max_rate, tolerance, max_steps)
+        # Each step uses the two before it. Pushed down through them, a filter on the rate would
+        # grow exponentially, so the steps end in a checkpoint.
+        fitted = _descend(rows, supplied, wanted, max_rate, tolerance, max_steps)
+        rated = cut_lineage(fitted.select(*rows.columns, "rate"))
     else:
         rated = rows.withColumn("rate", F.lit(float(min(max_rate, 1))))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), 11) / 2**53

@@ -50,7 +50,7 @@ def test_unlabelled_texts_get_their_domain_and_blends_get_both(spark):
     assert [sum(each.values()) for each in posteriors] == pytest.approx([1] * len(texts))
 
 
-def test_expected_and_drawn_tokens_meet_the_targets(spark):
+def test_expected_and_drawn_tokens_meet_the_targets(spark, capsys):
     rng = np.random.default_rng(16)
     tokens, shares = rng.integers(0, 200, 6000), rng.dirichlet([0.6, 0.2, 0.1], 6000)
     targets, wanted = {"a": 4, "b.x": 3, "c's": 3, "absent": 5}, np.array([4, 3, 3]) * 40_000
@@ -63,6 +63,8 @@ def test_expected_and_drawn_tokens_meet_the_targets(spark):
     assert (tokens * rates) @ shares == pytest.approx(wanted, rel=0.005)
     assert (tokens * copies) @ shares == pytest.approx(wanted, rel=0.05)
     assert domain_tokens(fitted, "rate") == pytest.approx(dict(zip(DOMAINS, wanted)), rel=0.005)
+    fitted.where("copies > 0").explain()
+    assert len(capsys.readouterr().out) < 2_000
 
 
 def test_targets_beyond_reach_get_the_least_squares_compromise(spark):
