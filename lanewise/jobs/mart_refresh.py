@@ -81,17 +81,23 @@ def _updated_rows(orders: DataFrame, before: DataFrame, tables: Marketplace) ->
     """The updated orders of known customers, with all but their shipment and repeat flag."""
     cities = customer_cities(key_filter(orders, "customer_id")(tables.customers))
     placed = cut_lineage(
-        with_customer(orders, cities).withColumn("month", month_label("created_at"))
+        with_customer(orders, cities)
+        .withColumn("month", month_label("created_at"))
+        .join(before.select("order_id", "gmv", "category"), "order_id", "left")
     )
-    new = placed.join(before, "order_id", "left_anti")
+    new = placed.where("gmv IS NULL").drop("gmv", "category")
     priced = with_basket(new, key_filter(new, "order_id")(tables.items), tables.products)
-    return placed.join(before.select("order_id", "gmv", "category"), "order_id").unionByName(priced)
+    return placed.where("gmv IS NOT NULL").unionByName(priced)
 
 
 def _reshipped(rows: DataFrame, touched: DataFrame, shipments: DataFrame) -> DataFrame:
-    ids = touched.select("order_id").distinct()
-    stale = rows.join(ids, "order_id", "left_semi").drop("carrier", "has_outcome", "is_delayed")
-    return rows.join(ids, "order_id", "left_anti").unionByName(with_shipment(stale, shipments))
+    """Take the shipment columns of the ``touched`` orders from their current ``shipments``."""
+    fresh = with_shipment(touched.select("order_id").distinct(), shipments)
+    columns = fresh.drop("order_id").columns
+    joined = rows.join(
+        fresh.select("order_id", F.struct(*columns).alias("fresh")), "order_id", "left"
+    )
+    return joined.withColumns({name: F.coalesce(f"fresh.{name}", name) for name in columns})
 
 
 def _reflagged(rows: DataFrame, histories: DataFrame) -> DataFrame:
