@@ -34,23 +34,23 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0.
 
     The shards' row counts are at most one apart. The outcome depends on the values of ``key`` and
-    on ``seed``, not on how the input is partitioned. Rows that repeat a key, or have a null one,
-    each get a slot of their own. Columns already named ``shard`` or ``slot`` are replaced, and all
-    others are carried along unread.
+    on ``seed``, not on how the input is partitioned. Columns already named ``shard`` or ``slot``
+    are replaced, and all others are carried along unread. If a key is repeated, null included, the
+    other plain columns help to tell the rows apart, and even equal rows get a slot each.
     """
     if not 0 < shards <= MAX_MATRIX_ENTRIES:
         raise ValueError(f"cannot make {shards} shards")
     identity, copy = unused_name(rows, "identity"), unused_name(rows, "copy")
-    keyed = rows.withColumn(identity, F.xxhash64(key)).drop("shard", "slot")
-    repeats = keyed.groupBy(F.col(identity).alias("identity")).count()
-    tickets = cut_lineage(
-        repeats.select("identity", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
-    )
-    total, most_copies = tickets.agg(F.count("*"), F.max("copy")).first()
+    ticket = {identity: F.xxhash64(key), copy: F.lit(1).cast("long")}
+    keyed = rows.withColumns(ticket).drop("shard", "slot")
+    tickets = cut_lineage(keyed.groupBy(identity).agg(F.count("*").alias(copy)))
+    total, distinct = tickets.agg(F.zeroifnull(F.sum(copy)), F.count("*")).first()
+    if total > distinct:
+        keyed = _told_apart(keyed, identity, copy)
+        tickets = keyed.select(identity, copy)
 
-    places = _shuffled(tickets, total, shards, seed).toDF(identity, copy, "shard", "slot")
-    number = _copy_number(keyed, identity) if total and most_copies > 1 else F.lit(1)
-    return keyed.withColumn(copy, number).join(places, [identity, copy]).drop(identity, copy)
+    places = _shuffled(tickets.toDF("identity", "copy"), total, shards, seed)
+    return keyed.join(places.toDF(*ticket, "shard", "slot"), list(ticket)).drop(*ticket)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -129,11 +129,27 @@ def _cell_of_rank(cells: int) -> Column:
     return F.aggregate(array_literal(steps, "int"), F.lit(0), advance)
 
 
-def _copy_number(keyed: DataFrame, identity: str) -> Column:
-    """Number the rows of each key, in an order that follows from their plain values."""
+def _told_apart(keyed: DataFrame, identity: str, copy: str) -> DataFrame:
+    """The rows with an ``identity`` from all their plain values, and equal ones numbered from 1.
+
+    Copies are numbered within bounded stretches of the input, and a count per stretch says where
+    its numbers start. No task therefore sees all copies of a row.
+    """
     plain = [
         keyed[position]
         for position, field in enumerate(keyed.schema)
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    return F.row_number().over(Window.partitionBy(identity).orderBy(F.xxhash64(*plain)))
+    row, stretch = unused_name(keyed, "row"), unused_name(keyed, "stretch")
+    marks = {identity: F.xxhash64(*plain), row: F.monotonically_increasing_id()}
+    stored = cut_lineage(keyed.withColumns(marks).drop(copy))
+    placed = stored.withColumn(stretch, F.col(row) - F.col(row) % TICKETS_PER_BLOCK)
+
+    earlier = F.sum(copy).over(Window.partitionBy(identity).orderBy(stretch)) - F.col(copy)
+    starts = placed.groupBy(identity, stretch).agg(F.count("*").alias(copy))
+    within = F.row_number().over(Window.partitionBy(identity, stretch).orderBy(row))
+    return (
+        placed.join(starts.withColumn(copy, earlier), [identity, stretch])
+        .withColumn(copy, F.col(copy) + within)
+        .drop(row, stretch)
+    )

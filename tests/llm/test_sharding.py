@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise.llm import sharding
 from lanewise.llm.sharding import assign_shards, communication_matrix, write_shards
 from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, numbered
@@ -67,6 +68,19 @@ def test_odd_and_repeated_rows_survive_a_round_trip_in_slot_order(spark, tmp_pat
     assert Counter(row[2:] for row in stored) == Counter(given)
 
 
+def test_a_much_repeated_key_is_numbered_in_stretches_whatever_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "TICKETS_PER_BLOCK", 50)
+
+    def places(partitions: int) -> list[tuple]:
+        columns = "if(id % 3 = 2, id, NULL) AS doc_id", "if(id % 3 = 0, -1, id) AS content"
+        return rows(assign_shards(spark.range(0, 900, 1, partitions).selectExpr(*columns), 4))
+
+    found = places(1)
+    assert sorted(row[2:] for row in found) == all_places(900, 4)
+    assert Counter(row[1] for row in found) == Counter(n if n % 3 else -1 for n in range(900))
+    assert set(found) == set(places(7))
+
+
 def test_there_must_be_a_shard(spark):
     with pytest.raises(ValueError):
         assign_shards(documents(spark, []), 0)
