@@ -4,6 +4,10 @@ A pass gives every vector a key of concatenated random-hyperplane signs and sort
 vectors at a small angle tend to be near each other. Each is compared with a bounded window of
 those that follow. The verified pairs of all passes together give the components.
 
+The sort moves a short sketch in place of each vector. Only where a window holds a like sketch from
+another component are the vectors fetched and compared. Passes run in sweeps, each of which knows
+the components of those before it, so a vector is seldom fetched twice and disk use stays level.
+
 A window cannot show every partner of a vector in a large group, so links are then counted exactly
 within each component. Vectors within half the linking angle of its centre are all linked with one
 another and need no comparing; the others are compared with the component in tiles.
@@ -12,30 +16,38 @@ another and need no comparing; the others are compared with the component in til
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.relational import latest_per_key, lookup
+from lanewise.functions.relational import key_filter, latest_per_key, lookup
 from lanewise.llm.arrays import Batches, Runs, whole_groups
 from lanewise.llm.components import LINKS, connected_components, local_stars
+from lanewise.llm.frames import checkpoint_and_release, in_few_tasks, literal_rows
+from lanewise.llm.minhash_dedup import match_threshold
+from lanewise.llm.sorted_windows import scan_windows
 from lanewise.llm.tiles import TILE, deal_into_tiles, gather_tiles
 from lanewise.sources.scratch import cut_lineage
+from lanewise.sources.warehouse import Warehouse
 
 KEY_BITS = 63
+SKETCH_BITS = 128
+PASSES_PER_SWEEP = 8
 SORTED_ROWS_PER_TASK = 50_000
 BLOCK_VECTORS = 1024
 
+# The part of the chance of a miss that is granted to the sketches.
+SKETCH_MISS_SHARE = 0.01
+
 # Vectors are comparable within a *space*: the same label and the same number of dimensions.
 _ORDER = ("pass", "space", "key", "node")
-_KEYED = "pass long, space long, key long, node long"
-_SCAN_EXTRAS = {"seam": pa.int64(), "root": pa.int64()}
+_KEYED = "pass int, space long, key long, node long"
 
 
 def near_duplicate_vectors(
@@ -54,16 +66,23 @@ def near_duplicate_vectors(
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite component,
     link with nothing. Vectors of different lengths are not compared. Rows without an id are left
-    out, and of rows that repeat an id the greatest counts. Other columns are ignored.
+    out, and of rows that repeat an id the one with the greatest hash counts. Other columns are
+    ignored.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
     members, vectors = _distinct_vectors(embeddings)
     total, largest = vectors.groupBy("space").count().agg(F.sum("count"), F.max("count")).first()
     passes = passes_needed(largest or 0, window, min_cosine, miss_chance)
-    method = _Method(min_cosine, window, passes, seed)
+    equal_bits = match_threshold(
+        SKETCH_BITS, _sign_agreement(min_cosine), miss_chance * SKETCH_MISS_SHARE
+    )
+    method = _Method(min_cosine, equal_bits, window, seed)
 
-    roots = connected_components(_window_links(vectors, total or 0, method))
+    # The first pass finds most links, so it is a sweep by itself.
+    roots = literal_rows(embeddings.sparkSession, [], LINKS).limit(0)
+    for start, end in pairwise([0, *range(1, passes, PASSES_PER_SWEEP), passes]):
+        roots = _sweep(vectors, total or 0, roots, range(start, end), method)
     component = F.coalesce("group", "node", "vec_id")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.zeroifnull("partners")
     return lookup(members, _partners(vectors, roots, method), "node", "left").select(
@@ -77,10 +96,15 @@ def near_duplicate_vectors(
 def passes_needed(vectors: int, window: int, min_cosine: float, miss_chance: float) -> int:
     """Enough passes for a pair to share, in one of them, a key prefix that fits in a window."""
     prefix_bits = 1 + math.log2(max(vectors / window, 1))
-    found = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits
+    found = _sign_agreement(min_cosine) ** prefix_bits
     return math.ceil(math.log(miss_chance) / math.log1p(-found))
 
 
+def _sign_agreement(cosine: float) -> float:
+    """The chance that a random hyperplane has two vectors of this cosine on the same side."""
+    return 1 - math.acos(cosine) / math.pi
+
+
 def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each id with the ``node`` that stands for its ``copies``, and one usable vector per node."""
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
@@ -89,39 +113,57 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     # A row that links with nothing has its id in its digest, and so has no copies.
     alone = F.when(usable, None).otherwise(F.col("vec_id"))
     digest = {f"digest_{n}": F.xxhash64(F.lit(n), "label", "embedding", alone) for n in range(2)}
-    unique = latest_per_key(rows.where("vec_id IS NOT NULL"), ["vec_id"], []).withColumns(digest)
-    distinct = cut_lineage(
-        unique.groupBy(*digest).agg(
-            F.min("vec_id").alias("node"),
-            F.count("*").alias("copies"),
-            F.first(F.when(usable, F.xxhash64("label", F.size("embedding")))).alias("space"),
+    digested = rows.where("vec_id IS NOT NULL").withColumns(digest)
+    ids = cut_lineage(latest_per_key(digested.select("vec_id", *digest), ["vec_id"], []))
+    nodes = ids.groupBy(*digest).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    contents = (
+        digested.where(usable)
+        .groupBy(*digest)
+        .agg(
+            F.first(F.xxhash64("label", F.size("embedding"))).alias("space"),
             F.first("embedding").alias("embedding"),
         )
     )
-    nodes = distinct.select(*digest, "node", "copies")
-    members = lookup(unique.select("vec_id", *digest), nodes, list(digest))
-    return members, distinct.where("space IS NOT NULL").drop(*digest)
-
-
-def _window_links(vectors: DataFrame, total: int, method: _Method) -> DataFrame:
-    """Verified links from all passes. Ranges of the sort order are scanned, then their seams."""
-    embedding = f"embedding {vectors.schema['embedding'].dataType.simpleString()}"
-    tasks = max(math.ceil(total * method.passes / SORTED_ROWS_PER_TASK), 1)
-    scanned = cut_lineage(
-        vectors.mapInArrow(method.keys, f"{_KEYED}, {embedding}")
-        .repartitionByRange(tasks, *_ORDER)
-        .sortWithinPartitions(*_ORDER)
-        .mapInArrow(method.scan_range, f"{_KEYED}, {embedding}, seam long, root long")
+    vectors = checkpoint_and_release(contents.join(nodes, list(digest)).drop(*digest))
+    return lookup(ids, nodes, list(digest)), in_few_tasks(vectors, SORTED_ROWS_PER_TASK)
+
+
+def _sweep(
+    vectors: DataFrame, total: int, roots: DataFrame, passes: range, method: _Method
+) -> DataFrame:
+    """The components that ``roots`` become with the verified links of some more ``passes``."""
+    hashed = vectors.mapInArrow(
+        partial(method.hashes, passes), "space long, node long, sketch binary, keys array<long>"
+    )
+    sketches = lookup(hashed, roots, "node", "left").select(
+        F.posexplode("keys").alias("pass", "key"),
+        "space",
+        "node",
+        "sketch",
+        F.coalesce("root", "node").alias("component"),
     )
-    ends = scanned.where("seam IS NOT NULL").repartition("seam")
-    across = ends.sortWithinPartitions("seam", *_ORDER).mapInArrow(method.scan_seams, LINKS)
-    return scanned.where("seam IS NULL").select("node", "root").union(across)
+
+    def scanned(rows: DataFrame, count: int, compare: Callable, returns: str) -> DataFrame:
+        tasks = max(math.ceil(count / SORTED_ROWS_PER_TASK), 1)
+        return scan_windows(rows, _ORDER, method.window, tasks, compare, returns)
+
+    suspects = scanned(sketches, total * len(passes), method.suspects, _KEYED)
+    suspects = checkpoint_and_release(suspects.distinct())
+    if not (count := suspects.count()):
+        return roots
+    # Leaving the other rows out only brings two suspects closer in the order of their pass.
+    wanted = key_filter(suspects, "node", exact=False)(vectors.select("node", "embedding"))
+    fetched = suspects.join(wanted, "node")
+    joined = connected_components(roots.union(scanned(fetched, count, method.links, LINKS)))
+    # A table has a measured size, where the estimate for a checkpoint would grow with each sweep.
+    return Warehouse(vectors.sparkSession).publish("roots", joined)
 
 
 def _partners(vectors: DataFrame, roots: DataFrame, method: _Method) -> DataFrame:
     """Each linked ``node``, its component as ``group``, and how many other rows it is linked to."""
     groups = roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
-    members = vectors.join(groups, "node").withColumn("direction", _unit(F.col("embedding")))
+    linked = key_filter(groups, "node", exact=False)(vectors).join(groups, "node")
+    members = linked.withColumn("direction", _unit(F.col("embedding")))
     centres = (
         members.select("group", F.posexplode("direction"))
         .groupBy("group", "pos")
@@ -132,7 +174,7 @@ def _partners(vectors: DataFrame, roots: DataFrame, method: _Method) -> DataFram
     )
     half_angle = math.cos(math.acos(method.min_cosine) / 2) + 1e-9
     is_central = F.coalesce(_dot(F.col("direction"), F.col("centre")) >= half_angle, F.lit(False))
-    placed = cut_lineage(
+    placed = checkpoint_and_release(
         lookup(members, centres, "group").select(
             "group", "node", "copies", "embedding", is_central.alias("settled")
         )
@@ -168,60 +210,65 @@ def _directions(embeddings: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _signs(sketches: pa.BinaryArray) -> np.ndarray:
+    """Sketches as rows of -1 and 1. A product of two is their equal less their unequal bits."""
+    bits = np.unpackbits(np.frombuffer(b"".join(sketches.to_pylist()), np.uint8))
+    return bits.reshape(len(sketches), SKETCH_BITS).astype(np.float32) * 2 - 1
+
+
 @dataclass(frozen=True)
 class _Method:
     """The settings, and the steps that run inside tasks."""
 
     min_cosine: float
+    min_equal_bits: int
     window: int
-    passes: int
     seed: int
 
-    def keys(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def hashes(self, passes: range, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Each vector's sketch, and its key in each of the ``passes``."""
         place_values = 1 << np.arange(KEY_BITS)
         for batch in batches:
             lengths = Runs.from_arrow(batch["embedding"]).sizes
             for length in np.unique(lengths):
                 rows = batch.filter(lengths == length)
                 directions = _directions(rows["embedding"])
-                random = np.random.RandomState(self.seed)
-                for number in range(self.passes):
-                    signs = directions @ random.standard_normal((length, KEY_BITS)) > 0
-                    keys = [np.full(len(rows), number), rows["space"], signs @ place_values]
-                    columns = [*keys, rows["node"], rows["embedding"]]
-                    yield pa.record_batch(columns, [*_ORDER, "embedding"])
-
-    def scan_range(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The links within a sorted range, then its first and last window, each with its seam."""
-        head = tail = None
-        for batch in batches:
-            rows = batch if tail is None else pa.concat_batches([tail, batch])
-            if head is None or len(head) < self.window:
-                head = rows[: self.window]
-            tail = rows[-self.window :]
-            schema = pa.schema({**dict(zip(rows.schema.names, rows.schema.types)), **_SCAN_EXTRAS})
-            yield _padded(self._links(rows), schema)
-        if head is not None:
-            for seam, end in enumerate([head, tail], TaskContext.get().partitionId()):
-                yield _padded(end.append_column("seam", np.full(len(end), seam)), schema)
-
-    def scan_seams(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in whole_groups(batches, ["seam"]):
-            yield from (self._links(rows[start:end]) for start, end in pairwise(bounds))
-
-    def _links(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """Stars that connect every close pair at most a window apart in the sorted ``rows``."""
-        passes, spaces, nodes = (rows[name].to_numpy() for name in ("pass", "space", "node"))
+                sketches = np.packbits(self._sides(directions, SKETCH_BITS, 0), axis=1)
+                keys = [self._sides(directions, KEY_BITS, 1 + n) @ place_values for n in passes]
+                per_row = Runs.of_sizes(np.ravel(keys, "F"), np.full(len(rows), len(passes)))
+                columns = {"sketch": [row.tobytes() for row in sketches], "keys": per_row.to_arrow()}
+                yield pa.record_batch({"space": rows["space"], "node": rows["node"], **columns})
+
+    def _sides(self, directions: np.ndarray, planes: int, draw: int) -> np.ndarray:
+        random = np.random.RandomState([self.seed, draw])
+        return directions @ random.standard_normal((directions.shape[1], planes)) > 0
+
+    def suspects(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The sorted ``rows`` that have a like sketch of another component within a window."""
+        pairs = self._close_pairs(rows, "sketch", _signs, 2 * self.min_equal_bits - SKETCH_BITS)
+        apart = np.not_equal(*rows["component"].to_numpy()[pairs].T)
+        return rows.select(list(_ORDER)).take(np.unique(pairs[apart]))
+
+    def links(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Stars that connect every linked pair at most a window apart in the sorted ``rows``."""
+        pairs = self._close_pairs(rows, "embedding", _directions, self.min_cosine)
+        return local_stars(*rows["node"].to_numpy()[pairs].T)
+
+    def _close_pairs(
+        self, rows: pa.RecordBatch, column: str, as_matrix: Callable, min_product: float
+    ) -> np.ndarray:
+        """Pairs of row numbers in a window of one pass and space, whose product is high enough."""
+        passes, spaces = rows["pass"].to_numpy(), rows["space"].to_numpy()
         changes = np.flatnonzero((passes[1:] != passes[:-1]) | (spaces[1:] != spaces[:-1])) + 1
         pairs = []
         for start, end in pairwise([0, *changes, len(rows)]):
-            directions = _directions(rows["embedding"][start:end])
+            matrix = as_matrix(rows[column][start:end])
             for first in range(0, end - start, self.window):
-                reach = directions[first : first + 2 * self.window]
-                close = np.argwhere(reach[: self.window] @ reach.T >= self.min_cosine)
+                reach = matrix[first : first + 2 * self.window]
+                close = np.argwhere(reach[: self.window] @ reach.T >= min_product)
                 apart = close[:, 1] - close[:, 0]
                 pairs.append(start + first + close[(apart > 0) & (apart <= self.window)])
-        return local_stars(*nodes[np.concatenate(pairs)].T)
+        return np.concatenate(pairs)
 
     def count(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """For every row of a tile, the copies of the vectors that it is linked to there."""
@@ -236,12 +283,3 @@ class _Method:
                 partners[start + left] += close @ copies[start + right]
                 partners[start + right] += copies[start + left] @ close
             yield rows.select(["group", "node"]).append_column("partners", partners)
-
-
-def _padded(rows: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
-    """The rows with the columns of ``schema``, null where they have none."""
-    columns = [
-        rows[field.name] if field.name in rows.schema.names else pa.nulls(len(rows), field.type)
-        for field in schema
-    ]
-    return pa.record_batch(columns, schema=schema)

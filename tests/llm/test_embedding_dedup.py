@@ -50,6 +50,23 @@ def test_windows_reach_across_the_ranges_of_the_sort_order(spark, monkeypatch):
     assert sorted(rows(near_duplicate_vectors(frame))) == [(1, 1, 1, True), (2, 1, 1, False)]
 
 
+def test_a_vector_is_sorted_only_while_it_has_a_near_copy_to_be_joined_with(spark, monkeypatch):
+    normal = np.random.default_rng(5).standard_normal
+    vectors = np.vstack([normal((1000, 32)), normal(32) + 0.01 * normal((500, 32))])
+    scan_windows, sorted_vectors = embedding_dedup.scan_windows, []
+
+    def counting(frame, *arguments):
+        if "embedding" in frame.columns:
+            sorted_vectors.append(frame.count())
+        return scan_windows(frame, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "scan_windows", counting)
+    frame = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    found = sorted(rows(near_duplicate_vectors(frame), "vec_id", "n_links", "component_id"))
+    assert found == [(n, 0, n) if n < 1000 else (n, 499, 1000) for n in range(1500)]
+    assert 500 <= sum(sorted_vectors) < 600
+
+
 def test_unusable_rows_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     given = [(n, vector, 0) for n, vector in enumerate(unusable)]
