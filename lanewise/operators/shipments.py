@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.definitions import LANE, flag, is_completed, is_late
-from lanewise.functions.relational import latest_per_key, lookup
+from lanewise.functions.relational import lookup
 
 
 def completed_rows(shipments: DataFrame) -> DataFrame:
@@ -34,9 +34,14 @@ def delivery_counts() -> list[Column]:
 
 
 def newest_per_order(shipments: DataFrame, *columns: Column | str) -> DataFrame:
-    """``order_id`` and ``columns`` of each order's shipment with the highest id."""
+    """``order_id`` and ``columns`` of each order's shipment with the highest id.
+
+    Rows with the same id are copies, so each column can be chosen by itself. Spark then drops those
+    that a query leaves unused, and hashes instead of sorting if no text remains.
+    """
     narrow = shipments.select("order_id", "shipment_id", *columns)
-    return latest_per_key(narrow, ["order_id"], ["shipment_id"]).drop("shipment_id")
+    newest = [F.max_by(name, "shipment_id").alias(name) for name in narrow.columns[2:]]
+    return narrow.groupBy("order_id").agg(*newest)
 
 
 def with_order(shipments: DataFrame, orders: DataFrame) -> DataFrame:
