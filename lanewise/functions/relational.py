@@ -15,6 +15,10 @@ KeyFilter = Callable[[DataFrame], DataFrame]
 # Two million ids take about 50 MB as a hash table.
 MAX_BROADCAST_KEYS = 2_000_000
 
+MAX_BROADCAST_BYTES = 32 << 20
+# What a row costs in a broadcast hash table beyond its own strings and arrays.
+ROW_OVERHEAD_BYTES = 32
+
 # How finely, and for how many keys, a join is salted.
 MEMBERS_PER_PIECE = 500
 MAX_PIECES = 10_000
@@ -32,23 +36,41 @@ def lookup(
     Joining on a mirror image of the key matches the same rows but gives the join shuffles of its
     own, so it can always be split. Spark still broadcasts a dimension under its size threshold.
     """
-    keys, mirrored = [key] if isinstance(key, str) else key, {}
-    for name in keys:
-        is_number = isinstance(facts.schema[name].dataType, IntegralType)
-        mirrored[f"_mirrored_{name}"] = F.bitwise_not(name) if is_number else F.reverse(name)
+    keys = [key] if isinstance(key, str) else key
+    mirrored = {f"_mirrored_{name}": _mirror_image(facts, name) for name in keys}
     matches = dimension.withColumns(mirrored).drop(*keys)
     return facts.withColumns(mirrored).join(matches, list(mirrored), how).drop(*mirrored)
 
 
+def _mirror_image(rows: DataFrame, key: str) -> Column:
+    is_number = isinstance(rows.schema[key].dataType, IntegralType)
+    return F.bitwise_not(key) if is_number else F.reverse(key)
+
+
+def _joinable(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that have a key, by the very filter that Spark infers from a :func:`lookup`."""
+    return rows.where(_mirror_image(rows, key).isNotNull())
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 0) -> DataFrame:
+    """Measure ``rows`` now, and mark them for broadcasting if they fit. Else a join shuffles."""
+    (size,) = rows.agg(F.sum(F.lit(ROW_OVERHEAD_BYTES) + row_bytes)).first()
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 def crowded_keys(rows: DataFrame, key: str, member: str) -> DataFrame:
-    """The keys with the most distinct members, and how many ``pieces`` to cut each into.
+    """Of ``rows`` that list each key's members once: the largest keys, and their ``pieces``.
 
     Sizes are estimated from a hash sample, so the list is cheap and the same on every evaluation.
     """
-    sampled = rows.where(F.pmod(F.xxhash64(key, member), F.lit(MEMBERS_PER_PIECE)) == 0)
+    # A sample that depends on every column cannot be pushed into the plan of `rows`. That plan then
+    # equals the one that the join reads, and Spark runs its scan and shuffle only once.
+    chance = F.xxhash64(key, member, *map(F.isnull, rows.drop(key, member).columns))
     return (
-        sampled.groupBy(key)
-        .agg(F.count_distinct(member).alias("pieces"))
+        _joinable(rows, key)
+        .where(F.pmod(chance, F.lit(MEMBERS_PER_PIECE)) == 0)
+        .groupBy(key)
+        .agg(F.count("*").alias("pieces"))
         .where(F.col("pieces") > 1)
         .orderBy(F.desc("pieces"), key)
         .limit(MAX_CROWDED_KEYS)
@@ -71,7 +93,7 @@ def salted_join(
         return rows.join(F.broadcast(crowded), key, "left").withColumn("salt", salt).drop("pieces")
 
     pieces = F.coalesce("pieces", F.lit(1))
-    dealt = with_salt(facts, F.pmod(F.xxhash64(member), pieces))
+    dealt = with_salt(_joinable(facts, key), F.pmod(F.xxhash64(member), pieces))
     copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return lookup(dealt, copied, [key, "salt"]).drop("salt")
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.relational import union_all
+from lanewise.functions.relational import broadcast_if_small, union_all
 from lanewise.operators import cleaning, reconciliation
 from lanewise.plans.dashboard import whole_mart
 from lanewise.session import concurrently
@@ -53,7 +53,11 @@ def clean_tables_job(
     """
     raw = Marketplace.from_parquet(spark, data_dir).base_tables()
     warehouse = Warehouse(spark, output_dir)
-    spellings = warehouse.publish("staging/usual_spellings", cleaning.usual_spellings(raw))
+    # Labels are few, so shuffling a table by one would leave it in a handful of tasks.
+    spellings = broadcast_if_small(
+        warehouse.publish("staging/usual_spellings", cleaning.usual_spellings(raw)),
+        F.octet_length("variant") + F.octet_length("usual"),
+    )
 
     def judge(name: str) -> DataFrame:
         records = cleaning.judged_records(raw, name, spellings)

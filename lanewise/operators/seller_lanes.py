@@ -46,7 +46,7 @@ def _order_lanes(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 def sellers_by_lane(items: DataFrame, order_lanes: DataFrame) -> DataFrame:
     """Each seller's ``gmv`` in each order, once for each of the order's rows in ``order_lanes``."""
     sold = items.groupBy("order_id", "seller_id").agg(F.sum(line_gmv()).alias("gmv"))
-    crowded = crowded_keys(items, "order_id", "seller_id")
+    crowded = crowded_keys(sold, "order_id", "seller_id")
     return salted_join(sold, order_lanes, "order_id", "seller_id", crowded)
 
 
