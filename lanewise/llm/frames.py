@@ -16,10 +16,6 @@ from lanewise.llm.arrays import CHUNK_BYTES, text_chunks
 from lanewise.session import defaults
 from lanewise.sources.scratch import cut_lineage
 
-MAX_BROADCAST_BYTES = 32 << 20
-# What a row costs in a broadcast hash table beyond its own strings and arrays.
-ROW_OVERHEAD_BYTES = 32
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,12 +30,6 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 0) -> DataFrame:
-    """Measure ``rows`` now, and mark them for broadcasting if they fit. Else a join shuffles."""
-    (size,) = rows.agg(F.sum(F.lit(ROW_OVERHEAD_BYTES) + row_bytes)).first()
-    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
-
-
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows``, and have Spark free the shuffles behind them at once.
 

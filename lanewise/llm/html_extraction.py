@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.relational import lookup
+from lanewise.functions.relational import broadcast_if_small, lookup
 from lanewise.llm.arrays import Batches, text_chunks
-from lanewise.llm.frames import broadcast_if_small
 from lanewise.llm.html_outline import CONTAINERS, HEADINGS, Element, Outline, outline
 from lanewise.llm.html_templates import deduce_templates
 from lanewise.sources.scratch import cut_lineage

@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.relational import key_filter, latest_per_key, lookup
+from lanewise.functions.relational import broadcast_if_small, key_filter, latest_per_key, lookup
 from lanewise.llm.arrays import Batches, Runs, ranges, slices_of_load, text_chunks, whole_groups
 from lanewise.llm.components import LINKS, connected_components
-from lanewise.llm.frames import broadcast_if_small, checkpoint_and_release, in_few_tasks
+from lanewise.llm.frames import checkpoint_and_release, in_few_tasks
 from lanewise.llm.tiles import TILE, deal_into_tiles, gather_tiles
 from lanewise.llm.words import minhash, mix, multipliers, shingles, spaced_words
 from lanewise.sources.scratch import cut_lineage

@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.llm.frames import broadcast_if_small, in_few_tasks, unused_name
+from lanewise.functions.relational import broadcast_if_small
+from lanewise.llm.frames import in_few_tasks, unused_name
 from lanewise.sources.scratch import cut_lineage
 
 log = logging.getLogger(__name__)

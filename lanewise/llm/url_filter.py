@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.literals import array_literal
-from lanewise.functions.relational import lookup
-from lanewise.llm.frames import broadcast_if_small, unused_name
+from lanewise.functions.relational import broadcast_if_small, lookup
+from lanewise.llm.frames import unused_name
 
 RULE_COLUMNS = "host string, path string, verdict string"
 VERDICTS = ("allow", "block")

@@ -6,8 +6,8 @@ import random
 
 import pytest
 
+from lanewise.functions import relational
 from lanewise.functions.literals import small_frame
-from lanewise.llm import frames
 from lanewise.llm.html_extraction import extract_main_text, main_text
 from tests.comparing import assert_same_rows, rows
 from tests.llm.corpora import prose, with_clashing_columns
@@ -58,11 +58,11 @@ def extracted(spark, pages) -> list[tuple]:
     )
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [relational.MAX_BROADCAST_BYTES, 0])
 def test_templates_find_even_articles_shorter_than_their_sidebar(
     spark, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng, pages, expected = random.Random(17), [], []
     for host, layout in [*LAYOUTS.items(), *(("mixed.test", each) for each in LAYOUTS.values())]:
         for number in range(len(pages), len(pages) + 12):

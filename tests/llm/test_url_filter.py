@@ -8,8 +8,8 @@ from itertools import count
 
 import pytest
 
+from lanewise.functions import relational
 from lanewise.functions.literals import small_frame
-from lanewise.llm import frames
 from lanewise.llm.queries import URL_RULES, url_verdicts
 from lanewise.llm.url_filter import RULE_COLUMNS, judge_urls
 from tests.comparing import assert_matches_sql, rows
@@ -41,9 +41,9 @@ def judged(spark, urls, rules, **options):
     return rows(result, "url", "host", "path", "rule", "verdict")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [relational.MAX_BROADCAST_BYTES, 0])
 def test_hand_worked_urls_each_given_twice(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", broadcast_bytes)
     assert Counter(judged(spark, [case[0] for case in CASES * 2], URL_RULES)) == Counter(CASES * 2)
 
 
