@@ -1,4 +1,4 @@
-"""Run queries as a large cluster would, and record how many shuffled rows each task read.
+"""Run queries as a large cluster would, and record their plans and what each task read.
 
 Usage: ``python -m tests.task_loads DATA_DIR WORK_DIR NAME...``. It needs a process of its own,
 because Spark's event log can only be switched on when a session starts.
@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -28,6 +29,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.maxPlanStringLength": "1000",
+    "spark.sql.maxMetadataStringLength": "500",
     "spark.shuffle.compress": "false",
 }
 
@@ -52,9 +54,8 @@ def run(data_dir: str, work_dir: str, *names: str) -> None:
 
 def read_loads(work_dir: Path) -> dict[str, list[list[int]]]:
     """Per query and stage, the shuffled rows that each task read."""
-    (log,) = work_dir.glob("local-*")
     stages, loads = {}, defaultdict(list)
-    for event in map(json.loads, log.read_text(encoding="utf-8").splitlines()):
+    for event in _events(work_dir):
         if event["Event"] == "SparkListenerStageSubmitted":
             stage = stages.setdefault(event["Stage Info"]["Stage ID"], [])
             loads[event["Properties"].get("query")].append(stage)
@@ -64,5 +65,32 @@ def read_loads(work_dir: Path) -> dict[str, list[list[int]]]:
     return loads
 
 
+def read_steps(work_dir: Path) -> dict[str, list[dict]]:
+    """Per query, the steps of the final plans of all its actions. A reused step counts once."""
+    owners, plans, steps = {}, {}, defaultdict(list)
+    for event in _events(work_dir):
+        if "sparkPlanInfo" in event:
+            plans[str(event["executionId"])] = event["sparkPlanInfo"]
+        elif event["Event"] == "SparkListenerJobStart":
+            properties = event["Properties"]
+            owners[properties.get("spark.sql.execution.id")] = properties.get("query")
+    for execution, plan in plans.items():
+        steps[owners.get(execution)].extend(_steps(plan))
+    return steps
+
+
+def _steps(plan: dict) -> Iterator[dict]:
+    yield plan
+    if plan["nodeName"] != "ReusedExchange":
+        for child in plan["children"]:
+            yield from _steps(child)
+
+
+def _events(work_dir: Path) -> Iterator[dict]:
+    (log,) = work_dir.glob("local-*")
+    with log.open(encoding="utf-8") as lines:
+        yield from map(json.loads, lines)
+
+
 if __name__ == "__main__":
     run(*sys.argv[1:])

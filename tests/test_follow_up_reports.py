@@ -47,6 +47,17 @@ def test_the_repeat_curve_rounds_waits_up_and_lets_short_histories_leave(shop):
     ]
 
 
+def test_the_repeat_gap_goes_by_the_main_category_of_the_first_order(shop):
+    gaps = first_orders.repeat_gap_by_first_category(
+        shop.orders, shop.shipments, shop.items, shop.products
+    )
+    # Order 103 is half books and half gadgets, and its customer returns one second too late.
+    assert sorted(rows(gaps)) == [
+        ("Books", 1, 1, 0.0, 0.0, 0.0, 0.0),
+        ("Gadgets", 1, 1, 1.0, 1.0, 0.0, 0.0),
+    ]
+
+
 def test_a_parcel_is_overdue_on_its_promised_day_and_gone_on_its_delivery_day(shop):
     backlog = lead_times.daily_overdue_backlog(shop.orders, shop.shipments)
     assert sorted(rows(backlog.where("carrier = 'Zephrail'").drop("carrier"))) == [

@@ -14,7 +14,7 @@ import pytest
 from lanewise.catalogue import commands
 from tests.comparing import assert_same_rows, rows
 from tests.marketplaces import at, write_tables
-from tests.task_loads import read_loads
+from tests.task_loads import read_loads, read_steps
 
 ROWS = 6_000
 
@@ -22,18 +22,25 @@ ROWS = 6_000
 KEYED_QUERIES = [
     "csv_ingest",
     "dashboard_refresh",
+    "gmv_at_risk",
+    "late_delivery_model",
     "mart_incremental_refresh",
     "monthly_gmv_city_category",
     "first_order_delay_repeat",
     "next_order_after_delivery",
     "orders_upsert",
+    "promise_days_model",
+    "report_restatement",
     "seller_gmv_concentration",
     "seller_lane_performance",
     "shipment_history",
     "stream_lane_delay_alerts",
     "stream_monthly_gmv",
     "stream_repeat_customers",
+    "win_back_list",
 ]
+# On tiny tables, Spark splits one join of the cleaning job in some runs only. Its plans are tested.
+LOGGED_QUERIES = ["clean_tables_job", *KEYED_QUERIES]
 
 
 def plan_of(frame, capsys) -> str:
@@ -72,19 +79,25 @@ def test_results_outlive_the_executor_that_computed_them(spark, messy_dir, name)
 
 
 def lopsided_market() -> dict[str, list[tuple]]:
-    """One customer, order, product, seller or repeated row makes up a third of each table."""
+    """One customer, order, product, seller or repeated row makes up a third of each table.
+
+    The orders lie on both sides of the models' cut-off, and some parcels are late or in transit.
+    """
 
     def hot(number: int, turn: int = 0) -> int:
         return turn if number % 3 == turn else number
 
     def moment(number: int) -> dt.datetime:
-        return at("2024-01-01") + dt.timedelta(minutes=hot(number))
+        return at("2024-03-01") + dt.timedelta(minutes=12 * hot(number))
 
     def order(number: int) -> tuple:
         return number, hot(number), moment(number), "Delivered", moment(number).date(), 0
 
     def shipment(number: int) -> tuple:
-        return number, hot(number), "InHouse", "Alpha", moment(number), "OnTime"
+        status = {3: "Late_5p", 4: "InTransit"}.get(number % 10, "OnTime")
+        carrier = "Zephrail" if status == "Late_5p" else "InHouse"
+        arrival = None if status == "InTransit" else moment(number)
+        return number, hot(number), carrier, "Alpha", arrival, status
 
     numbers, july, price = range(ROWS), at("2024-07-01"), Decimal("1.00")
     return {
@@ -102,15 +115,46 @@ def lopsided_market() -> dict[str, list[tuple]]:
 
 
 @pytest.fixture(scope="module")
-def task_loads(tmp_path_factory):
+def event_dir(tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("lopsided"), lopsided_market(), files=8)
     work_dir = tmp_path_factory.mktemp("events")
-    command = [sys.executable, "-m", "tests.task_loads", data_dir, work_dir, *KEYED_QUERIES]
+    command = [sys.executable, "-m", "tests.task_loads", data_dir, work_dir, *LOGGED_QUERIES]
     subprocess.run(command, check=True, cwd=Path(__file__).parents[1], timeout=1200)
-    return read_loads(work_dir)
+    return work_dir
+
+
+@pytest.fixture(scope="module")
+def task_loads(event_dir):
+    return read_loads(event_dir)
+
+
+@pytest.fixture(scope="module")
+def plan_steps(event_dir):
+    return read_steps(event_dir)
 
 
 @pytest.mark.parametrize("name", KEYED_QUERIES)
 def test_no_task_receives_all_rows_of_a_hot_key(task_loads, name):
     heaviest = max(load for stage in task_loads[name] for load in stage)
     assert 0 < heaviest < 0.75 * ROWS / 3
+
+
+@pytest.mark.parametrize("name", LOGGED_QUERIES)
+def test_no_action_of_a_job_stream_or_model_pairs_all_rows(plan_steps, name):
+    kinds = " ".join(step["nodeName"] for step in plan_steps[name])
+    assert kinds and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", kinds)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("orders_upsert", "market_orders"), ("seller_lane_performance", "order_items")],
+)
+def test_the_largest_input_is_scanned_once(plan_steps, name, table):
+    places = [step["metadata"].get("Location", "") for step in plan_steps[name]]
+    assert sum(f"/{table}.parquet" in place for place in places) == 1
+
+
+def test_cleaning_shuffles_no_table_by_its_labels(plan_steps):
+    plans = " ".join(step["simpleString"] for step in plan_steps["clean_tables_job"])
+    keys = set(re.findall(r"hashpartitioning\(_mirrored_(\w+)", plans))
+    assert keys == {"customer_id", "order_id", "product_id"}
