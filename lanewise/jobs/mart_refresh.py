@@ -80,11 +80,14 @@ def _affected(
 def _updated_rows(orders: DataFrame, before: DataFrame, tables: Marketplace) -> DataFrame:
     """The updated orders of known customers, with all but their shipment and repeat flag."""
     cities = customer_cities(key_filter(orders, "customer_id")(tables.customers))
-    placed = cut_lineage(
+    joined = (
         with_customer(orders, cities)
         .withColumn("month", month_label("created_at"))
         .join(before.select("order_id", "gmv", "category"), "order_id", "left")
     )
+    # A table has a measured size. Spark takes the checkpoint of a join for huge, and would scan the
+    # lines once more to build a Bloom filter for it.
+    placed = Warehouse(orders.sparkSession).publish("placed", joined)
     new = placed.where("gmv IS NULL").drop("gmv", "category")
     priced = with_basket(new, key_filter(new, "order_id")(tables.items), tables.products)
     return placed.where("gmv IS NOT NULL").unionByName(priced)
