@@ -236,7 +236,7 @@ class _Method:
                 sketches = np.packbits(self._sides(directions, SKETCH_BITS, 0), axis=1)
                 keys = [self._sides(directions, KEY_BITS, 1 + n) @ place_values for n in passes]
                 per_row = Runs.of_sizes(np.ravel(keys, "F"), np.full(len(rows), len(passes)))
-                columns = {"sketch": [row.tobytes() for row in sketches], "keys": per_row.to_arrow()}
+                columns = {"sketch": list(map(bytes, sketches)), "keys": per_row.to_arrow()}
                 yield pa.record_batch({"space": rows["space"], "node": rows["node"], **columns})
 
     def _sides(self, directions: np.ndarray, planes: int, draw: int) -> np.ndarray:

@@ -23,7 +23,12 @@ Comparison = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 def scan_windows(
-    rows: DataFrame, order: Sequence[str], window: int, tasks: int, compare: Comparison, returns: str
+    rows: DataFrame,
+    order: Sequence[str],
+    window: int,
+    tasks: int,
+    compare: Comparison,
+    returns: str,
 ) -> DataFrame:
     """All that ``compare`` finds in overlapping batches of ``rows``, sorted by ``order``.
 
