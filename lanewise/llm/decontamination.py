@@ -46,9 +46,9 @@ def with_leaks(
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError("error_rate must be at least 0 and below 0.5")
-    first, *others = _leaks_per_block(benchmark, error_rate)
-    found = documents.withColumn(column, first)
-    for leaks in others:
+    blocks = _leaks_per_block(benchmark, error_rate)
+    found = documents.withColumn(column, next(blocks))
+    for leaks in blocks:
         # Storing what is known keeps the blocks in separate stages, so a task holds only one.
         found = cut_lineage(found).withColumn(column, F.concat(column, leaks))
     return found.withColumn(column, F.sort_array(column))
@@ -83,6 +83,7 @@ def closest_stretch(pattern: Sequence, text: Sequence) -> tuple[int, int]:
 
 
 def _leaks_per_block(benchmark: DataFrame, error_rate: float) -> Iterator[Column]:
+    """A column for each block of items. A block is fetched only when its turn comes."""
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     (size,) = items.agg(F.sum(F.octet_length("text") + 8)).first()
     blocks = max(math.ceil((size or 0) / BLOCK_BYTES), 1)

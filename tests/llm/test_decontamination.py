@@ -62,6 +62,24 @@ def test_exactly_the_items_within_their_budget_are_found(spark, monkeypatch, blo
     assert sorted(rows(with_leaks(frame, tests), "doc_id", "leaks")) == list(enumerate(expected))
 
 
+def test_a_large_benchmark_is_fetched_as_the_scans_go_along(spark, monkeypatch):
+    steps = []
+
+    def recorded(step, function):
+        def call(*arguments):
+            steps.append(step)
+            return function(*arguments)
+
+        return call
+
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 10)
+    for step, name in [("fetch", "text_function"), ("scan", "cut_lineage")]:
+        monkeypatch.setattr(decontamination, name, recorded(step, getattr(decontamination, name)))
+    found = with_leaks(documents(spark, ["a d"]), benchmark(spark, list(enumerate("abcd"))))
+    assert rows(found, "leaks.item_id") == [([0, 3],)]
+    assert steps == ["fetch", "fetch", "scan", "fetch", "scan", "fetch", "scan"]
+
+
 def test_only_contaminated_rows_go_whatever_their_ids(spark):
     item = " ".join(prose(random.Random(6), 20))
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (3, "one")]
