@@ -1,24 +1,31 @@
-"""The pre-tokens of a ``tokenizers`` file: the stretches of text that no token crosses."""
+"""The pre-tokens of a tokenizer file: the stretches of text that no token crosses."""
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections.abc import Iterable
 from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
+# What sentencepiece writes for a space.
+_SPACE_MARK = "\u2581"
+_MARKED_WORD = re.compile(f"{_SPACE_MARK}+[^{_SPACE_MARK}]*")
+
 
 class PreTokenizer:
-    """A tokenizer's two halves: finding pre-tokens, and counting the pieces of one.
+    """A ``tokenizers`` file's two halves: finding pre-tokens, and counting the pieces of one.
 
     It holds only the file's text until it is used, so it is cheap to send to a task.
     """
@@ -112,3 +119,45 @@ class PreTokenizer:
             joins = (kind for kind, sample in samples if len(cut(sample + chr(point))) == 1)
             known[point] = next(joins, _BLANK)
         return known[points]
+
+
+class SentencePieceWords:
+    """The same two halves of a sentencepiece model. A pre-token is a word with its leading spaces.
+
+    That is exact if the model puts a space before each text and has no piece that spans two words.
+    """
+
+    def __init__(self, model: bytes):
+        self._model = model
+        library = SentencePieceProcessor(model_proto=model)
+        pieces = map(library.id_to_piece, range(len(library)))
+        spans_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        if spans_words or library.normalize("a") != f"{_SPACE_MARK}a":
+            raise ValueError("the model must begin every word with a space, and join no two words")
+
+    @cached_property
+    def _library(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._model)
+
+    def split(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Each text's pre-tokens, and zeros: the strings of control tokens are ordinary text."""
+        normal = map(self._library.normalize, texts.fill_null("").to_pylist())
+        words = pa.array([_MARKED_WORD.findall(text) for text in normal], pa.list_(pa.string()))
+        return words, np.zeros(len(texts), np.int64)
+
+    def pieces(self, pre_tokens: Iterable[str]) -> list[int]:
+        # After another word, a pre-token neither gains nor loses a leading space.
+        encode = self._library.encode
+        lead = len(encode("a"))
+        return [len(encode(f"a{each}")) - lead for each in pre_tokens]
+
+
+Splitter = PreTokenizer | SentencePieceWords
+
+
+def read_splitter(tokenizer_file: str | Path) -> Splitter:
+    """The splitter of a sentencepiece ``.model`` file, or else of a ``tokenizers`` JSON file."""
+    file = Path(tokenizer_file)
+    if file.suffix == ".model":
+        return SentencePieceWords(file.read_bytes())
+    return PreTokenizer(file.read_text(encoding="utf-8"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import Batches, Runs, text_chunks
-from lanewise.llm.pre_tokens import PreTokenizer
+from lanewise.llm.pre_tokens import Splitter, read_splitter
 from lanewise.sources.scratch import cut_lineage
 
 # With this, `common_pre_tokens` bounds the broadcast table in bytes as well as in rows.
@@ -36,14 +36,15 @@ def count_tokens(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of its whole ``text``.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file, which only the submitting process reads. The
-    count is the library's without begin or end tokens, truncation or padding; a special token's
-    string in a text is one token. ``common_pre_tokens`` affects the speed, never the result.
+    ``tokenizer_file`` is a ``tokenizers`` JSON file or a sentencepiece ``.model``, which only the
+    submitting process reads. The count is that library's without begin or end tokens, truncation
+    or padding. A special token's string is one token to ``tokenizers`` and ordinary text to
+    sentencepiece. ``common_pre_tokens`` affects the speed, never the result.
 
     A null text is empty. Every row is counted by itself, even if its id is null or repeated.
     Other columns are ignored.
     """
-    splitter = PreTokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
+    splitter = read_splitter(tokenizer_file)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     common = _with_pieces(_commonest(texts, splitter, common_pre_tokens), splitter).toArrow()
     split = texts.mapInArrow(partial(_frequencies, splitter, common), _FREQUENCIES)
@@ -61,7 +62,7 @@ def count_tokens(
     )
 
 
-def _commonest(texts: DataFrame, splitter: PreTokenizer, count: int) -> DataFrame:
+def _commonest(texts: DataFrame, splitter: Splitter, count: int) -> DataFrame:
     repeated = texts.select("text").mapInArrow(
         partial(_repeated, splitter), "pre_token string, n long"
     )
@@ -69,7 +70,7 @@ def _commonest(texts: DataFrame, splitter: PreTokenizer, count: int) -> DataFram
     return totals.orderBy(F.desc("n"), "pre_token").limit(count).select("pre_token")
 
 
-def _with_pieces(pre_tokens: DataFrame, splitter: PreTokenizer) -> DataFrame:
+def _with_pieces(pre_tokens: DataFrame, splitter: Splitter) -> DataFrame:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pieces = splitter.pieces(batch["pre_token"].to_pylist())
@@ -78,7 +79,7 @@ def _with_pieces(pre_tokens: DataFrame, splitter: PreTokenizer) -> DataFrame:
     return pre_tokens.mapInArrow(count, "pre_token string, pieces long")
 
 
-def _repeated(splitter: PreTokenizer, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _repeated(splitter: Splitter, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The short pre-tokens that occur more than once in a batch, and how often."""
     for batch in batches:
         splits = (splitter.split(chunk["text"]) for chunk in text_chunks([batch], CHUNK_BYTES))
@@ -90,7 +91,7 @@ def _repeated(splitter: PreTokenizer, batches: Batches) -> Iterator[pa.RecordBat
 
 
 def _frequencies(
-    splitter: PreTokenizer, common: pa.Table, batches: Batches
+    splitter: Splitter, common: pa.Table, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     """Per document, the tokens of its ``common`` pre-tokens and the frequencies of the others."""
     for chunk in text_chunks(batches, CHUNK_BYTES):

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lanewise.llm.pre_tokens import PreTokenizer
@@ -60,7 +61,18 @@ def test_counts_equal_the_length_of_the_encoding(spark, name, common):
     )
 
 
-def test_no_documents_or_only_empty_ones(spark):
-    file = tokenizer_file("byte_bpe_50k.json")
+def test_counts_equal_those_of_a_sentencepiece_model(spark):
+    rng, file = random.Random(10), tokenizer_file("piece_bpe_32k.model")
+    pool = [*FRAGMENTS, *prose(rng, 30), "<s>", "</s>", "<unk>", "<0x41>", "\u2581", " " * 21]
+    texts = [*ODD_TEXTS, " ", "end ", *("".join(rng.choices(pool, k=300)) for _ in range(60))]
+    encode = SentencePieceProcessor(model_file=str(file)).encode
+    expected = [(doc_id, len(encode(text or ""))) for doc_id, text in enumerate(texts)]
+    counts = count_tokens(documents(spark, texts), file, common_pre_tokens=5)
+    assert sorted(rows(counts, "doc_id", "n_tokens")) == expected
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_no_documents_or_only_empty_ones(spark, name):
+    file = tokenizer_file(name)
     assert rows(count_tokens(documents(spark, []), file)) == []
     assert rows(count_tokens(documents(spark, [None]), file)) == [(0, 0, 0)]
