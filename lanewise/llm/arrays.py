@@ -96,9 +96,8 @@ class HashLookup:
         """Positions in ``hashes`` paired with those of all equal keys, in bounded parts."""
         found, first, counts = self._search(hashes)
         for part in slices_of_load(counts, MATCHES_AT_ONCE):
-            yield np.repeat(found[part], counts[part]), self._order[
-                ranges(first[part], counts[part])
-            ]
+            keys = self._order[ranges(first[part], counts[part])]
+            yield np.repeat(found[part], counts[part]), keys
 
     def _search(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         likely = np.flatnonzero(self._present[(hashes >> self._shift).view(np.int64)])

@@ -81,9 +81,8 @@ class _Scanner:
         if (words.sizes < SHINGLE_WORDS).any():
             raise ValueError(f"a template needs at least {SHINGLE_WORDS} words")
         in_order = shingles(words, SHINGLE_WORDS)
-        sets, strides = in_order.distinct(), 2 ** np.ceil(
-            np.log2(STRETCH * in_order.sizes)
-        ).astype(int)
+        sets = in_order.distinct()
+        strides = 2 ** np.ceil(np.log2(STRETCH * in_order.sizes)).astype(int)
         members = {stride: np.flatnonzero(strides == stride) for stride in np.unique(strides)}
         self._groups = [
             _LengthGroup(names[chosen], sets.take(chosen), stride, containment, miss_chance)
@@ -148,9 +147,8 @@ class _LengthGroup:
 
 def _best_readings(matches: set[_Match]) -> list[tuple]:
     def rank(match: _Match) -> tuple:
-        return -match.shared, -match.containment, match.license, len(match.places), min(
-            match.places
-        )
+        extent = len(match.places), min(match.places)
+        return -match.shared, -match.containment, match.license, *extent
 
     taken, readings = set(), []
     for match in sorted(matches, key=rank):

@@ -163,7 +163,7 @@ class _Curve:
 
     @classmethod
     def fitted(cls, outcomes: np.ndarray) -> _Curve:
-        """Platt scaling on rows of vote, label and count, with his smoothed targets."""
+        """Platt scaling on rows of vote, label and count, with smoothed targets."""
         if not len(outcomes):
             return cls(-np.inf)
         votes, labels, counts = outcomes.T
