@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.operators import reconciliation
-from lanewise.operators.mart import mart_exceptions
+from lanewise.operators.mart import flat_orders, mart_exceptions, mart_rows
 from lanewise.plans.dashboard import MART, whole_mart
 from lanewise.session import concurrently
 from lanewise.sources.marketplace import Marketplace
 from lanewise.sources.mart_csv import export_mart_csv, load_mart_csv
+from lanewise.sources.scratch import cut_lineage
 from lanewise.sources.warehouse import Warehouse
 
 MART_CSV = "order_mart_csv"
@@ -32,23 +33,33 @@ def _require_one_row_per_order(mart: DataFrame) -> None:
         raise MartError(f"{surplus} rows repeat an order; are order and customer ids unique?")
 
 
-def publish_mart(tables: Marketplace, warehouse: Warehouse) -> DataFrame:
-    """Store the mart by month and read it back. One that repeats an order is never published."""
+def _store_by_month(mart: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = warehouse.table(MART)
     # Rebalancing gives few files per month, and still spreads a large month over many tasks.
-    by_month = whole_mart(tables).hint("rebalance", "month")
+    by_month = mart.hint("rebalance", "month")
     table.replace(by_month, partition_by=["month"], verify=_require_one_row_per_order)
     return table.read()
 
 
-def publish_audited_mart(tables: Marketplace, warehouse: Warehouse) -> DataFrame:
-    """:func:`publish_mart`, and beside it the orders that the mart drops or simplifies."""
+def publish_mart(tables: Marketplace, warehouse: Warehouse) -> DataFrame:
+    """Store the mart by month and read it back. One that repeats an order is never published."""
+    return _store_by_month(whole_mart(tables), warehouse)
 
-    def publish_exceptions() -> DataFrame:
-        exceptions = mart_exceptions(tables.orders, tables.customers, tables.shipments)
-        return warehouse.publish(MART_EXCEPTIONS, exceptions)
 
-    writes = [lambda: publish_mart(tables, warehouse), publish_exceptions]
+def publish_audited_mart(tables: Marketplace, warehouse: Warehouse) -> DataFrame:
+    """:func:`publish_mart`, and beside it the orders that the mart drops or simplifies.
+
+    Both come from one pass over the tables, so the audit adds no scan or shuffle of those.
+    """
+    flat = cut_lineage(
+        flat_orders(
+            tables.orders, tables.customers, tables.items, tables.products, tables.shipments
+        )
+    )
+    writes = [
+        lambda: _store_by_month(mart_rows(flat), warehouse),
+        lambda: warehouse.publish(MART_EXCEPTIONS, mart_exceptions(flat)),
+    ]
     return concurrently(warehouse.spark, writes)[0]
 
 

@@ -41,13 +41,14 @@ def with_basket(rows: DataFrame, items: DataFrame, products: DataFrame) -> DataF
     )
 
 
-def with_shipment(rows: DataFrame, shipments: DataFrame) -> DataFrame:
+def with_shipment(rows: DataFrame, shipments: DataFrame, counted: bool = False) -> DataFrame:
     """Add ``carrier``, ``has_outcome`` and ``is_delayed`` from the order's newest shipment."""
     newest = newest_per_order(
         shipments,
         "carrier",
         flag(is_completed()).alias("has_outcome"),
         flag(is_completed() & is_late()).alias("is_delayed"),
+        counted=counted,
     )
     unshipped = {"carrier": UNSHIPPED, "has_outcome": 0, "is_delayed": 0}
     return rows.join(newest, "order_id", "left").fillna(unshipped)
@@ -63,29 +64,33 @@ def customer_profiles(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return repeat_customer_flag(orders).join(customer_cities(customers), "customer_id")
 
 
-def with_customer(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the columns of ``profiles``, and drop the orders of customers who have none."""
-    return lookup(rows, profiles, "customer_id")
+def with_customer(rows: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of ``profiles``. An inner join drops the orders of customers without one."""
+    return lookup(rows, profiles, "customer_id", how)
 
 
-def mart_rows(
+def flat_orders(
     orders: DataFrame,
-    profiles: DataFrame,
+    customers: DataFrame,
     items: DataFrame,
     products: DataFrame,
     shipments: DataFrame,
 ) -> DataFrame:
-    """The mart rows of any set of orders, given their :func:`customer_profiles`."""
+    """Every order's mart columns and ``shipment_rows``. Without a customer, ``city`` is null."""
     return (
         order_rows(orders)
         .transform(with_basket, items, products)
-        .transform(with_shipment, shipments)
-        .transform(with_customer, profiles)
+        .transform(with_shipment, shipments, counted=True)
+        .transform(with_customer, customer_profiles(customers, orders), "left")
         .withColumn("month", month_label("created_at"))
-        .select(*ORDER_MART.names)
     )
 
 
+def mart_rows(flat: DataFrame) -> DataFrame:
+    """The mart, from :func:`flat_orders`."""
+    return flat.where(F.col("city").isNotNull()).select(*ORDER_MART.names)
+
+
 def order_mart(
     orders: DataFrame,
     customers: DataFrame,
@@ -94,7 +99,7 @@ def order_mart(
     shipments: DataFrame,
 ) -> DataFrame:
     """One row per order whose customer is known, whatever its status."""
-    return mart_rows(orders, customer_profiles(customers, orders), items, products, shipments)
+    return mart_rows(flat_orders(orders, customers, items, products, shipments))
 
 
 def condensed_mart(
@@ -125,16 +130,10 @@ def first_and_last_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return known.select(F.explode("ends").alias("created_at"))
 
 
-def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders that the mart leaves out."""
-    return lookup(orders, customers.select("customer_id"), "customer_id", "left_anti")
-
-
-def mart_exceptions(orders: DataFrame, customers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Orders that the mart drops (``missing_customer``) or simplifies (``several_shipments``)."""
-    dropped = orders_without_customer(orders, customers)
-    resent = shipments.groupBy("order_id").count().where(F.col("count") > 1)
-    simplified = orders.join(resent, "order_id", "left_semi")
-    return dropped.select("order_id", F.lit("missing_customer").alias("issue")).unionByName(
-        simplified.select("order_id", F.lit("several_shipments").alias("issue"))
+def mart_exceptions(flat: DataFrame) -> DataFrame:
+    """The :func:`flat_orders` that the mart drops or simplifies, with a row for each ``issue``."""
+    issues = F.array(
+        F.when(F.col("city").isNull(), "missing_customer"),
+        F.when(F.col("shipment_rows") > 1, "several_shipments"),
     )
+    return flat.select("order_id", F.explode(F.array_compact(issues)).alias("issue"))

@@ -33,15 +33,19 @@ def delivery_counts() -> list[Column]:
     return [F.count("*").alias("delivered_orders"), F.sum("is_late").alias("delayed_orders")]
 
 
-def newest_per_order(shipments: DataFrame, *columns: Column | str) -> DataFrame:
+def newest_per_order(
+    shipments: DataFrame, *columns: Column | str, counted: bool = False
+) -> DataFrame:
     """``order_id`` and ``columns`` of each order's shipment with the highest id.
 
     Rows with the same id are copies, so each column can be chosen by itself. Spark then drops those
-    that a query leaves unused, and hashes instead of sorting if no text remains.
+    that a query leaves unused, and hashes instead of sorting if no text remains. If ``counted``,
+    ``shipment_rows`` says how many rows the order has.
     """
     narrow = shipments.select("order_id", "shipment_id", *columns)
     newest = [F.max_by(name, "shipment_id").alias(name) for name in narrow.columns[2:]]
-    return narrow.groupBy("order_id").agg(*newest)
+    counts = [F.count("*").alias("shipment_rows")] if counted else []
+    return narrow.groupBy("order_id").agg(*newest, *counts)
 
 
 def with_order(shipments: DataFrame, orders: DataFrame) -> DataFrame:
