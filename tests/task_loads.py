@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import json
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from lanewise import build_session
 from lanewise.catalogue import commands
 from lanewise.functions import relational
@@ -34,14 +36,18 @@ AS_IF_LARGE = {
 }
 
 
-def run(data_dir: str, work_dir: str, *names: str) -> None:
+def logged_session(work_dir: str, settings: dict[str, str]) -> SparkSession:
     event_log = {
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": work_dir,
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
     }
-    spark = build_session("local[8]", SMALL_DATA_SETTINGS | AS_IF_LARGE | event_log)
+    return build_session("local[8]", SMALL_DATA_SETTINGS | settings | event_log)
+
+
+def run(data_dir: str, work_dir: str, *names: str) -> None:
+    spark = logged_session(work_dir, AS_IF_LARGE)
     relational.MAX_BROADCAST_KEYS = 0
 
     def run_query(name: str) -> None:
@@ -65,6 +71,20 @@ def read_loads(work_dir: Path) -> dict[str, list[list[int]]]:
     return loads
 
 
+def read_totals(work_dir: Path) -> dict[str, Counter]:
+    """Per query, the rows that all its tasks ``scanned`` and ``shuffled``."""
+    stages, totals = {}, defaultdict(Counter)
+    for event in _events(work_dir):
+        if event["Event"] == "SparkListenerStageSubmitted":
+            stages[event["Stage Info"]["Stage ID"]] = totals[event["Properties"].get("query")]
+        elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+            stages[event["Stage ID"]].update(
+                scanned=event["Task Metrics"]["Input Metrics"]["Records Read"],
+                shuffled=event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"],
+            )
+    return totals
+
+
 def read_steps(work_dir: Path) -> dict[str, list[dict]]:
     """Per query, the steps of the final plans of all its actions. A reused step counts once."""
     owners, plans, steps = {}, {}, defaultdict(list)
