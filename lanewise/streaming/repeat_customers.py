@@ -1,17 +1,22 @@
 """Track each customer's delivered orders, and record when they become a repeat customer.
 
 A customer's whole state is a count and their two earliest orders. It lives in Spark's state store,
-so a batch touches only its own customers and reads no stored table. No built-in aggregate keeps a
-second-smallest value, so the two steps are pandas functions. They are defined where they are used,
-which sends them along with the tasks.
+so a batch reads no stored table. No built-in aggregate keeps a second-smallest value, so the two
+steps are pandas functions. They are defined where they are used, which sends them along with the
+tasks.
+
+Spark calls Python once for each key of the state, and a call takes milliseconds. Customers are
+therefore hashed into buckets, and one call updates a whole bucket as an array. A batch touches only
+the buckets of its own customers, and yields only those customers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -22,56 +27,89 @@ from lanewise.streaming.batches import Batch, read_stream, run_stream, stateful
 
 REPEAT_CUSTOMERS = "repeat_customers"
 
-# Times are held as text, which sorts as they do and has no time zone to convert.
-_STATE = "delivered_orders long, times array<string>, order_ids array<long>"
+# A hundred million customers put at most 1 MB into a bucket. Checkpoints depend on this number.
+STATE_BUCKETS = 8192
+
+# Orders are held as whole numbers without nulls, since pandas rounds a column with nulls to floats.
+# The state of a bucket is the bytes of its rows, at most two a customer.
+_ORDER = "customer_id long, time long, lacks_id long, order_id long, weight long"
+_STATE = "orders binary"
 _UPDATE = (
     "customer_id long, delivered_orders long, "
-    "first_order_id long, first_time string, second_id long, second_time string"
+    "first_time long, first_lacks_id long, first_id long, "
+    "second_time long, second_lacks_id long, second_id long"
 )
 
+# Times are microseconds on the wall clock, with no time zone to convert. A missing one sorts last.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_NO_TIME = 2**63 - 1
+
 
 def _two_earliest(orders: DataFrame) -> DataFrame:
     """Ahead of the shuffle, cut a batch's orders to two a customer. ``weight`` keeps the count."""
 
     def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            customers = batch.sort_values(["time", "order_id"]).groupby("customer_id")
+            customers = batch.sort_values(["time", "lacks_id", "order_id"]).groupby("customer_id")
             weight = customers["order_id"].transform("size") * (customers.cumcount() == 0)
             yield customers.head(2).assign(weight=weight)
 
-    narrow = orders.select(
-        "customer_id", F.col("created_at").cast("string").alias("time"), "order_id"
+    seconds = (F.col("created_at") - F.expr(_EPOCH)).cast("decimal(19, 6)")
+    narrow = orders.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        F.coalesce((seconds * 1_000_000).cast("long"), F.lit(_NO_TIME)).alias("time"),
+        F.isnull("order_id").cast("long").alias("lacks_id"),
+        F.zeroifnull("order_id").alias("order_id"),
     )
-    return narrow.mapInPandas(reduce, "customer_id long, time string, order_id long, weight long")
+    return narrow.mapInPandas(reduce, _ORDER)
+
+
+def _order_id(which: str) -> Column:
+    return F.when(F.col(f"{which}_lacks_id") == 0, F.col(f"{which}_id"))
+
+
+def _order_time(which: str) -> Column:
+    microseconds = F.nullif(F.col(f"{which}_time"), F.lit(_NO_TIME))
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * microseconds
 
 
 def customer_states(orders: DataFrame) -> DataFrame:
     """From a stream of orders, the new row of each customer who has one in the micro-batch."""
-    names = StructType.fromDDL(_UPDATE).names
+    width, names = len(StructType.fromDDL(_ORDER)), StructType.fromDDL(_UPDATE).names
 
     def update(
-        key: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+        bucket: tuple, parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        count, times, ids = state.getOption or (0, [], [])
+        (packed,) = state.getOption or (b"",)
+        kept = np.frombuffer(packed, np.int64).reshape(-1, width)
+        changed = np.empty(0, np.int64)
         for part in parts:
-            count += sum(part["weight"].tolist())
-            both = zip(times + part["time"].tolist(), ids + part["order_id"].tolist())
-            times, ids = map(list, zip(*sorted(both)[:2]))
-        state.update((count, times, ids))
-        yield pd.DataFrame([(*key, count, ids[0], times[0], ids[-1], times[-1])], columns=names)
-
-    customers = _two_earliest(orders).groupBy("customer_id")
-    states = customers.applyInPandasWithState(
+            arrived = part.to_numpy(np.int64)[:, :width]
+            changed = np.union1d(changed, arrived[:, 0])
+            rows = np.concatenate([kept, arrived])
+            rows = rows[np.lexsort(rows.T[::-1])]
+            customers, first, sizes = np.unique(rows[:, 0], return_index=True, return_counts=True)
+            second, counts = first + (sizes > 1), np.add.reduceat(rows[:, -1], first)
+            rows[second, -1] = 0
+            rows[first, -1] = counts
+            kept = rows[np.union1d(first, second)]
+        state.update((kept.tobytes(),))
+        current = np.column_stack([customers, counts, rows[first, 1:-1], rows[second, 1:-1]])
+        yield pd.DataFrame(current[np.searchsorted(customers, changed)], columns=names)
+
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(STATE_BUCKETS))
+    buckets = _two_earliest(orders).withColumn("bucket", bucket).groupBy("bucket")
+    states = buckets.applyInPandasWithState(
         update, _UPDATE, _STATE, "update", GroupStateTimeout.NoTimeout
     )
     repeats = F.col("delivered_orders") > 1
     return states.select(
         "customer_id",
         "delivered_orders",
-        "first_order_id",
-        F.col("first_time").cast("timestamp_ntz").alias("first_order_at"),
-        F.when(repeats, F.col("second_id")).alias("repeat_order_id"),
-        F.when(repeats, F.col("second_time").cast("timestamp_ntz")).alias("repeat_since"),
+        _order_id("first").alias("first_order_id"),
+        _order_time("first").alias("first_order_at"),
+        F.when(repeats, _order_id("second")).alias("repeat_order_id"),
+        F.when(repeats, _order_time("second")).alias("repeat_since"),
         flag(repeats).alias("is_repeat_customer"),
     )
 

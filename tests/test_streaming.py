@@ -24,7 +24,7 @@ from lanewise.streaming import (
 from lanewise.streaming.batches import read_stream, run_stream
 from tests.comparing import LOADED_TABLE_SQL, assert_matches_sql, assert_same_rows, duck, rows
 from tests.marketplaces import at, day, land, messy_market, write_tables
-from tests.sessions import stopped_before_commit
+from tests.sessions import settings, stopped_before_commit
 
 # Each stream, the tables that it reads as streams, and the stored table that it commits last.
 STREAMS = {
@@ -150,3 +150,49 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, wareh
         finally:
             query.stop()
     assert rows(running.result(), "first_order_id", "repeat_order_id") == [(1, 2)]
+
+
+def test_many_customers_take_few_updates_of_the_state(spark, tmp_path):
+    customers = 30_000
+    orders = [(n, n * 10**9, at("2024-01-01"), "Delivered", None, None) for n in range(customers)]
+    land(tmp_path, "market_orders", orders)
+    states = repeat_customers.customer_states(read_stream(spark, str(tmp_path), "market_orders"))
+    query = states.writeStream.trigger(availableNow=True).start(
+        format="noop", outputMode="update", checkpointLocation=str(tmp_path / "checkpoint")
+    )
+    query.awaitTermination()
+    (progress,) = query.recentProgress
+    assert progress.sink.numOutputRows == customers
+    assert 0 < progress.stateOperators[0].numRowsUpdated < customers / 3
+
+
+def test_customers_of_one_bucket_keep_their_own_exact_orders(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    def customers_after(*orders: tuple) -> list[tuple]:
+        land(tmp_path, "market_orders", [(*order, "Delivered", None, None) for order in orders])
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+            current = repeat_customers.stream_repeat_customers(spark, str(tmp_path), warehouse.path)
+        return sorted(rows(current))
+
+    monkeypatch.setattr(repeat_customers, "STATE_BUCKETS", 1)
+    huge = 2**63 - 1
+    early, late = at("1969-12-31 23:59:59.999999"), at("9999-12-31 01:02:03.000001")
+    # The clocks of the session's time zone skip this time.
+    skipped = at("2024-03-10 02:30")
+    untouched = [(-3, 2, 8, early, None, early, 1), (-2, 1, 7, None, None, None, 0)]
+    assert customers_after(
+        *[(order_id, 1, skipped) for order_id in (4, 3, 2, 2)],
+        (5, huge, None),
+        (6, None, early),
+        (7, -2, None),
+        (None, -3, early),
+        (8, -3, early),
+    ) == [*untouched, (1, 4, 2, skipped, 2, skipped, 1), (huge, 1, 5, None, None, None, 0)]
+    assert customers_after((9, 1, early), (huge, huge, late)) == [
+        *untouched,
+        (1, 5, 9, early, 2, skipped, 1),
+        (huge, 2, huge, late, 5, None, 1),
+    ]
+    rewritten = warehouse.table(repeat_customers.REPEAT_CUSTOMERS).upserted()
+    assert sorted(rows(rewritten, "customer_id")) == [(1,), (huge,)]
