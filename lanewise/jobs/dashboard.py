@@ -33,9 +33,13 @@ DEFAULT_PANEL_FILTERS = {
 }
 
 
+def _takes_stored_mart(warehouse: Warehouse, reuse: bool) -> bool:
+    return reuse or bool(warehouse.table(MART).notes)
+
+
 def _mart(tables: Marketplace, warehouse: Warehouse, reuse: bool, store: bool) -> DataFrame:
     """The warehouse's mart, or a new one, which is worth storing if it is read more than once."""
-    if reuse or warehouse.table(MART).notes:
+    if _takes_stored_mart(warehouse, reuse):
         return read_mart(warehouse)
     return publish_mart(tables, warehouse) if store else whole_mart(tables)
 
@@ -96,7 +100,9 @@ def metric_cube(
     """Store the four metrics for every roll-up of month, city, category and carrier."""
     tables, warehouse = Marketplace.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
     mart = _mart(tables, warehouse, reuse_mart, store=False)
-    return warehouse.publish("metric_cube", dashboard.metric_cube(mart))
+    # Counting a mart that is not stored would run its joins.
+    orders = mart if _takes_stored_mart(warehouse, reuse_mart) else tables.orders
+    return warehouse.publish("metric_cube", dashboard.metric_cube(mart, orders.count()))
 
 
 def approx_view_customers(

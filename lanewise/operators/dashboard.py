@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +30,19 @@ from lanewise.operators.metrics import (
 FILTER_DIMENSIONS = ("city", "category", "carrier")
 BREAKDOWN_DIMENSIONS = ("city", "carrier")
 
+# The cube's dimensions, and those in which the orders of one customer can differ.
+_CELL = ("month", "city", "category", "carrier")
+_VARYING = ("month", "category", "carrier")
+# Every subset of the varying dimensions starts one of these orders, so three sorts serve all eight.
+_SORT_ORDERS = (_VARYING, ("category", "carrier"), ("carrier", "month"))
+_ROLL_UPS = {
+    "_".join(("first", *order[:size])): order[:size]
+    for order in _SORT_ORDERS
+    for size in range(len(order) + 1)
+}
+# The cells of so many orders take about 50 MB in each sort.
+CUBE_ORDERS_PER_TASK = 250_000
+
 Labels = Sequence[str | None] | None
 
 
@@ -124,30 +140,54 @@ def category_ranking(mart: DataFrame) -> DataFrame:
     )
 
 
-def metric_cube(mart: DataFrame) -> DataFrame:
+def _customer_cells(mart: DataFrame, order_count: int | None) -> DataFrame:
+    """The totals of each customer in each finest cell, and a flag for each of :data:`_ROLL_UPS`.
+
+    Of a customer's cells that a roll-up merges into one, exactly one has that roll-up's flag.
+    """
+    cells = mart.groupBy("customer_id", *_CELL).agg(*order_totals(mart), repeat_flag())
+    if order_count is not None:
+        cores = mart.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(order_count / CUBE_ORDERS_PER_TASK))
+        cells = cells.repartition(tasks, "customer_id")
+    for order in _SORT_ORDERS:
+        customer = Window.partitionBy("customer_id", "city").orderBy(*order)
+        differs = [~F.col(name).eqNullSafe(F.lag(name).over(customer)) for name in order]
+        flags = {
+            name: reduce(or_, differs[: len(kept)], F.row_number().over(customer) == 1)
+            for name, kept in _ROLL_UPS.items()
+            if kept == order[: len(kept)] and name not in cells.columns
+        }
+        cells = cells.withColumns(flags)
+    return cells
+
+
+def metric_cube(mart: DataFrame, order_count: int | None = None) -> DataFrame:
     """The four metrics for all 16 roll-ups of month, city, category and carrier; null means all.
 
-    ``DataFrame.cube`` would shuffle every order 16 times for each distinct count. Here a customer's
-    cells are brought together once and rolled up in place. A customer has one city, so customer
-    counts add up across cities, and that roll-up needs only the small result.
+    ``DataFrame.cube`` would shuffle every order 16 times for each distinct count. Here flags say in
+    which cells a customer counts, so that customers add up as orders do. Rows are copied for the
+    roll-ups only after they are summed by their labels. A customer has one city, so customer counts
+    add up across cities without a flag.
+
+    ``order_count``, the rough size of the mart, keeps the sorting tasks equally small as the mart
+    grows. It never affects the result. Without it, the session's settings size those tasks.
     """
-    varying = ("month", "category", "carrier")
-    cell = ("month", "city", "category", "carrier")
-    rolled_up = {
-        name: F.when(F.bit_get("kept", F.lit(bit)) == 1, F.col(name))
-        for bit, name in enumerate(varying)
-    }
+
+    def customers(name: str, kept: Sequence[str]) -> Column:
+        return F.struct(
+            *[F.when(F.lit(label in kept), F.col(label)).alias(label) for label in _VARYING],
+            F.count_if(name).alias("customers"),
+            F.sum(F.when(F.col(name), F.col("is_repeat_customer"))).alias("repeat_customers"),
+        )
+
+    roll_ups = F.array(*[customers(name, kept) for name, kept in _ROLL_UPS.items()])
     return (
-        mart.groupBy("customer_id", *cell)
-        .agg(*order_totals(mart), repeat_flag())
-        .repartition("customer_id")
-        .withColumn("kept", F.explode(F.lit(list(range(2 ** len(varying))))))
-        .withColumns(rolled_up)
-        .groupBy("customer_id", *cell)
-        .agg(*summed(*ORDER_TOTALS), repeat_flag())
-        .groupBy(*cell)
-        .agg(*summed(*ORDER_TOTALS), *customer_totals())
-        .groupingSets([cell, varying], *cell)
+        _customer_cells(mart, order_count)
+        .groupBy(*_CELL)
+        .agg(*summed(*ORDER_TOTALS), roll_ups.alias("roll_ups"))
+        .select("city", *ORDER_TOTALS, F.inline("roll_ups"))
+        .groupingSets([_CELL, _VARYING], *_CELL)
         .agg(*summed(*ORDER_TOTALS, *CUSTOMER_TOTALS))
-        .select(*cell, *metric_values())
+        .select(*_CELL, *metric_values())
     )

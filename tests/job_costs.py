@@ -8,17 +8,35 @@ from __future__ import annotations
 import sys
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 from lanewise import Marketplace, Warehouse
 from lanewise.jobs.mart import publish_audited_mart, publish_mart
 from lanewise.jobs.mart_refresh import refresh_mart
+from lanewise.operators.dashboard import metric_cube
 from lanewise.sources.exports import read_csv_files
 from tests.task_loads import logged_session
 
 CSV_LINES = 50_000
+CUBE_ORDERS = 200_000
 
 _SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.sql.files.maxPartitionBytes": "128k"}
 
 
+def _mart_of_many_customers(spark: SparkSession) -> DataFrame:
+    return spark.range(CUBE_ORDERS).selectExpr(
+        "id DIV 2 AS customer_id",
+        "concat('2024-0', 1 + id % 3, '-01') AS month",
+        "concat('City ', id DIV 2 % 2) AS city",
+        "concat('Category ', id % 5) AS category",
+        "concat('Carrier ', id % 7) AS carrier",
+        "CAST(id AS DECIMAL(33, 2)) AS gmv",
+        "1 AS has_outcome",
+        "id % 2 AS is_delayed",
+        "1 AS is_repeat_customer",
+    )
+
+
 def run(data_dir: str, work_dir: str) -> None:
     exports = Path(work_dir, "exports")
     exports.mkdir()
@@ -31,6 +49,7 @@ def run(data_dir: str, work_dir: str) -> None:
         "build": lambda: publish_mart(tables, warehouse),
         "refresh": lambda: refresh_mart(tables, warehouse),
         "line_numbers": lambda: warehouse.publish("lines", read_csv_files(spark, str(exports))),
+        "cube": lambda: warehouse.publish("cube", metric_cube(_mart_of_many_customers(spark))),
     }
     for name, job in jobs.items():
         spark.sparkContext.setLocalProperty("query", name)

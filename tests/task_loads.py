@@ -72,7 +72,7 @@ def read_loads(work_dir: Path) -> dict[str, list[list[int]]]:
 
 
 def read_totals(work_dir: Path) -> dict[str, Counter]:
-    """Per query, the rows that all its tasks ``scanned`` and ``shuffled``."""
+    """Per query, the rows that all its tasks ``scanned`` and ``shuffled``, and their ``memory``."""
     stages, totals = {}, defaultdict(Counter)
     for event in _events(work_dir):
         if event["Event"] == "SparkListenerStageSubmitted":
@@ -81,6 +81,7 @@ def read_totals(work_dir: Path) -> dict[str, Counter]:
             stages[event["Stage ID"]].update(
                 scanned=event["Task Metrics"]["Input Metrics"]["Records Read"],
                 shuffled=event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"],
+                memory=event["Task Metrics"]["Peak Execution Memory"],
             )
     return totals
 

@@ -105,6 +105,12 @@ def test_the_cube_counts_a_customer_once_in_every_roll_up(shop):
     assert cube["2025-01-01", None, "Gadgets", None] == (Decimal("920.50"), 3, 1 / 2, 1 / 2)
 
 
+def test_a_larger_cube_is_sorted_in_more_tasks(shop, capsys):
+    for order_count, tasks in ((10**9, 4_000), (10**10, 40_000)):
+        dashboard.metric_cube(whole_mart(shop), order_count).explain()
+        assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_only_open_orders_are_worth_expediting(spark, tmp_path):
     sent = [(order, order, "Zephrail", "Beta", None, "InTransit") for order in (106, 111, 112, 999)]
     repeated_late_row = corner_shop()["shipments"][6]

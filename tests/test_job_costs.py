@@ -1,4 +1,4 @@
-"""What jobs cost, in the rows that their tasks scan and shuffle."""
+"""What jobs cost, in the rows that their tasks scan and shuffle and the memory that they take."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.job_costs import CSV_LINES
+from tests.job_costs import CSV_LINES, CUBE_ORDERS
 from tests.task_loads import read_totals
 
 
@@ -33,3 +33,7 @@ def test_auditing_the_mart_scans_and_shuffles_no_further_rows(costs, measure):
 def test_numbering_csv_lines_shuffles_counts_and_not_lines(costs):
     assert costs["line_numbers"]["scanned"] >= CSV_LINES
     assert 0 < costs["line_numbers"]["shuffled"] < CSV_LINES / 100
+
+
+def test_the_cube_holds_no_copy_of_an_order_for_each_roll_up(costs):
+    assert 0 < costs["cube"]["memory"] / CUBE_ORDERS < 2_000
